@@ -1,0 +1,25 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup may have and still be broadcast.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a lookup, broadcasting the lookup when its size is proven small.
+
+    Beyond ``max_rows`` the join is left to the planner (sort-merge or
+    shuffled hash join, with adaptive execution splitting skewed partitions).
+    """
+    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    return big.join(side, on, how)
