@@ -64,12 +64,14 @@ def emissions_joined(emissions: DataFrame, installations: DataFrame, countries:
     """Every loaded emission row of a registered installation, with its attributes.
 
     Inner join to installations (emissions of unknown installations vanish), left
-    join to the country lookup (an unknown country keeps its rows). The lookup is
-    broadcast only after its size is checked.
+    join to the country lookup (an unknown country keeps its rows). Each of the
+    two smaller sides is broadcast only after a bounded count proves it small;
+    a registry beyond that bound is shuffle-joined, with adaptive execution
+    splitting the partition of an installation that holds many reports.
     """
     inst = installations.select(
         "installation_id", F.col("name").alias("installation_name"), "sector", "country_code")
-    joined = emissions.join(inst, "installation_id", "inner")
+    joined = join_small(emissions, inst, "installation_id", "inner")
     joined = join_small(joined, countries.select("country_code", "country_name", "population"),
                         "country_code", "left")
     return joined.select(

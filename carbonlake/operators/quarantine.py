@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from carbonlake.schemas import LANDED_SCHEMAS
 
-# Buckets used to number new rows in parallel; each holds a contiguous id range.
-ID_BUCKETS = 64
+# Fewest buckets used to number new rows in parallel; each holds a contiguous id range.
+MIN_ID_BUCKETS = 64
 
 
 def dead_letter_rows(failing: DataFrame, table: str, run_ts: str | dt.datetime) -> DataFrame:
@@ -36,14 +36,19 @@ def dead_letter_rows(failing: DataFrame, table: str, run_ts: str | dt.datetime)
     )
 
 
-def assign_ids(rows: DataFrame, order: list[str], first_id: int, buckets: int = ID_BUCKETS) -> DataFrame:
+def assign_ids(rows: DataFrame, order: list[str], first_id: int, buckets: int | None = None) -> DataFrame:
     """Number rows ``first_id, first_id + 1, ...`` in a deterministic order, in parallel.
 
     Rows are hashed into ``buckets`` groups and numbered within each group by
     ``order``; each group's offset comes from a ``buckets``-row table of group
     sizes, which is broadcast. The same input always gets the same ids, so a
-    recomputed task reproduces them exactly.
+    recomputed task reproduces them exactly. By default there are as many
+    buckets as shuffle partitions (at least 64), so each numbering task holds
+    a shuffle partition's worth of rows.
     """
+    if buckets is None:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(MIN_ID_BUCKETS, partitions)
     b = rows.withColumn("_b", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(*order)))
     sizes = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))

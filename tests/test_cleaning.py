@@ -15,6 +15,7 @@ from tests.landed import emission, installation, lines
 
 
 def test_repair_encoding_cases(spark):
+    # Deliberately garbled names, made up for the test.
     values = ["KÃ¶ln", "Köln", "a – b", "â€“", "Ã¶ –", "plain", "", None, "â\u0080\u0093"]
     df = spark.createDataFrame([(v,) for v in values], "c string")
     got = [r[0] for r in df.select(repair_encoding("c")).collect()]
