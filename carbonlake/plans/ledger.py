@@ -19,8 +19,8 @@ from carbonlake.sources.landing import read_country_codes, read_rejected_rows, r
 
 # Run time stamped on loaded rows and as-of date of checks when a job is not given one:
 # the first moment after the landing window closes.
-DEFAULT_RUN_TS = "2025-07-01 00:00:00"
-DEFAULT_AS_OF = "2025-07-01"
+DEFAULT_RUN_TS = "2025-07-01T00:00:00Z"
+DEFAULT_AS_OF = "2025-07-01T00:00:00Z"
 
 
 class Ledger:
