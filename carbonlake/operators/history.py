@@ -74,3 +74,27 @@ def apply_batches(history: DataFrame | None, batches: DataFrame) -> DataFrame:
 def snapshot_installations(installation_lines: DataFrame) -> DataFrame:
     """Replay every registry extract into a fresh history."""
     return apply_batches(None, registry_batches(installation_lines))
+
+
+def registry_changes(history_rows: DataFrame) -> DataFrame:
+    """One row per version that replaced an earlier one: what changed and when.
+
+    For each installation, versions are ordered by ``valid_from``; every
+    version after the first is a change made at its ``valid_from``, with the
+    previous version's tracked values as ``old_*``. ``changed`` lists the
+    tracked columns that differ (null-safe).
+    """
+    w = Window.partitionBy("installation_id").orderBy("valid_from")
+    prev = {c: F.lag(c).over(w) for c in TRACKED}
+    first = F.row_number().over(w) == 1
+    flagged = history_rows.select(
+        "installation_id", F.col("valid_from").alias("changed_at"),
+        *[prev[c].alias(f"old_{c}") for c in TRACKED],
+        *[F.col(c).alias(f"new_{c}") for c in TRACKED],
+        first.alias("_first"),
+    )
+    changed = F.concat_ws(",", *[
+        F.when(~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")), F.lit(c)) for c in TRACKED])
+    return (flagged.where(~F.col("_first"))
+            .withColumn("changed", F.split(changed, ","))
+            .drop("_first"))

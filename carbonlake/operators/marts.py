@@ -92,6 +92,20 @@ def allowances_net(allowances: DataFrame, installations: DataFrame) -> DataFrame
     )
 
 
+def country_net_position(allowances_net_rows: DataFrame) -> DataFrame:
+    """Per (country_code, year): allocated, surrendered and net allowances of registered installations.
+
+    Net position is allocated minus surrendered (positive means allowances left
+    over), the figure the allowance join computes per row.
+    """
+    return allowances_net_rows.groupBy("country_code", "year").agg(
+        F.sum("allocated_tonnes").alias("allocated_tonnes"),
+        F.sum("surrendered_tonnes").alias("surrendered_tonnes"),
+        F.sum("net_position").alias("net_position"),
+        F.count(F.lit(1)).alias("installation_count"),
+    )
+
+
 def installation_year_totals(emissions: DataFrame) -> DataFrame:
     """Verified tonnes summed per (installation_id, year) over all activities."""
     return emissions.groupBy("installation_id", "year").agg(

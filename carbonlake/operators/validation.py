@@ -24,9 +24,15 @@ from carbonlake.schemas import ACCEPTED_COUNTRY_CODES
 
 
 def _rules(named: list[tuple[str, Column]]) -> Column:
-    """Sorted array of the names whose failure condition is true (null counts as false)."""
-    flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in named]
-    return F.array_sort(F.array_compact(F.array(*flags)))
+    """Sorted array of the names whose failure condition is true (null counts as false).
+
+    Built with ``concat_ws`` (which skips nulls) and ``split`` rather than
+    array higher-order functions, so the whole projection stays in generated
+    code and shared sub-expressions (each parsed number) are computed once.
+    """
+    flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in sorted(named, key=lambda x: x[0])]
+    joined = F.concat_ws(",", *flags)
+    return F.when(joined == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
 def _coordinate_fails(c: str, bound: float) -> Column:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonlake.operators.history import apply_batches, registry_batches
+from carbonlake.operators.history import apply_batches, registry_batches, registry_changes
 from carbonlake.plans.workspace import warehouse_for
 from carbonlake.sources.landing import read_source
 from carbonlake.sources.warehouse import Warehouse, list_subdirs
@@ -42,3 +42,8 @@ def snapshot_into(spark: SparkSession, installation_lines: DataFrame, warehouse:
 def run_snapshot_installations(spark: SparkSession, root: str) -> DataFrame:
     """Replay the landed registry extracts into the stored history and return it."""
     return snapshot_into(spark, read_source(spark, root, "installations"), warehouse_for(spark, root))
+
+
+def run_registry_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of name, country or sector in the registry history, with old and new values."""
+    return registry_changes(run_snapshot_installations(spark, root))

@@ -24,14 +24,31 @@ DEFAULT_AS_OF = "2025-07-01T00:00:00Z"
 
 
 class Ledger:
-    """Landed tables under ``root`` and their derived tables."""
+    """Landed tables under ``root`` and their derived tables.
+
+    With ``reuse=True`` the loaded tables and the installation-year totals are
+    checkpointed (written once to the session's checkpoint folder, lineage
+    cut) the first time they are used. Jobs that read those tables through
+    many differently pruned branches, such as the quality summary, then scan
+    the checkpoint instead of re-validating the landed lines per branch.
+    """
 
     def __init__(self, spark: SparkSession, root: str,
-                 run_ts: str | dt.datetime = DEFAULT_RUN_TS, as_of: str | dt.date = DEFAULT_AS_OF):
+                 run_ts: str | dt.datetime = DEFAULT_RUN_TS, as_of: str | dt.date = DEFAULT_AS_OF,
+                 reuse: bool = False):
         self.spark = spark
         self.root = root
         self.run_ts = run_ts
         self.as_of = as_of
+        self.reuse = reuse
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        if not self.reuse:
+            return df
+        from carbonlake.plans.workspace import shared_dir
+
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # -- landed
     def lines(self, name: str) -> DataFrame:
@@ -81,15 +98,17 @@ class Ledger:
     # -- loaded tables (what the ingest jobs store)
     @cached_property
     def installations(self) -> DataFrame:
-        return loading.load_installations(self.installation_lines, self.run_ts, self.flagged_installations)
+        return self._shared(
+            loading.load_installations(self.installation_lines, self.run_ts, self.flagged_installations))
 
     @cached_property
     def emissions(self) -> DataFrame:
-        return loading.load_emissions(self.emission_lines, self.run_ts, self.flagged_emissions)
+        return self._shared(loading.load_emissions(self.emission_lines, self.run_ts, self.flagged_emissions))
 
     @cached_property
     def allowances(self) -> DataFrame:
-        return loading.load_allowances(self.allowance_lines, self.run_ts, self.flagged_allowances)
+        return self._shared(
+            loading.load_allowances(self.allowance_lines, self.run_ts, self.flagged_allowances))
 
     def loaded(self, name: str) -> DataFrame:
         return {"installations": self.installations, "emissions": self.emissions,
@@ -118,7 +137,7 @@ class Ledger:
 
     @cached_property
     def installation_years(self) -> DataFrame:
-        return marts.installation_years(self.emissions, self.installations, self.country_codes)
+        return self._shared(marts.installation_years(self.emissions, self.installations, self.country_codes))
 
     # -- marts
     @cached_property

@@ -38,6 +38,11 @@ def run_allowances_net(spark: SparkSession, root: str) -> DataFrame:
     return Ledger(spark, root).allowances_net
 
 
+def run_country_net_position(spark: SparkSession, root: str) -> DataFrame:
+    """Allocated, surrendered and net allowances per country and year."""
+    return marts.country_net_position(Ledger(spark, root).allowances_net)
+
+
 def run_country_emissions(spark: SparkSession, root: str) -> DataFrame:
     """Country-year emissions mart (the flagship)."""
     return Ledger(spark, root).country_emissions

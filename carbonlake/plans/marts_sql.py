@@ -51,6 +51,11 @@ ALLOWANCES_NET_SQL = with_loaded("SELECT * FROM allowances_net_rows", _NET)
 INSTALLATION_COMPLIANCE_SQL = with_loaded("SELECT * FROM installation_compliance_rows", _NET)
 COMPLIANCE_GAP_SQL = with_loaded("SELECT * FROM compliance_gap_rows", _NET)
 
+COUNTRY_NET_POSITION_SQL = with_loaded(
+    "SELECT country_code, year, sum(allocated_tonnes) AS allocated_tonnes, "
+    "sum(surrendered_tonnes) AS surrendered_tonnes, sum(net_position) AS net_position, "
+    "count(*) AS installation_count FROM allowances_net_rows GROUP BY country_code, year", _NET)
+
 COUNTRY_EMISSIONS_SQL = with_loaded("SELECT * FROM country_emissions_mart")
 
 SECTOR_TRENDS_SQL = with_loaded(

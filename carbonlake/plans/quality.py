@@ -27,12 +27,12 @@ def quality_tables(ledger: Ledger) -> dict[str, DataFrame]:
 
 def run_check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Null counts of the declared not-null columns."""
-    return quality.check_not_null(quality_tables(Ledger(spark, root)))
+    return quality.check_not_null(quality_tables(Ledger(spark, root, reuse=True)))
 
 
 def run_check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Repeated values of the declared unique columns."""
-    return quality.check_unique(quality_tables(Ledger(spark, root)))
+    return quality.check_unique(quality_tables(Ledger(spark, root, reuse=True)))
 
 
 def run_check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
@@ -70,5 +70,5 @@ def run_check_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def run_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every declared assertion with its failure count."""
-    ledger = Ledger(spark, root)
+    ledger = Ledger(spark, root, reuse=True)
     return quality.quality_summary(quality_tables(ledger), ledger.as_of)

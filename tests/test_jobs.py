@@ -99,6 +99,22 @@ def test_history_replay(spark):
     assert sorted(incremental.collect()) == sorted(out)
 
 
+def test_registry_changes_list_each_replacement(spark):
+    b1, b2, b3 = dt.datetime(2015, 2, 2), dt.datetime(2018, 2, 5), dt.datetime(2021, 2, 1)
+    df = lines(spark, "installations", [
+        installation(iid="EU000001", sector="Cement", landed_at=b1, source_file="x1"),
+        installation(iid="EU000001", sector="Lime", landed_at=b2, source_file="x2"),
+        installation(iid="EU000001", sector="Lime", name="Works", cc="FR", landed_at=b3, source_file="x3"),
+        installation(iid="EU000002", lat="3.0", landed_at=b3, source_file="x3"),
+    ])
+    out = sorted(history.registry_changes(history.snapshot_installations(df)).collect(),
+                 key=lambda r: r.changed_at)
+    assert [(r.changed_at, r.old_sector, r.new_sector, r.changed) for r in out] == [
+        (b2, "Cement", "Lime", ["sector"]),
+        (b3, "Lime", "Lime", ["installation_name", "country_code"]),
+    ]
+
+
 def test_merging_files_matches_full_ingest(spark, tmp_path):
     t1, t2 = dt.datetime(2020, 5, 4), dt.datetime(2021, 5, 3)
     rows = [allowance(iid="EU000001", allocated="100", landed_at=t1, source_file="a"),
