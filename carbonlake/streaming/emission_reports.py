@@ -11,6 +11,12 @@ queries read them:
   arriving late does not. Each micro-batch writes the keys it changed into
   its own ``epoch=<id>`` folder; a replayed epoch overwrites its folder, so a
   restart neither loses nor double-counts a line;
+  Alongside, each epoch writes its *deltas*: per (installation_id, year) the
+  tonnes added by new winners minus the tonnes of the reports they
+  superseded (looked up in earlier epochs, pruned to the years the epoch
+  touched), and the number of keys that appeared for the first time.
+  Country-year totals are the sum of all deltas, so a superseded report is
+  retracted exactly once;
 * the *quarantine* query appends each micro-batch's failing lines to the
   dead-letter table under a run named after the epoch, skipping lines that
   are already there.
@@ -37,6 +43,9 @@ from carbonlake.schemas import LANDED_SCHEMAS
 from carbonlake.sources.warehouse import DeadLetterTable
 
 KEY = ["installation_id", "year", "activity_type"]
+# Version of the folder layout under a state folder (winners by epoch and year, deltas by epoch);
+# a new layout needs a new state folder.
+STATE_LAYOUT = 2
 REPORT_COLUMNS = ("installation_id", "year", "activity_type", "verified_tonnes", "reporting_date", "_source_file")
 
 
@@ -76,8 +85,17 @@ def start_current_reports(lines: DataFrame, state_dir: str, dead_letter: DeadLet
     trigger = trigger or {"availableNow": True}
     winners_dir = os.path.join(state_dir, "winners")
 
+    deltas_dir = os.path.join(state_dir, "deltas")
+
     def write_winners(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(winners_dir, f"epoch={epoch_id}"))
+        spark = batch.sparkSession
+        epoch_path = os.path.join(winners_dir, f"epoch={epoch_id}")
+        batch.write.mode("overwrite").partitionBy("year").parquet(epoch_path)
+        updated = spark.read.parquet(epoch_path)
+        years = [r[0] for r in updated.select("year").distinct().collect()]
+        previous = _previous_winners(spark, winners_dir, epoch_id, years)
+        epoch_deltas(updated, previous).write.mode("overwrite").parquet(
+            os.path.join(deltas_dir, f"epoch={epoch_id}"))
 
     def write_rejects(batch: DataFrame, epoch_id: int) -> None:
         from carbonlake.plans.ingest import quarantine
@@ -94,6 +112,39 @@ def start_current_reports(lines: DataFrame, state_dir: str, dead_letter: DeadLet
     return [winners, rejects]
 
 
+def _previous_winners(spark: SparkSession, winners_dir: str, epoch_id: int, years: list) -> DataFrame | None:
+    """Winners written by epochs before ``epoch_id`` for the given years (partition-pruned)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        written = spark.read.option("basePath", winners_dir).parquet(winners_dir)
+    except AnalysisException:
+        return None
+    if not years:
+        return None
+    return written.where((F.col("epoch") < F.lit(epoch_id)) & F.col("year").isin(*years)).drop("epoch")
+
+
+def epoch_deltas(updated: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Per (installation_id, year): tonnes of new winners minus superseded ones, and new keys.
+
+    ``updated`` holds this epoch's winner per key; ``previous`` the winners
+    already written for those years (``None`` when there are none).
+    """
+    new = updated.select(*KEY, F.col("_best._row.verified_tonnes").alias("_new"))
+    if previous is None:
+        joined = new.withColumn("_old", F.lit(None).cast("double"))
+    else:
+        old = previous.groupBy(*KEY).agg(F.max("_best").alias("_best")).select(
+            *KEY, F.col("_best._row.verified_tonnes").alias("_old"))
+        joined = new.join(old, [new[k].eqNullSafe(old[k]) for k in KEY], "left").select(
+            *[new[k] for k in KEY], "_new", "_old")
+    return joined.groupBy("installation_id", "year").agg(
+        F.sum(F.col("_new") - F.coalesce(F.col("_old"), F.lit(0.0))).alias("tonnes_delta"),
+        F.count_if(F.col("_old").isNull()).alias("keys_delta"),
+    )
+
+
 def read_current_reports(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current table: for each key, its latest written winner across epochs."""
     written = spark.read.parquet(os.path.join(state_dir, "winners"))
@@ -108,3 +159,20 @@ def country_totals(current_reports: DataFrame, installations: DataFrame, countri
         F.sum("total_emissions_tonnes").alias("total_emissions_tonnes"),
         F.count(F.lit(1)).alias("installation_count"),
     )
+
+
+def read_country_totals(spark: SparkSession, state_dir: str, installations: DataFrame) -> DataFrame:
+    """Country-year totals maintained by the stream's deltas.
+
+    Deltas are summed per installation-year (an installation-year with at
+    least one current key counts as emitting) and attached to the registry.
+    """
+    deltas = spark.read.parquet(os.path.join(state_dir, "deltas"))
+    per_iy = (deltas.groupBy("installation_id", "year")
+              .agg(F.sum("tonnes_delta").alias("tonnes"), F.sum("keys_delta").alias("keys"))
+              .where(F.col("keys") > 0))
+    joined = per_iy.join(installations.select("installation_id", "country_code"), "installation_id", "inner")
+    return joined.groupBy("country_code", "year").agg(
+        F.sum("tonnes").alias("total_emissions_tonnes"),
+        F.count(F.lit(1)).alias("installation_count"),
+    )
