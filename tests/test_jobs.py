@@ -139,3 +139,23 @@ def test_freshness_grades(spark):
               for name, d in (("installations", 1), ("emissions", 8), ("allowances", 31))}
     out = {r.table_name: r.status for r in quality.check_freshness(tables, "2025-07-01 00:00:00").collect()}
     assert out == {"installations": "pass", "emissions": "warn", "allowances": "error"}
+
+
+def test_landed_csv_keeps_text_and_file_order(spark, tmp_path):
+    from carbonlake.sources.landing import read_landed_csv
+
+    path = tmp_path / "landing" / "submissions.csv"
+    path.parent.mkdir()
+    # Made-up submission lines: a doubled quote, an empty field and a padded number.
+    path.write_text(
+        "installation_id,year,activity_type,verified_tonnes,unit,reporting_date,report_ref\n"
+        'EU000001,2020,"coal ""A"" boiler", 12.5 ,kt,2021-03-31,r1\n'
+        "EU000002,2020.0,gas,,,,r2\n",
+        encoding="utf-8",
+    )
+    df = read_landed_csv(spark, str(path.parent), "emissions")
+    rows = df.orderBy("line_no").collect()
+    assert [r.activity_type for r in rows] == ['coal "A" boiler', "gas"]
+    assert rows[0].verified_tonnes == " 12.5 " and rows[1].year == "2020.0"
+    assert rows[1].verified_tonnes is None
+    assert rows[0].line_no < rows[1].line_no and rows[0].source_file.endswith("submissions.csv")
