@@ -9,7 +9,7 @@ reported at once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonlake.functions import (
@@ -60,8 +60,16 @@ def flag_installations(lines: DataFrame) -> DataFrame:
     ``latitude_range`` and ``longitude_range`` (non-blank and not a number, or
     outside -90..90 / -180..180). Blank coordinates pass.
     """
-    per_file_id = Window.partitionBy("source_file", "installation_id")
-    repeated = F.min("line_no").over(per_file_id) != F.max("line_no").over(per_file_id)
+    # Ids on several distinct lines of one file: an aggregate (combined map-side,
+    # so a file holding many copies of one id stays cheap) joined back null-safely.
+    repeated_ids = (lines.groupBy(F.col("source_file").alias("_rf"), F.col("installation_id").alias("_rid"))
+                    .agg((F.min("line_no") != F.max("line_no")).alias("_repeated"))
+                    .where(F.col("_repeated")))
+    cond = [F.col("source_file") == F.col("_rf"), F.col("installation_id").eqNullSafe(F.col("_rid"))]
+    lines = (lines.join(repeated_ids, cond, "left")
+             .withColumn("_repeated", F.coalesce(F.col("_repeated"), F.lit(False)))
+             .drop("_rf", "_rid"))
+    repeated = F.col("_repeated")
     return lines.withColumn(
         "failed_rules",
         _rules([
@@ -73,7 +81,7 @@ def flag_installations(lines: DataFrame) -> DataFrame:
             ("name_not_null", is_null_or_empty("name")),
             ("sector_not_null", is_null_or_empty("sector")),
         ]),
-    )
+    ).drop("_repeated")
 
 
 def flag_emissions(lines: DataFrame) -> DataFrame:
