@@ -26,24 +26,25 @@ DEFAULT_AS_OF = "2025-07-01T00:00:00Z"
 class Ledger:
     """Landed tables under ``root`` and their derived tables.
 
-    With ``reuse=True`` the loaded tables and the installation-year totals are
+    Tables named in ``reuse`` (any of ``installations``, ``emissions``,
+    ``allowances``, ``installation_years``, ``country_emissions``) are
     checkpointed (written once to the session's checkpoint folder, lineage
-    cut) the first time they are used. Jobs that read those tables through
-    many differently pruned branches, such as the quality summary, then scan
-    the checkpoint instead of re-validating the landed lines per branch.
+    cut) the first time they are used. Jobs that read such a table through
+    several differently pruned branches, such as the quality summary, then
+    scan the checkpoint instead of recomputing it per branch.
     """
 
     def __init__(self, spark: SparkSession, root: str,
                  run_ts: str | dt.datetime = DEFAULT_RUN_TS, as_of: str | dt.date = DEFAULT_AS_OF,
-                 reuse: bool = False):
+                 reuse: frozenset[str] | set[str] = frozenset()):
         self.spark = spark
         self.root = root
         self.run_ts = run_ts
         self.as_of = as_of
-        self.reuse = reuse
+        self.reuse = frozenset(reuse)
 
-    def _shared(self, df: DataFrame) -> DataFrame:
-        if not self.reuse:
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        if name not in self.reuse:
             return df
         from carbonlake.plans.workspace import shared_dir
 
@@ -98,17 +99,17 @@ class Ledger:
     # -- loaded tables (what the ingest jobs store)
     @cached_property
     def installations(self) -> DataFrame:
-        return self._shared(
-            loading.load_installations(self.installation_lines, self.run_ts, self.flagged_installations))
+        return self._shared("installations", loading.load_installations(self.installation_lines, self.run_ts,
+                                                                         self.flagged_installations))
 
     @cached_property
     def emissions(self) -> DataFrame:
-        return self._shared(loading.load_emissions(self.emission_lines, self.run_ts, self.flagged_emissions))
+        return self._shared("emissions", loading.load_emissions(self.emission_lines, self.run_ts, self.flagged_emissions))
 
     @cached_property
     def allowances(self) -> DataFrame:
-        return self._shared(
-            loading.load_allowances(self.allowance_lines, self.run_ts, self.flagged_allowances))
+        return self._shared("allowances", loading.load_allowances(self.allowance_lines, self.run_ts,
+                                                                   self.flagged_allowances))
 
     def loaded(self, name: str) -> DataFrame:
         return {"installations": self.installations, "emissions": self.emissions,
@@ -137,12 +138,12 @@ class Ledger:
 
     @cached_property
     def installation_years(self) -> DataFrame:
-        return self._shared(marts.installation_years(self.emissions, self.installations, self.country_codes))
+        return self._shared("installation_years", marts.installation_years(self.emissions, self.installations, self.country_codes))
 
     # -- marts
     @cached_property
     def country_emissions(self) -> DataFrame:
-        return marts.country_emissions(self.installation_years)
+        return self._shared("country_emissions", marts.country_emissions(self.installation_years))
 
     @cached_property
     def sector_trends(self) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonlake.operators import quality
 from carbonlake.plans.ledger import Ledger
 
+# Tables the quality jobs read through many branches; each is computed once per job.
+LOADED_AND_TOTALS = {"installations", "emissions", "allowances", "installation_years"}
+
 
 def quality_tables(ledger: Ledger) -> dict[str, DataFrame]:
     """Every table a declared assertion targets, derived lazily from the landed lines."""
@@ -27,12 +30,12 @@ def quality_tables(ledger: Ledger) -> dict[str, DataFrame]:
 
 def run_check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Null counts of the declared not-null columns."""
-    return quality.check_not_null(quality_tables(Ledger(spark, root, reuse=True)))
+    return quality.check_not_null(quality_tables(Ledger(spark, root, reuse=LOADED_AND_TOTALS)))
 
 
 def run_check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Repeated values of the declared unique columns."""
-    return quality.check_unique(quality_tables(Ledger(spark, root, reuse=True)))
+    return quality.check_unique(quality_tables(Ledger(spark, root, reuse=LOADED_AND_TOTALS)))
 
 
 def run_check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
@@ -70,5 +73,5 @@ def run_check_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def run_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every declared assertion with its failure count."""
-    ledger = Ledger(spark, root, reuse=True)
+    ledger = Ledger(spark, root, reuse=LOADED_AND_TOTALS)
     return quality.quality_summary(quality_tables(ledger), ledger.as_of)

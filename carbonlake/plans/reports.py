@@ -17,7 +17,7 @@ from carbonlake.plans.refresh import MART_NAMES
 
 def run_filter_options(spark: SparkSession, root: str) -> DataFrame:
     """Selectable years, countries and sectors."""
-    ledger = Ledger(spark, root)
+    ledger = Ledger(spark, root, reuse={"installation_years"})
     return reports.filter_options(ledger.country_emissions, ledger.sector_trends)
 
 
@@ -48,7 +48,7 @@ def run_compliance_slice(spark: SparkSession, root: str) -> DataFrame:
 
 def run_country_outlook(spark: SparkSession, root: str) -> DataFrame:
     """Actuals, forecast and anomalies of the first country."""
-    ledger = Ledger(spark, root)
+    ledger = Ledger(spark, root, reuse={"country_emissions"})
     return reports.country_outlook(ledger.country_emissions, ledger.emissions_forecast,
                                    ledger.emissions_anomalies)
 
