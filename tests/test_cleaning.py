@@ -128,3 +128,33 @@ def test_coercion_loss_counts_present_values_only(spark):
     assert out[("emissions", "year")] == 1
     assert out[("installations", "latitude")] == 0
     assert len(out) == 7
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["EU000001", "EU000002", None]),
+                          st.sampled_from(["2020-01-01", "2020-06-01", "", None, "01/02/2020", " 2021-01-01 "]),
+                          st.integers(0, 3), st.integers(2, 9)),
+                min_size=1, max_size=25))
+def test_keep_latest_report_matches_brute_force(spark, rows):
+    base = dt.datetime(2021, 1, 4)
+    lines_ = [emission(iid=i, tonnes=str(n), date=d, landed_at=base + dt.timedelta(days=day), line_no=n,
+                       source_file=f"f{day}") for n, (i, d, day, _) in enumerate(rows)]
+    df = lines(spark, "emissions", lines_)
+    got = {r.installation_id: r.line_no for r in cleaning.dedupe_latest_report(df.repartition(3)).collect()}
+
+    def rank(r):
+        text = r["reporting_date"]
+        undated = text is None or text.strip() == ""
+        head = (text or "").strip()[:10]
+        try:
+            day = dt.date.fromisoformat(head) if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", head) else None
+        except ValueError:
+            day = None
+        return (undated, day is not None, day or dt.date.min, r["landed_at"], r["source_file"], r["line_no"])
+
+    want = {}
+    for r in lines_:
+        k = r["installation_id"]
+        if k not in want or rank(r) > rank(want[k]):
+            want[k] = r
+    assert got == {k: r["line_no"] for k, r in want.items()}
