@@ -12,6 +12,13 @@ INGESTED_INSTALLATIONS_SQL = with_loaded("SELECT * FROM loaded_installations")
 INGESTED_EMISSIONS_SQL = with_loaded("SELECT * FROM loaded_emissions")
 INGESTED_ALLOWANCES_SQL = with_loaded("SELECT * FROM loaded_allowances")
 
+UPSERTED_ALLOWANCES_SQL = with_loaded(
+    "SELECT installation_id, year, allocated_tonnes, surrendered_tonnes, _source_file FROM loaded_allowances")
+STREAMED_EMISSION_REPORTS_SQL = with_loaded(
+    "SELECT installation_id, year, activity_type, verified_tonnes, reporting_date, _source_file FROM loaded_emissions")
+STREAMED_COUNTRY_EMISSIONS_SQL = with_loaded(
+    "SELECT country_code, year, total_emissions_tonnes, installation_count FROM country_emissions_mart")
+
 STG_INSTALLATIONS_SQL = with_loaded(
     "SELECT installation_id, name AS installation_name, country_code, sector, latitude, longitude, "
     "_loaded_at AS loaded_at FROM loaded_installations")

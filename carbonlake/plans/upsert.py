@@ -1,19 +1,22 @@
 """Merging newly landed allowance files into the current allowances table.
 
-The stored table keeps, besides the visible columns, the landing position of
-each row's line. A merge keeps, per (installation_id, year), the row whose
-line is latest in landing order among the stored rows and the file's valid
-lines, so a later correction replaces an earlier value, merging an older
-file again changes nothing, and merging files one at a time or several at
-once gives the same table. Each merge writes a new version directory and
-never overwrites the version it reads.
+The table is kept merge-on-read: each merge writes only the valid lines of
+the merged files, typed and with their landing position, into its own
+``delta=<key>`` folder (the key names the files, so merging the same files
+again rewrites the same folder instead of adding one). The current table is,
+per (installation_id, year), the row whose line is latest in landing order
+across all deltas. A later correction therefore replaces an earlier value,
+merging an older file again changes nothing, merging files one at a time or
+several at once gives the same table, and a merge costs the size of the
+merged files rather than the size of the table.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlake.functions import parse_number, truncate_year
@@ -22,8 +25,8 @@ from carbonlake.operators.validation import failing_lines, flag_allowances, pass
 from carbonlake.plans.ingest import quarantine
 from carbonlake.plans.ledger import DEFAULT_RUN_TS
 from carbonlake.plans.workspace import dead_letter_for, warehouse_for
-from carbonlake.sources.landing import landing_order, read_source
-from carbonlake.sources.warehouse import DeadLetterTable, list_subdirs, run_key
+from carbonlake.sources.landing import read_source
+from carbonlake.sources.warehouse import DeadLetterTable, run_key
 
 STORED_COLUMNS = ("installation_id", "year", "allocated_tonnes", "surrendered_tonnes",
                   "_source_file", "_landed_at", "_line_no")
@@ -44,42 +47,50 @@ def typed_allowances(file_lines: DataFrame) -> DataFrame:
     )
 
 
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Per (installation_id, year), the stored row whose line is latest in landing order."""
+    order = [F.struct(F.col("_landed_at"), F.col("_source_file"), F.col("_line_no"))]
+    return keep_greatest(rows.select(*STORED_COLUMNS), ["installation_id", "year"], order)
+
+
 def merge_allowances(current: DataFrame | None, file_lines: DataFrame) -> DataFrame:
     """Upsert the valid lines of landed files into ``current`` (stored layout) by (installation_id, year)."""
     incoming = typed_allowances(file_lines)
     rows = incoming if current is None else current.select(*STORED_COLUMNS).unionByName(incoming)
-    order = [F.struct(F.col("_landed_at"), F.col("_source_file"), F.col("_line_no"))]
-    return keep_greatest(rows, ["installation_id", "year"], order)
+    return latest_rows(rows)
 
 
-def upsert_files(spark: SparkSession, allowance_lines: DataFrame, table_dir: str,
-                 dead_letter: DeadLetterTable, groups: list[list[str]],
-                 run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Merge groups of landed files in order, one new table version per group; returns the current table.
+def merge_files(allowance_lines: DataFrame, table_dir: str, dead_letter: DeadLetterTable | None,
+                files: list[str], run_ts=DEFAULT_RUN_TS) -> int:
+    """Merge the named landed files: quarantine their invalid lines once, write their valid lines as a delta.
 
-    Each group's invalid lines are quarantined once.
+    With ``dead_letter=None`` the caller has already quarantined these lines.
+    Returns the number of valid lines written.
     """
-    versions = sorted(int(d.split("=", 1)[1]) for d in list_subdirs(spark, table_dir) if d.startswith("version="))
-    current = spark.read.parquet(os.path.join(table_dir, f"version={versions[-1]}")) if versions else None
-    next_version = (versions[-1] + 1) if versions else 0
-    for files in groups:
-        lines = allowance_lines.where(F.col("source_file").isin(*files))
-        quarantine(dead_letter, {"allowances": failing_lines(flag_allowances(lines))}, run_ts,
-                   run_key("upsert", *files))
-        path = os.path.join(table_dir, f"version={next_version}")
-        merge_allowances(current, lines).write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-        next_version += 1
-    if current is None:
-        return typed_allowances(allowance_lines.where(F.lit(False))).select(*VISIBLE_COLUMNS)
-    return current.select(*VISIBLE_COLUMNS)
-
-
-def landed_file_groups(allowance_lines: DataFrame, after=None) -> list[list[str]]:
+    lines = allowance_lines.where(F.col("source_file").isin(*files))
+    key = run_key("merge", *sorted(files))
+    if dead_letter is not None:
+        quarantine(dead_letter, {"allowances": failing_lines(flag_allowances(lines))}, run_ts, key)
+    obs = Observation(f"merged_{key}")
+    (typed_allowances(lines).observe(obs, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").parquet(os.path.join(table_dir, f"delta={key}")))
+    return int(obs.get["rows"])
+
+
+def current_allowances(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current allowances table: the latest row per (installation_id, year) over all deltas."""
+    try:
+        rows = spark.read.parquet(table_dir)
+    except AnalysisException:
+        empty = spark.createDataFrame([], "installation_id string, year int, allocated_tonnes double, "
+                                          "surrendered_tonnes double, _source_file string")
+        return empty
+    return latest_rows(rows).select(*VISIBLE_COLUMNS)
+
+
+def landed_file_groups(allowance_lines: DataFrame) -> list[list[str]]:
     """Landed files grouped by landing year, in landing order (file names only reach the driver)."""
     files = allowance_lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    if after is not None:
-        files = files.where(F.col("landed_at") > F.lit(after))
     rows = files.select("source_file", "landed_at", F.year("landed_at").alias("y")).orderBy(
         "landed_at", "source_file").collect()
     groups: dict[int, list[str]] = {}
@@ -89,15 +100,16 @@ def landed_file_groups(allowance_lines: DataFrame, after=None) -> list[list[str]
 
 
 def run_upsert_allowances(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every landed allowances file, year by year in landing order, into the current table."""
+    """Merge every landed allowances file, a landing year at a time in landing order, and return the table.
+
+    The invalid lines of all files are quarantined in one pass first (each line
+    once), then each year's files are merged.
+    """
     wh = warehouse_for(spark, root)
     lines = read_source(spark, root, "allowances")
-    table_dir = wh.path("raw", "allowances_current")
-    versions = list_subdirs(spark, table_dir)
-    after = None
-    if versions:
-        latest = max(int(d.split("=", 1)[1]) for d in versions if d.startswith("version="))
-        after = spark.read.parquet(os.path.join(table_dir, f"version={latest}")).agg(
-            F.max("_landed_at")).first()[0]
-    groups = landed_file_groups(lines, after)
-    return upsert_files(spark, lines, table_dir, dead_letter_for(spark, root, wh), groups)
+    table_dir = wh.path("raw", "allowances_merged")
+    quarantine(dead_letter_for(spark, root, wh), {"allowances": failing_lines(flag_allowances(lines))},
+               DEFAULT_RUN_TS, run_key("merge-all", root))
+    for files in landed_file_groups(lines):
+        merge_files(lines, table_dir, None, files)
+    return current_allowances(spark, table_dir)

@@ -133,6 +133,23 @@ def test_merging_files_matches_full_ingest(spark, tmp_path):
                                                                                 ("EU000002", 50.0)}
 
 
+def test_file_merges_are_idempotent_and_quarantine_once(spark, tmp_path):
+    t1, t2 = dt.datetime(2020, 5, 4), dt.datetime(2021, 5, 3)
+    df = lines(spark, "allowances", [
+        allowance(iid="EU000001", allocated="100", landed_at=t1, source_file="a"),
+        allowance(iid="EU000001", allocated="120", landed_at=t2, source_file="b"),
+        allowance(iid="EU000009", allocated="-5", landed_at=t2, source_file="b"),
+    ])
+    table = str(tmp_path / "allowances")
+    dead = DeadLetterTable(spark, str(tmp_path / "rejected"))
+    upsert.merge_files(df, table, dead, ["b"])
+    upsert.merge_files(df, table, dead, ["a"])
+    upsert.merge_files(df, table, dead, ["b"])
+    out = upsert.current_allowances(spark, table).collect()
+    assert [(r.installation_id, r.allocated_tonnes, r._source_file) for r in out] == [("EU000001", 120.0, "b")]
+    assert dead.read().count() == 1
+
+
 def test_freshness_grades(spark):
     as_of = dt.datetime(2025, 7, 1)
     tables = {name: spark.createDataFrame([(as_of - dt.timedelta(days=d),)], "landed_at timestamp")
