@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carbonlake.operators.loading import LOADERS
 from carbonlake.operators.quarantine import new_dead_letter_rows
-from carbonlake.operators.validation import FLAGGERS, failing_lines
+from carbonlake.operators.validation import FLAGGERS, failing_lines, validation_report
 from carbonlake.plans.ledger import DEFAULT_RUN_TS
 from carbonlake.plans.workspace import dead_letter_for, warehouse_for
 from carbonlake.sources.landing import read_country_codes, read_source
@@ -44,13 +44,36 @@ def quarantine(dead_letter: DeadLetterTable, failing_by_table: dict[str, DataFra
     return dead_letter.write_run(rows, run)
 
 
+class ContractViolation(ValueError):
+    """Raised by a strict ingest when landed lines fail their contract; carries counts per rule."""
+
+    def __init__(self, table: str, failures: dict[str, int]):
+        self.table = table
+        self.failures = failures
+        super().__init__(f"{table}: " + ", ".join(f"{rule} ({n})" for rule, n in sorted(failures.items())))
+
+
 def ingest_table(spark: SparkSession, landing_root: str, table: str, warehouse: Warehouse,
-                 dead_letter: DeadLetterTable, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> int:
-    """Validate, quarantine and load one landing table; returns the loaded row count."""
+                 dead_letter: DeadLetterTable, run_ts: str | dt.datetime = DEFAULT_RUN_TS,
+                 on_invalid: str = "quarantine") -> int:
+    """Validate, quarantine and load one landing table; returns the loaded row count.
+
+    ``on_invalid="raise"`` instead refuses the whole batch when any line fails,
+    raising :class:`ContractViolation` with every failed rule's count before
+    anything is written.
+    """
+    if on_invalid not in ("quarantine", "raise"):
+        raise ValueError(f"on_invalid must be 'quarantine' or 'raise', not {on_invalid!r}")
     lines = read_source(spark, landing_root, table)
     flagged = FLAGGERS[table](lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantine(dead_letter, {table: failing_lines(flagged)}, run_ts, run_key("ingest", table, run_ts))
+        failing = failing_lines(flagged)
+        if on_invalid == "raise":
+            counts = {r.rule: r.failures for r in validation_report({table: failing}).collect()}
+            if counts:
+                raise ContractViolation(table, counts)
+        else:
+            quarantine(dead_letter, {table: failing}, run_ts, run_key("ingest", table, run_ts))
         return warehouse.replace(LOADERS[table](lines, run_ts, flagged), "raw", table)
     finally:
         flagged.unpersist()

@@ -75,6 +75,21 @@ def test_ingest_quarantines_once_and_reruns_identically(spark, tmp_path):
     assert dead.read().count() == 3
 
 
+def test_strict_ingest_refuses_the_batch(spark, tmp_path):
+    import pytest
+
+    root = str(tmp_path / "landing")
+    _landing(spark, root, {"allowances": [allowance(), allowance(iid="EU000002", allocated="pending"),
+                                          allowance(iid="bad", surrendered="-1")]})
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    dead = DeadLetterTable(spark, str(tmp_path / "rejected"))
+    with pytest.raises(ingest.ContractViolation) as err:
+        ingest.ingest_table(spark, root, "allowances", wh, dead, on_invalid="raise")
+    assert err.value.failures == {"allocated_tonnes_non_negative": 1, "installation_id_pattern": 1,
+                                  "surrendered_tonnes_non_negative": 1}
+    assert not os.path.exists(wh.path("raw", "allowances"))
+
+
 def test_history_replay(spark):
     b1, b2 = dt.datetime(2018, 2, 5), dt.datetime(2021, 2, 1)
     rows = [
@@ -97,6 +112,8 @@ def test_history_replay(spark):
     first = history.apply_batches(None, history.registry_batches(df.where(F.col("landed_at") == b1)))
     incremental = history.apply_batches(first, history.registry_batches(df.where(F.col("landed_at") == b2)))
     assert sorted(incremental.collect()) == sorted(out)
+    replayed = history.snapshot_installations(df.unionByName(df.where(F.col("landed_at") == b2)))
+    assert sorted(replayed.collect()) == sorted(out)
 
 
 def test_registry_changes_list_each_replacement(spark):

@@ -125,3 +125,28 @@ def test_approx_count_within_five_percent(spark):
     df = spark.createDataFrame(rows, "country_code string, year int, installation_id string")
     (r,) = marts.approx_installation_count(df).collect()
     assert abs(r.approx_installations - 3000) / 3000 < 0.05
+
+
+def test_sector_totals_add_up_to_country_totals(spark, sf001):
+    from carbonlake.plans.ledger import Ledger
+
+    ledger = Ledger(spark, sf001)
+    sectors = {}
+    for r in ledger.sector_trends.collect():
+        sectors[(r.country_code, r.year)] = sectors.get((r.country_code, r.year), 0.0) + r.total_emissions_tonnes
+    countries = {(r.country_code, r.year): r.total_emissions_tonnes for r in ledger.country_emissions.collect()}
+    assert sectors.keys() == countries.keys()
+    assert all(sectors[k] == pytest.approx(countries[k]) for k in countries)
+
+
+def test_compliance_rows_add_up_to_the_gap_mart(spark, sf001):
+    from carbonlake.plans.ledger import Ledger
+
+    ledger = Ledger(spark, sf001)
+    sums = {}
+    for r in ledger.installation_compliance.collect():
+        a, v = sums.get((r.country_code, r.year), (0.0, 0.0))
+        sums[(r.country_code, r.year)] = (a + r.allocated_tonnes, v + r.verified_tonnes)
+    gap = {(r.country_code, r.year): (r.allocated_tonnes, r.verified_tonnes) for r in ledger.compliance_gap.collect()}
+    assert sums.keys() == gap.keys()
+    assert all(sums[k] == pytest.approx(gap[k]) for k in gap)
