@@ -1,4 +1,4 @@
-"""Declared schemas and fixed reference values of the carbon ledger."""
+"""Declared schemas and fixed lookup values of the carbon ledger."""
 
 from __future__ import annotations
 
