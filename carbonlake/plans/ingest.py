@@ -1,17 +1,17 @@
 """Ingest jobs: validate landed lines, quarantine failures, store the loaded tables.
 
-Per table: every landed line is checked against the contract once; failing
-lines go to the dead-letter table (appended, never replaced, and never twice
-for the same line); passing lines are de-duplicated by the table's keep rule
-and stored as a full refresh. The flagged lines feed both outputs, so they are
-persisted (memory and disk; a lost block is recomputed from the scan).
+Per table: every landed line is checked against the contract; failing lines
+go to the dead-letter table (appended, never replaced, and never twice for the
+same line); passing lines are de-duplicated by the table's keep rule and
+stored as a full refresh. The two outputs each scan the landed table once
+rather than caching it: the landed table is the largest input, and a second
+columnar scan costs less than materializing all of it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,18 +65,15 @@ def ingest_table(spark: SparkSession, landing_root: str, table: str, warehouse:
     if on_invalid not in ("quarantine", "raise"):
         raise ValueError(f"on_invalid must be 'quarantine' or 'raise', not {on_invalid!r}")
     lines = read_source(spark, landing_root, table)
-    flagged = FLAGGERS[table](lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        failing = failing_lines(flagged)
-        if on_invalid == "raise":
-            counts = {r.rule: r.failures for r in validation_report({table: failing}).collect()}
-            if counts:
-                raise ContractViolation(table, counts)
-        else:
-            quarantine(dead_letter, {table: failing}, run_ts, run_key("ingest", table, run_ts))
-        return warehouse.replace(LOADERS[table](lines, run_ts, flagged), "raw", table)
-    finally:
-        flagged.unpersist()
+    flagged = FLAGGERS[table](lines)
+    failing = failing_lines(flagged)
+    if on_invalid == "raise":
+        counts = {r.rule: r.failures for r in validation_report({table: failing}).collect()}
+        if counts:
+            raise ContractViolation(table, counts)
+    else:
+        quarantine(dead_letter, {table: failing}, run_ts, run_key("ingest", table, run_ts))
+    return warehouse.replace(LOADERS[table](lines, run_ts, flagged), "raw", table)
 
 
 def load_country_codes(spark: SparkSession, landing_root: str, warehouse: Warehouse) -> int:
