@@ -60,19 +60,23 @@ def assign_ids(rows: DataFrame, order: list[str], first_id: int, buckets: int |
             .drop("_b", "_rn", "_off"))
 
 
-def new_dead_letter_rows(failing_by_table: dict[str, DataFrame], existing: DataFrame,
+def new_dead_letter_rows(failing_by_table: dict[str, DataFrame], seen: DataFrame | None,
                          run_ts: str | dt.datetime, first_id: int) -> DataFrame:
-    """Numbered dead-letter rows for every failing line not already in ``existing``.
+    """Numbered dead-letter rows for every failing line not already quarantined.
 
-    A line already quarantined (same source table and payload) is not added
-    again, so replaying a batch appends nothing twice.
+    ``seen`` holds ``(source_table, payload_sha)`` of rows quarantined before
+    (SHA-256 of the payload); a line already among them is not added again,
+    so replaying a batch appends nothing twice.
     """
     parts = [dead_letter_rows(df, t, run_ts) for t, df in failing_by_table.items()]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    seen = existing.select("source_table", F.sha2("payload", 256).alias("_h")).distinct()
-    fresh = (rows.withColumn("_h", F.sha2("payload", 256))
-             .join(seen, ["source_table", "_h"], "left_anti").drop("_h"))
+    fresh = rows
+    if seen is not None:
+        fresh = (rows.withColumn("payload_sha", F.sha2("payload", 256))
+                 .join(seen.select("source_table", "payload_sha").distinct(), ["source_table", "payload_sha"],
+                       "left_anti")
+                 .drop("payload_sha"))
     numbered = assign_ids(fresh, ["source_table", "source_file", "line_no"], first_id)
     return numbered.select("id", "source_table", "payload", "error", "_loaded_at")

@@ -38,9 +38,9 @@ def quarantine(dead_letter: DeadLetterTable, failing_by_table: dict[str, DataFra
     Ids continue after the greatest existing id. Rerunning the same run
     rewrites its own directory; lines quarantined by other runs are skipped.
     """
-    existing = dead_letter.read(exclude_run=run)
-    max_id = existing.agg(F.max("id")).first()[0]
-    rows = new_dead_letter_rows(failing_by_table, existing, run_ts, (max_id or 0) + 1)
+    max_id = dead_letter.read(exclude_run=run).agg(F.max("id")).first()[0]
+    rows = new_dead_letter_rows(failing_by_table, dead_letter.seen_payloads(exclude_run=run), run_ts,
+                                (max_id or 0) + 1)
     return dead_letter.write_run(rows, run)
 
 

@@ -29,9 +29,14 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
+# Version of the stored layout; a warehouse written with another layout is not reused.
+WAREHOUSE_LAYOUT = 2
+
+
 def warehouse_for(spark: SparkSession, landing_root: str) -> Warehouse:
     """The warehouse that jobs over ``landing_root`` write to (stable across runs)."""
-    key = run_key(os.path.abspath(landing_root) if "://" not in landing_root else landing_root)
+    key = run_key(os.path.abspath(landing_root) if "://" not in landing_root else landing_root,
+                  f"layout{WAREHOUSE_LAYOUT}")
     return Warehouse(spark, os.path.join(shared_dir(spark), "carbonlake", key))
 
 

@@ -94,10 +94,24 @@ class DeadLetterTable:
             out = out.unionByName(p)
         return out
 
+    def seen_payloads(self, exclude_run: str | None = None) -> DataFrame:
+        """(source_table, payload_sha) of every row this table's runs appended, optionally minus one run.
+
+        The hash is stored with each appended row, so checking new rows against
+        what was already quarantined never re-hashes old payloads.
+        """
+        try:
+            df = self.spark.read.parquet(self.append_dir)
+        except AnalysisException:
+            return self.spark.createDataFrame([], "source_table string, payload_sha string")
+        if exclude_run is not None:
+            df = df.where(F.col("run") != F.lit(exclude_run))
+        return df.select("source_table", "payload_sha")
+
     def write_run(self, rows: DataFrame, run: str) -> int:
         """Write the rows of one run into its own directory (replacing an earlier attempt of that run)."""
         obs = Observation(f"rejected_{run}")
-        (rows.select(*REJECTED_ROWS_SCHEMA.fieldNames())
+        (rows.select(*REJECTED_ROWS_SCHEMA.fieldNames(), F.sha2("payload", 256).alias("payload_sha"))
          .observe(obs, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(os.path.join(self.append_dir, f"run={run}")))
         return int(obs.get["rows"])
