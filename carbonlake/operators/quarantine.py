@@ -51,7 +51,9 @@ def assign_ids(rows: DataFrame, order: list[str], first_id: int, buckets: int |
         buckets = max(MIN_ID_BUCKETS, partitions)
     b = rows.withColumn("_b", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(*order)))
-    sizes = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    # Sizes come from the numbered rows, which are already partitioned by bucket, so
+    # both branches share one shuffle and the input is evaluated once.
+    sizes = numbered.groupBy("_b").agg(F.max("_rn").alias("_n"))
     offsets = sizes.select("_b", F.coalesce(
         F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_off"))
@@ -61,12 +63,15 @@ def assign_ids(rows: DataFrame, order: list[str], first_id: int, buckets: int |
 
 
 def new_dead_letter_rows(failing_by_table: dict[str, DataFrame], seen: DataFrame | None,
-                         run_ts: str | dt.datetime, first_id: int) -> DataFrame:
+                         run_ts: str | dt.datetime, first_id: int, checkpoint: bool = False) -> DataFrame:
     """Numbered dead-letter rows for every failing line not already quarantined.
 
     ``seen`` holds ``(source_table, payload_sha)`` of rows quarantined before
     (SHA-256 of the payload); a line already among them is not added again,
-    so replaying a batch appends nothing twice.
+    so replaying a batch appends nothing twice. Numbering reads the new rows
+    twice (rows and bucket sizes); with ``checkpoint=True`` they are first
+    checkpointed to the session's checkpoint folder, so the landed tables are
+    validated once instead of once per read.
     """
     parts = [dead_letter_rows(df, t, run_ts) for t, df in failing_by_table.items()]
     rows = parts[0]
@@ -78,5 +83,7 @@ def new_dead_letter_rows(failing_by_table: dict[str, DataFrame], seen: DataFrame
                  .join(seen.select("source_table", "payload_sha").distinct(), ["source_table", "payload_sha"],
                        "left_anti")
                  .drop("payload_sha"))
+    if checkpoint:
+        fresh = fresh.checkpoint(eager=True)
     numbered = assign_ids(fresh, ["source_table", "source_file", "line_no"], first_id)
     return numbered.select("id", "source_table", "payload", "error", "_loaded_at")

@@ -19,7 +19,7 @@ from carbonlake.operators.loading import LOADERS
 from carbonlake.operators.quarantine import new_dead_letter_rows
 from carbonlake.operators.validation import FLAGGERS, failing_lines, validation_report
 from carbonlake.plans.ledger import DEFAULT_RUN_TS
-from carbonlake.plans.workspace import dead_letter_for, warehouse_for
+from carbonlake.plans.workspace import dead_letter_for, shared_dir, warehouse_for
 from carbonlake.sources.landing import read_country_codes, read_source
 from carbonlake.sources.warehouse import DeadLetterTable, Warehouse, run_key
 from carbonlake.schemas import LOADED_ALLOWANCES_SCHEMA, LOADED_EMISSIONS_SCHEMA, LOADED_INSTALLATIONS_SCHEMA
@@ -39,8 +39,9 @@ def quarantine(dead_letter: DeadLetterTable, failing_by_table: dict[str, DataFra
     rewrites its own directory; lines quarantined by other runs are skipped.
     """
     max_id = dead_letter.read(exclude_run=run).agg(F.max("id")).first()[0]
+    shared_dir(dead_letter.spark)
     rows = new_dead_letter_rows(failing_by_table, dead_letter.seen_payloads(exclude_run=run), run_ts,
-                                (max_id or 0) + 1)
+                                (max_id or 0) + 1, checkpoint=True)
     return dead_letter.write_run(rows, run)
 
 
