@@ -8,14 +8,15 @@ per (installation_id, year), the row whose line is latest in landing order
 across all deltas. A later correction therefore replaces an earlier value,
 merging an older file again changes nothing, merging files one at a time or
 several at once gives the same table, and a merge costs the size of the
-merged files rather than the size of the table.
+merged files rather than the size of the table. :func:`compact_allowances`
+folds the deltas into a ``base=<n>`` snapshot that records which deltas it
+covers, so reads stay proportional to the table plus recent merges.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from carbonlake.plans.ingest import quarantine
 from carbonlake.plans.ledger import DEFAULT_RUN_TS
 from carbonlake.plans.workspace import dead_letter_for, warehouse_for
 from carbonlake.sources.landing import read_source
-from carbonlake.sources.warehouse import DeadLetterTable, run_key
+from carbonlake.sources.warehouse import DeadLetterTable, list_subdirs, run_key
 
 STORED_COLUMNS = ("installation_id", "year", "allocated_tonnes", "surrendered_tonnes",
                   "_source_file", "_landed_at", "_line_no")
@@ -77,17 +78,56 @@ def merge_files(allowance_lines: DataFrame, table_dir: str, dead_letter: DeadLet
     return int(obs.get["rows"])
 
 
+def _layout(spark: SparkSession, table_dir: str) -> tuple[list[str], str | None, set[str]]:
+    """Delta folders, the newest base folder, and the delta keys that base covers."""
+    dirs = list_subdirs(spark, table_dir)
+    deltas = [d for d in dirs if d.startswith("delta=")]
+    bases = sorted((int(d.split("=", 1)[1]) for d in dirs if d.startswith("base=")))
+    if not bases:
+        return deltas, None, set()
+    base = f"base={bases[-1]}"
+    covered = {r.delta for r in spark.read.parquet(os.path.join(table_dir, f"covered={bases[-1]}")).collect()}
+    return deltas, base, covered
+
+
+def _stored_rows(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, list[str], int]:
+    deltas, base, covered = _layout(spark, table_dir)
+    paths = [os.path.join(table_dir, d) for d in deltas if d.split("=", 1)[1] not in covered]
+    if base is not None:
+        paths.append(os.path.join(table_dir, base))
+    next_base = int(base.split("=", 1)[1]) + 1 if base else 0
+    if not paths:
+        return None, deltas, next_base
+    return spark.read.parquet(*paths).select(*STORED_COLUMNS), deltas, next_base
+
+
 def current_allowances(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current allowances table: the latest row per (installation_id, year) over all deltas."""
-    try:
-        rows = spark.read.parquet(table_dir)
-    except AnalysisException:
-        empty = spark.createDataFrame([], "installation_id string, year int, allocated_tonnes double, "
-                                          "surrendered_tonnes double, _source_file string")
-        return empty
+    """The current allowances table: the latest row per (installation_id, year) over the base and newer deltas."""
+    rows, _, _ = _stored_rows(spark, table_dir)
+    if rows is None:
+        return spark.createDataFrame([], "installation_id string, year int, allocated_tonnes double, "
+                                         "surrendered_tonnes double, _source_file string")
     return latest_rows(rows).select(*VISIBLE_COLUMNS)
 
 
+def compact_allowances(spark: SparkSession, table_dir: str) -> int:
+    """Fold every delta into a new base snapshot; returns its row count (0 when there is nothing).
+
+    The base records the delta keys it covers; readers skip those deltas. No
+    folder is removed, and a delta read twice cannot change the result.
+    """
+    rows, deltas, next_base = _stored_rows(spark, table_dir)
+    if rows is None:
+        return 0
+    obs = Observation(f"compact_{next_base}")
+    (latest_rows(rows).observe(obs, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").parquet(os.path.join(table_dir, f"base={next_base}")))
+    keys = [(d.split("=", 1)[1],) for d in deltas]
+    spark.createDataFrame(keys, "delta string").write.mode("overwrite").parquet(
+        os.path.join(table_dir, f"covered={next_base}"))
+    return int(obs.get["rows"])
+
+
 def landed_file_groups(allowance_lines: DataFrame) -> list[list[str]]:
     """Landed files grouped by landing year, in landing order (file names only reach the driver)."""
     files = allowance_lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))

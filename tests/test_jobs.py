@@ -165,6 +165,12 @@ def test_file_merges_are_idempotent_and_quarantine_once(spark, tmp_path):
     out = upsert.current_allowances(spark, table).collect()
     assert [(r.installation_id, r.allocated_tonnes, r._source_file) for r in out] == [("EU000001", 120.0, "b")]
     assert dead.read().count() == 1
+    assert upsert.compact_allowances(spark, table) == 1
+    assert upsert.current_allowances(spark, table).collect() == out
+    late = lines(spark, "allowances", [allowance(iid="EU000002", allocated="7", landed_at=t2, source_file="c")])
+    upsert.merge_files(late, table, dead, ["c"])
+    assert sorted((r.installation_id, r.allocated_tonnes) for r in upsert.current_allowances(spark, table).collect()) \
+        == [("EU000001", 120.0), ("EU000002", 7.0)]
 
 
 def test_freshness_grades(spark):
