@@ -34,7 +34,7 @@ STG_ALLOWANCES_SQL = with_loaded(
 
 EMISSIONS_JOINED_SQL = with_loaded("SELECT * FROM joined_emissions")
 
-_NET = """allowances_net_rows AS (
+ALLOWANCE_CTES = """allowances_net_rows AS (
   SELECT md5(a.installation_id || '-' || CAST(a.year AS VARCHAR)) AS allowance_id, a.installation_id,
          i.country_code, i.sector, a.year, a.allocated_tonnes, a.surrendered_tonnes,
          a.allocated_tonnes - a.surrendered_tonnes AS net_position
@@ -54,14 +54,14 @@ compliance_gap_rows AS (
   FROM installation_compliance_rows GROUP BY country_code, year
 )"""
 
-ALLOWANCES_NET_SQL = with_loaded("SELECT * FROM allowances_net_rows", _NET)
-INSTALLATION_COMPLIANCE_SQL = with_loaded("SELECT * FROM installation_compliance_rows", _NET)
-COMPLIANCE_GAP_SQL = with_loaded("SELECT * FROM compliance_gap_rows", _NET)
+ALLOWANCES_NET_SQL = with_loaded("SELECT * FROM allowances_net_rows", ALLOWANCE_CTES)
+INSTALLATION_COMPLIANCE_SQL = with_loaded("SELECT * FROM installation_compliance_rows", ALLOWANCE_CTES)
+COMPLIANCE_GAP_SQL = with_loaded("SELECT * FROM compliance_gap_rows", ALLOWANCE_CTES)
 
 COUNTRY_NET_POSITION_SQL = with_loaded(
     "SELECT country_code, year, sum(allocated_tonnes) AS allocated_tonnes, "
     "sum(surrendered_tonnes) AS surrendered_tonnes, sum(net_position) AS net_position, "
-    "count(*) AS installation_count FROM allowances_net_rows GROUP BY country_code, year", _NET)
+    "count(*) AS installation_count FROM allowances_net_rows GROUP BY country_code, year", ALLOWANCE_CTES)
 
 COUNTRY_EMISSIONS_SQL = with_loaded("SELECT * FROM country_emissions_mart")
 
@@ -74,7 +74,7 @@ SECTOR_ROLLUP_SQL = with_loaded(
     "SELECT sector, year, coalesce(sum(verified_tonnes), 0) AS verified_tonnes FROM joined_emissions "
     "WHERE sector IS NOT NULL AND year IS NOT NULL GROUP BY sector, year")
 
-_TOP = """top_emitter_rows AS (
+TOP_EMITTER_CTE = """top_emitter_rows AS (
   SELECT installation_id, installation_name, country_code, sector, year, total_emissions_tonnes,
          CAST(row_number() OVER (PARTITION BY year ORDER BY total_emissions_tonnes DESC, installation_id)
               AS BIGINT) AS rank_in_year
@@ -85,7 +85,7 @@ _TOP = """top_emitter_rows AS (
   QUALIFY rank_in_year <= 100
 )"""
 
-TOP_EMITTERS_SQL = with_loaded("SELECT * FROM top_emitter_rows", _TOP)
+TOP_EMITTERS_SQL = with_loaded("SELECT * FROM top_emitter_rows", TOP_EMITTER_CTE)
 
 INSTALLATION_YOY_SQL = with_loaded("""
 SELECT installation_id, year, total_emissions_tonnes,
@@ -102,7 +102,7 @@ EMISSIONS_PER_CAPITA_SQL = with_loaded(
     "AS total_emissions_tonnes_per_capita FROM country_emissions_mart")
 
 
-def _fit(series_sql: str, key: str) -> str:
+def fit_ctes(series_sql: str, key: str) -> str:
     """CTEs ``series`` and ``fit`` for an OLS fit per key with explicit residuals."""
     return f"""series AS ({series_sql}),
 moments AS (SELECT {key}, count(*) AS n, avg(x) AS mx, avg(y) AS my, max(x) AS last_year
@@ -121,13 +121,13 @@ fit AS (SELECT c.{key}, n AS n_years, slope, my - slope * mx AS intercept, last_
         GROUP BY c.{key}, n, slope, my, mx, last_year, sxx)"""
 
 
-_COUNTRY_SERIES = ("SELECT country_code, CAST(year AS DOUBLE) AS x, total_emissions_tonnes AS y "
+COUNTRY_SERIES_SQL = ("SELECT country_code, CAST(year AS DOUBLE) AS x, total_emissions_tonnes AS y "
                    "FROM country_emissions_mart WHERE year IS NOT NULL AND total_emissions_tonnes IS NOT NULL")
-_INSTALLATION_SERIES = ("SELECT installation_id, CAST(year AS DOUBLE) AS x, total_emissions_tonnes AS y "
+INSTALLATION_SERIES_SQL = ("SELECT installation_id, CAST(year AS DOUBLE) AS x, total_emissions_tonnes AS y "
                         "FROM installation_year_totals WHERE year IS NOT NULL AND total_emissions_tonnes IS NOT NULL")
 
 
-def _forecast(key: str) -> str:
+def forecast_select(key: str) -> str:
     return f"""SELECT {key}, CAST(last_year + h AS INTEGER) AS year,
        greatest(0, slope * (last_year + h) + intercept) AS forecast_tonnes,
        greatest(0, slope * (last_year + h) + intercept - 1.96 * stderr * sqrt(h)) AS lower_band,
@@ -137,16 +137,16 @@ FROM fit CROSS JOIN (SELECT unnest([1, 2, 3, 4, 5]) AS h) WHERE n_years >= 4"""
 
 
 COUNTRY_TREND_SQL = with_loaded(
-    "SELECT country_code, n_years, slope, intercept, stderr FROM fit", _fit(_COUNTRY_SERIES, "country_code"))
-EMISSIONS_FORECAST_SQL = with_loaded(_forecast("country_code"), _fit(_COUNTRY_SERIES, "country_code"))
+    "SELECT country_code, n_years, slope, intercept, stderr FROM fit", fit_ctes(COUNTRY_SERIES_SQL, "country_code"))
+EMISSIONS_FORECAST_SQL = with_loaded(forecast_select("country_code"), fit_ctes(COUNTRY_SERIES_SQL, "country_code"))
 INSTALLATION_TREND_SQL = with_loaded(
     "SELECT installation_id, n_years, slope, intercept, stderr FROM fit",
-    _fit(_INSTALLATION_SERIES, "installation_id"))
-INSTALLATION_FORECAST_SQL = with_loaded(_forecast("installation_id"),
-                                        _fit(_INSTALLATION_SERIES, "installation_id"))
+    fit_ctes(INSTALLATION_SERIES_SQL, "installation_id"))
+INSTALLATION_FORECAST_SQL = with_loaded(forecast_select("installation_id"),
+                                        fit_ctes(INSTALLATION_SERIES_SQL, "installation_id"))
 
 
-def _zscores(source: str, key: str) -> str:
+def zscore_ctes(source: str, key: str) -> str:
     """CTE ``scored``: percent change and rolling z-score against the three previous changes."""
     return f"""changes AS (
   SELECT {key}, year, total_emissions_tonnes,
@@ -168,9 +168,9 @@ scored AS (
 )"""
 
 
-_FLAG = ("SELECT *, CASE WHEN abs(z_score) > 4.0 THEN 'critical' ELSE 'warning' END AS severity "
+FLAG_ANOMALIES_SELECT = ("SELECT *, CASE WHEN abs(z_score) > 4.0 THEN 'critical' ELSE 'warning' END AS severity "
          "FROM scored WHERE abs(z_score) > 2.5")
 
-ROLLING_ZSCORE_SQL = with_loaded("SELECT * FROM scored", _zscores("country_emissions_mart", "country_code"))
-EMISSIONS_ANOMALIES_SQL = with_loaded(_FLAG, _zscores("country_emissions_mart", "country_code"))
-INSTALLATION_ANOMALIES_SQL = with_loaded(_FLAG, _zscores("installation_year_totals", "installation_id"))
+ROLLING_ZSCORE_SQL = with_loaded("SELECT * FROM scored", zscore_ctes("country_emissions_mart", "country_code"))
+EMISSIONS_ANOMALIES_SQL = with_loaded(FLAG_ANOMALIES_SELECT, zscore_ctes("country_emissions_mart", "country_code"))
+INSTALLATION_ANOMALIES_SQL = with_loaded(FLAG_ANOMALIES_SELECT, zscore_ctes("installation_year_totals", "installation_id"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from carbonlake.operators.quality import NOT_NULL_TARGETS, UNIQUE_TARGETS
 from carbonlake.plans.loaded_sql import ACCEPTED_SQL, AS_OF_SQL, with_loaded
-from carbonlake.plans.marts_sql import _NET, _TOP
+from carbonlake.plans.marts_sql import ALLOWANCE_CTES, TOP_EMITTER_CTE
 
-_TABLES = _NET + "," + _TOP + """,
+CHECKED_TABLE_CTES = ALLOWANCE_CTES + "," + TOP_EMITTER_CTE + """,
 stg_installations AS (SELECT installation_id, name AS installation_name, country_code, sector, latitude,
                              longitude, _loaded_at AS loaded_at FROM loaded_installations),
 stg_emissions AS (SELECT md5(installation_id || '-' || CAST(year AS VARCHAR) || '-' || activity_type) AS emission_id,
@@ -18,7 +18,7 @@ sector_trend_rows AS (SELECT sector, country_code, year, sum(verified_tonnes) AS
                              count(DISTINCT installation_id) AS installation_count
                       FROM joined_emissions GROUP BY sector, country_code, year)"""
 
-_SOURCES = {
+CHECK_SOURCES = {
     "raw.installations": "loaded_installations",
     "raw.emissions": "loaded_emissions",
     "raw.allowances": "loaded_allowances",
@@ -32,38 +32,38 @@ _SOURCES = {
     "mart_compliance_gap": "compliance_gap_rows",
 }
 
-_NOT_NULL_ROWS = "\nUNION ALL\n".join(
+NOT_NULL_ROWS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) "
-    f"AS failures FROM {_SOURCES[t]}"
+    f"AS failures FROM {CHECK_SOURCES[t]}"
     for t, cols in NOT_NULL_TARGETS.items() for c in cols)
 
 CHECK_NOT_NULL_SQL = with_loaded(
-    f"SELECT table_name, column_name, failures, failures = 0 AS passed FROM ({_NOT_NULL_ROWS})", _TABLES)
+    f"SELECT table_name, column_name, failures, failures = 0 AS passed FROM ({NOT_NULL_ROWS_SQL})", CHECKED_TABLE_CTES)
 
-_UNIQUE_ROWS = "\nUNION ALL\n".join(
+UNIQUE_ROWS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
-    f"FROM {_SOURCES[t]} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    f"FROM {CHECK_SOURCES[t]} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
     for t, c in UNIQUE_TARGETS)
 
-CHECK_UNIQUE_SQL = with_loaded(f"SELECT * FROM ({_UNIQUE_ROWS})", _TABLES)
+CHECK_UNIQUE_SQL = with_loaded(f"SELECT * FROM ({UNIQUE_ROWS_SQL})", CHECKED_TABLE_CTES)
 
 CHECK_ACCEPTED_VALUES_SQL = with_loaded(
     f"SELECT country_code, count(*) AS occurrences FROM stg_installations "
-    f"WHERE country_code IS NOT NULL AND country_code NOT IN {ACCEPTED_SQL} GROUP BY country_code", _TABLES)
+    f"WHERE country_code IS NOT NULL AND country_code NOT IN {ACCEPTED_SQL} GROUP BY country_code", CHECKED_TABLE_CTES)
 
 CHECK_VALUE_RANGE_SQL = with_loaded(
     "SELECT emission_id, verified_tonnes FROM stg_emissions "
-    "WHERE verified_tonnes < 0 OR verified_tonnes > 100000000", _TABLES)
+    "WHERE verified_tonnes < 0 OR verified_tonnes > 100000000", CHECKED_TABLE_CTES)
 
 CHECK_NON_NEGATIVE_SQL = with_loaded(
-    "SELECT emission_id, verified_tonnes FROM stg_emissions WHERE verified_tonnes < 0", _TABLES)
+    "SELECT emission_id, verified_tonnes FROM stg_emissions WHERE verified_tonnes < 0", CHECKED_TABLE_CTES)
 
 CHECK_ORPHANS_SQL = with_loaded(
     "SELECT e.installation_id FROM stg_emissions e "
-    "WHERE NOT EXISTS (SELECT 1 FROM stg_installations i WHERE i.installation_id = e.installation_id)", _TABLES)
+    "WHERE NOT EXISTS (SELECT 1 FROM stg_installations i WHERE i.installation_id = e.installation_id)", CHECKED_TABLE_CTES)
 
 CHECK_YEAR_RANGE_SQL = with_loaded(
-    f"SELECT emission_id, year FROM stg_emissions WHERE year < 2005 OR year > year({AS_OF_SQL}) + 1", _TABLES)
+    f"SELECT emission_id, year FROM stg_emissions WHERE year < 2005 OR year > year({AS_OF_SQL}) + 1", CHECKED_TABLE_CTES)
 
 CHECK_FRESHNESS_SQL = f"""
 SELECT table_name, last_landed_at,
@@ -73,16 +73,16 @@ FROM (SELECT 'installations' AS table_name, max(landed_at) AS last_landed_at FRO
       UNION ALL SELECT 'emissions', max(landed_at) FROM emissions
       UNION ALL SELECT 'allowances', max(landed_at) FROM allowances)"""
 
-_UNIQUE_COUNTS = "\nUNION ALL\n".join(
+UNIQUE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT 'unique' AS check_name, '{t}' AS table_name, '{c}' AS column_name, "
-    f"(SELECT count(*) FROM (SELECT {c} FROM {_SOURCES[t]} WHERE {c} IS NOT NULL GROUP BY {c} "
+    f"(SELECT count(*) FROM (SELECT {c} FROM {CHECK_SOURCES[t]} WHERE {c} IS NOT NULL GROUP BY {c} "
     f"HAVING count(*) > 1)) AS failures"
     for t, c in UNIQUE_TARGETS)
 
 QUALITY_SUMMARY_SQL = with_loaded(f"""
 SELECT check_name, table_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM (
-  SELECT 'not_null' AS check_name, table_name, column_name, failures FROM ({_NOT_NULL_ROWS})
-  UNION ALL {_UNIQUE_COUNTS}
+  SELECT 'not_null' AS check_name, table_name, column_name, failures FROM ({NOT_NULL_ROWS_SQL})
+  UNION ALL {UNIQUE_COUNTS_SQL}
   UNION ALL SELECT 'accepted_values', 'stg_installations', 'country_code',
     (SELECT count(DISTINCT country_code) FROM stg_installations
      WHERE country_code IS NOT NULL AND country_code NOT IN {ACCEPTED_SQL})
@@ -95,4 +95,4 @@ SELECT check_name, table_name, column_name, CAST(failures AS BIGINT) AS failures
      WHERE NOT EXISTS (SELECT 1 FROM stg_installations i WHERE i.installation_id = e.installation_id))
   UNION ALL SELECT 'year_range', 'stg_emissions', 'year',
     (SELECT count(*) FROM stg_emissions WHERE year < 2005 OR year > year({AS_OF_SQL}) + 1)
-)""", _TABLES)
+)""", CHECKED_TABLE_CTES)

@@ -3,9 +3,17 @@
 from __future__ import annotations
 
 from carbonlake.plans.loaded_sql import with_loaded
-from carbonlake.plans.marts_sql import _NET, _TOP, _fit, _forecast, _zscores, _COUNTRY_SERIES, _FLAG
+from carbonlake.plans.marts_sql import (
+    ALLOWANCE_CTES,
+    COUNTRY_SERIES_SQL,
+    FLAG_ANOMALIES_SELECT,
+    TOP_EMITTER_CTE,
+    fit_ctes,
+    forecast_select,
+    zscore_ctes,
+)
 
-_SECTORS = """sector_trend_rows AS (SELECT sector, country_code, year, sum(verified_tonnes) AS total_emissions_tonnes,
+SECTOR_TRENDS_CTE = """sector_trend_rows AS (SELECT sector, country_code, year, sum(verified_tonnes) AS total_emissions_tonnes,
                              count(DISTINCT installation_id) AS installation_count
                       FROM joined_emissions GROUP BY sector, country_code, year)"""
 
@@ -14,7 +22,7 @@ SELECT DISTINCT 'year' AS kind, CAST(year AS VARCHAR) AS value FROM country_emis
 UNION SELECT DISTINCT 'country', country_code FROM country_emissions_mart
 UNION SELECT DISTINCT 'sector', sector FROM sector_trend_rows
 UNION ALL SELECT 'year_min', CAST(coalesce(min(year), 2013) AS VARCHAR) FROM country_emissions_mart
-UNION ALL SELECT 'year_max', CAST(coalesce(max(year), 2023) AS VARCHAR) FROM country_emissions_mart""", _SECTORS)
+UNION ALL SELECT 'year_max', CAST(coalesce(max(year), 2023) AS VARCHAR) FROM country_emissions_mart""", SECTOR_TRENDS_CTE)
 
 OVERVIEW_KPIS_SQL = with_loaded("""
 SELECT CAST(c.year AS INTEGER) AS year, c.t / 1000000.0 AS total_mt,
@@ -32,15 +40,15 @@ LATEST_YEAR_BY_COUNTRY_SQL = with_loaded(
 SECTOR_SERIES_SQL = with_loaded(
     "SELECT sector, year, sum(total_emissions_tonnes) AS total_emissions_tonnes, "
     "CAST(sum(installation_count) AS BIGINT) AS installation_count FROM sector_trend_rows GROUP BY sector, year",
-    _SECTORS)
+    SECTOR_TRENDS_CTE)
 
 TOP_EMITTERS_FOR_YEAR_SQL = with_loaded(
     "SELECT * FROM top_emitter_rows WHERE rank_in_year <= 20 "
-    "AND year = (SELECT max(year) FROM top_emitter_rows)", _TOP)
+    "AND year = (SELECT max(year) FROM top_emitter_rows)", TOP_EMITTER_CTE)
 
 COMPLIANCE_SLICE_SQL = with_loaded(
     "SELECT *, (SELECT max(greatest(allocated_tonnes, surrendered_tonnes)) FROM compliance_gap_rows) "
-    "AS parity_extent FROM compliance_gap_rows", _NET)
+    "AS parity_extent FROM compliance_gap_rows", ALLOWANCE_CTES)
 
 COUNTRY_OUTLOOK_SQL = with_loaded(f"""
 SELECT series, CAST(year AS INTEGER) AS year, value, lower_band, upper_band, z_score, severity FROM (
@@ -51,8 +59,8 @@ SELECT series, CAST(year AS INTEGER) AS year, value, lower_band, upper_band, z_s
   UNION ALL
   SELECT country_code, 'anomaly', year, total_emissions_tonnes, NULL, NULL, z_score, severity FROM anomaly_rows
 ) WHERE country_code = (SELECT min(country_code) FROM country_emissions_mart)""",
-    _fit(_COUNTRY_SERIES, "country_code") + ",\nforecast_rows AS (" + _forecast("country_code") + "),\n"
-    + _zscores("country_emissions_mart", "country_code") + ",\nanomaly_rows AS (" + _FLAG + ")")
+    fit_ctes(COUNTRY_SERIES_SQL, "country_code") + ",\nforecast_rows AS (" + forecast_select("country_code") + "),\n"
+    + zscore_ctes("country_emissions_mart", "country_code") + ",\nanomaly_rows AS (" + FLAG_ANOMALIES_SELECT + ")")
 
 RECENT_REJECTIONS_SQL = "SELECT * FROM rejected_rows ORDER BY _loaded_at DESC, id LIMIT 100"
 
