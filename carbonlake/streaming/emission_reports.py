@@ -93,7 +93,7 @@ def start_current_reports(lines: DataFrame, state_dir: str, dead_letter: DeadLet
         batch.write.mode("overwrite").partitionBy("year").parquet(epoch_path)
         updated = spark.read.parquet(epoch_path)
         years = [r[0] for r in updated.select("year").distinct().collect()]
-        previous = _previous_winners(spark, winners_dir, epoch_id, years)
+        previous = _previous_winners(spark, state_dir, epoch_id, years)
         epoch_deltas(updated, previous).write.mode("overwrite").parquet(
             os.path.join(deltas_dir, f"epoch={epoch_id}"))
 
@@ -112,17 +112,42 @@ def start_current_reports(lines: DataFrame, state_dir: str, dead_letter: DeadLet
     return [winners, rejects]
 
 
-def _previous_winners(spark: SparkSession, winners_dir: str, epoch_id: int, years: list) -> DataFrame | None:
-    """Winners written by epochs before ``epoch_id`` for the given years (partition-pruned)."""
-    from pyspark.errors import AnalysisException
+def _winner_rows(spark: SparkSession, state_dir: str, before_epoch: int | None = None,
+                 years: list | None = None) -> DataFrame | None:
+    """Written winners (key and ``_best``): the newest compacted base plus the epochs after it.
 
-    try:
-        written = spark.read.option("basePath", winners_dir).parquet(winners_dir)
-    except AnalysisException:
-        return None
-    if not years:
+    Limited to epochs before ``before_epoch`` and to ``years`` when given; the
+    year is a folder level, so the limit prunes whole folders.
+    """
+    from carbonlake.sources.warehouse import list_subdirs
+
+    winners_dir = os.path.join(state_dir, "winners")
+    base_dir = os.path.join(state_dir, "winners_base")
+    marks = [int(d.split("=", 1)[1]) for d in list_subdirs(spark, base_dir) if d.startswith("upto=")]
+    upto = max(marks) if marks else -1
+    parts = []
+    if marks:
+        base = spark.read.parquet(os.path.join(base_dir, f"upto={upto}"))
+        parts.append(base if years is None else base.where(F.col("year").isin(*years)))
+    if list_subdirs(spark, winners_dir):
+        epochs = spark.read.option("basePath", winners_dir).parquet(winners_dir)
+        cond = F.col("epoch") > F.lit(upto)
+        if before_epoch is not None:
+            cond = cond & (F.col("epoch") < F.lit(before_epoch))
+        if years is not None:
+            cond = cond & F.col("year").isin(*years)
+        parts.append(epochs.where(cond).drop("epoch"))
+    if not parts or years == []:
         return None
-    return written.where((F.col("epoch") < F.lit(epoch_id)) & F.col("year").isin(*years)).drop("epoch")
+    rows = parts[0].select(*KEY, "_best")
+    for p in parts[1:]:
+        rows = rows.unionByName(p.select(*KEY, "_best"))
+    return rows
+
+
+def _previous_winners(spark: SparkSession, state_dir: str, epoch_id: int, years: list) -> DataFrame | None:
+    """Winners written before ``epoch_id`` for the given years."""
+    return _winner_rows(spark, state_dir, before_epoch=epoch_id, years=years)
 
 
 def epoch_deltas(updated: DataFrame, previous: DataFrame | None) -> DataFrame:
@@ -146,12 +171,32 @@ def epoch_deltas(updated: DataFrame, previous: DataFrame | None) -> DataFrame:
 
 
 def read_current_reports(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current table: for each key, its latest written winner across epochs."""
-    written = spark.read.parquet(os.path.join(state_dir, "winners"))
+    """The current table: for each key, its latest written winner across the base and the epochs."""
+    written = _winner_rows(spark, state_dir)
+    if written is None:
+        return spark.createDataFrame([], "installation_id string, year int, activity_type string, "
+                                         "verified_tonnes double, reporting_date date, _source_file string")
     best = written.groupBy(*KEY).agg(F.max("_best").alias("_best"))
     return best.select(*KEY, *[F.col(f"_best._row.{c}").alias(c) for c in REPORT_COLUMNS[3:]])
 
 
+def compact_current_reports(spark: SparkSession, state_dir: str) -> int:
+    """Fold the epochs written so far into a new base snapshot; returns its row count.
+
+    The snapshot is named after the last epoch it includes; readers then read
+    it plus only the later epochs. No folder is removed.
+    """
+    winners_dir = os.path.join(state_dir, "winners")
+    written = _winner_rows(spark, state_dir)
+    if written is None:
+        return 0
+    last = spark.read.option("basePath", winners_dir).parquet(winners_dir).agg(F.max("epoch")).first()[0]
+    best = written.groupBy(*KEY).agg(F.max("_best").alias("_best"))
+    path = os.path.join(state_dir, "winners_base", f"upto={last}")
+    best.write.mode("overwrite").partitionBy("year").parquet(path)
+    return spark.read.parquet(path).count()
+
+
 def country_totals(current_reports: DataFrame, installations: DataFrame, countries: DataFrame) -> DataFrame:
     """Country-year totals and emitting installations over the current reports."""
     iy = installation_years(current_reports, installations, countries)
