@@ -1,7 +1,7 @@
 """Keeping the installation history across runs.
 
 Each run writes a new version of the history into ``history/snap_installations/upto=<micros>``,
-named by the last batch it includes, and never overwrites the version it reads.
+named by the last batch it includes, and never touches the version it reads.
 Batches at or before the newest stored version's mark are replays and change nothing.
 """
 
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from carbonlake.operators.history import apply_batches, registry_batches, registry_changes
 from carbonlake.plans.workspace import warehouse_for
 from carbonlake.sources.landing import read_source
-from carbonlake.sources.warehouse import Warehouse, list_subdirs
+from carbonlake.sources.warehouse import Warehouse, committed_folders, write_once
 
 
-def _versions(spark: SparkSession, base: str) -> list[int]:
-    return sorted(int(d.split("=", 1)[1]) for d in list_subdirs(spark, base) if d.startswith("upto="))
+def _versions(spark: SparkSession, base: str) -> dict[int, str]:
+    """Committed history versions: mark to folder name."""
+    return {int(name.split("=", 1)[1]): folder
+            for name, folder in committed_folders(spark, base, "upto=").items()}
 
 
 def snapshot_into(spark: SparkSession, installation_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -29,13 +31,13 @@ def snapshot_into(spark: SparkSession, installation_lines: DataFrame, warehouse:
     history = None
     batches = registry_batches(installation_lines)
     if versions:
-        history = spark.read.parquet(os.path.join(base, f"upto={versions[-1]}"))
-        batches = batches.where(F.unix_micros("batch_at") > F.lit(versions[-1]))
+        last = max(versions)
+        history = spark.read.parquet(os.path.join(base, versions[last]))
+        batches = batches.where(F.unix_micros("batch_at") > F.lit(last))
     mark = batches.agg(F.max(F.unix_micros("batch_at"))).first()[0]
     if mark is None:
         return history if history is not None else apply_batches(None, batches)
-    path = os.path.join(base, f"upto={mark}")
-    apply_batches(history, batches).write.mode("overwrite").parquet(path)
+    path, _ = write_once(apply_batches(history, batches), base, f"upto={mark}")
     return spark.read.parquet(path)
 
 

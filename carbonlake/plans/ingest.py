@@ -35,9 +35,11 @@ def quarantine(dead_letter: DeadLetterTable, failing_by_table: dict[str, DataFra
                run_ts: str | dt.datetime, run: str) -> int:
     """Append the failing lines of one run to the dead-letter table; returns rows appended.
 
-    Ids continue after the greatest existing id. Rerunning the same run
-    rewrites its own directory; lines quarantined by other runs are skipped.
+    Ids continue after the greatest existing id. A run that already committed
+    is not repeated; lines quarantined by other runs are skipped.
     """
+    if dead_letter.has_run(run):
+        return 0
     max_id = dead_letter.read(exclude_run=run).agg(F.max("id")).first()[0]
     shared_dir(dead_letter.spark)
     rows = new_dead_letter_rows(failing_by_table, dead_letter.seen_payloads(exclude_run=run), run_ts,

@@ -3,7 +3,7 @@
 The table is kept merge-on-read: each merge writes only the valid lines of
 the merged files, typed and with their landing position, into its own
 ``delta=<key>`` folder (the key names the files, so merging the same files
-again rewrites the same folder instead of adding one). The current table is,
+again finds that folder committed and writes nothing). The current table is,
 per (installation_id, year), the row whose line is latest in landing order
 across all deltas. A later correction therefore replaces an earlier value,
 merging an older file again changes nothing, merging files one at a time or
@@ -27,7 +27,14 @@ from carbonlake.plans.ingest import quarantine
 from carbonlake.plans.ledger import DEFAULT_RUN_TS
 from carbonlake.plans.workspace import dead_letter_for, warehouse_for
 from carbonlake.sources.landing import read_source
-from carbonlake.sources.warehouse import DeadLetterTable, list_subdirs, run_key
+from carbonlake.sources.warehouse import (
+    DeadLetterTable,
+    committed_folders,
+    list_subdirs,
+    logical_name,
+    run_key,
+    write_once,
+)
 
 STORED_COLUMNS = ("installation_id", "year", "allocated_tonnes", "surrendered_tonnes",
                   "_source_file", "_landed_at", "_line_no")
@@ -66,36 +73,39 @@ def merge_files(allowance_lines: DataFrame, table_dir: str, dead_letter: DeadLet
     """Merge the named landed files: quarantine their invalid lines once, write their valid lines as a delta.
 
     With ``dead_letter=None`` the caller has already quarantined these lines.
-    Returns the number of valid lines written.
+    Returns the number of valid lines this call wrote (0 when the same files
+    were merged before).
     """
     lines = allowance_lines.where(F.col("source_file").isin(*files))
     key = run_key("merge", *sorted(files))
     if dead_letter is not None:
         quarantine(dead_letter, {"allowances": failing_lines(flag_allowances(lines))}, run_ts, key)
     obs = Observation(f"merged_{key}")
-    (typed_allowances(lines).observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(os.path.join(table_dir, f"delta={key}")))
-    return int(obs.get["rows"])
-
-
-def _layout(spark: SparkSession, table_dir: str) -> tuple[list[str], str | None, set[str]]:
-    """Delta folders, the newest base folder, and the delta keys that base covers."""
-    dirs = list_subdirs(spark, table_dir)
-    deltas = [d for d in dirs if d.startswith("delta=")]
-    bases = sorted((int(d.split("=", 1)[1]) for d in dirs if d.startswith("base=")))
-    if not bases:
-        return deltas, None, set()
-    base = f"base={bases[-1]}"
-    covered = {r.delta for r in spark.read.parquet(os.path.join(table_dir, f"covered={bases[-1]}")).collect()}
-    return deltas, base, covered
-
-
-def _stored_rows(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, list[str], int]:
-    deltas, base, covered = _layout(spark, table_dir)
-    paths = [os.path.join(table_dir, d) for d in deltas if d.split("=", 1)[1] not in covered]
+    _, wrote = write_once(typed_allowances(lines), table_dir, f"delta={key}", observe=obs)
+    return int(obs.get["rows"]) if wrote else 0
+
+
+def _layout(spark: SparkSession, table_dir: str) -> tuple[dict[str, str], str | None, set[str], int]:
+    """Committed deltas (name to folder), the newest base folder, the deltas it covers, the next base number."""
+    deltas = committed_folders(spark, table_dir, "delta=")
+    bases = {int(n.split("=", 1)[1]): f for n, f in committed_folders(spark, table_dir, "base=").items()}
+    every_base = [int(logical_name(d).split("=", 1)[1]) for d in list_subdirs(spark, table_dir)
+                  if d.startswith("base=")]
+    next_base = max(every_base) + 1 if every_base else 0
+    lists = {int(n.split("=", 1)[1]): f for n, f in committed_folders(spark, table_dir, "covered=").items()}
+    usable = [n for n in bases if n in lists]
+    if not usable:
+        return deltas, None, set(), next_base
+    newest = max(usable)
+    covered = {r.delta for r in spark.read.parquet(os.path.join(table_dir, lists[newest])).collect()}
+    return deltas, bases[newest], covered, next_base
+
+
+def _stored_rows(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, dict[str, str], int]:
+    deltas, base, covered, next_base = _layout(spark, table_dir)
+    paths = [os.path.join(table_dir, folder) for name, folder in sorted(deltas.items()) if name not in covered]
     if base is not None:
         paths.append(os.path.join(table_dir, base))
-    next_base = int(base.split("=", 1)[1]) + 1 if base else 0
     if not paths:
         return None, deltas, next_base
     return spark.read.parquet(*paths).select(*STORED_COLUMNS), deltas, next_base
@@ -111,20 +121,19 @@ def current_allowances(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def compact_allowances(spark: SparkSession, table_dir: str) -> int:
-    """Fold every delta into a new base snapshot; returns its row count (0 when there is nothing).
+    """Fold every committed delta into a new base snapshot; returns its row count (0 when there is nothing).
 
-    The base records the delta keys it covers; readers skip those deltas. No
-    folder is removed, and a delta read twice cannot change the result.
+    The base records the delta names it covers (written after the base, so a
+    base without its list is never used); readers skip covered deltas. Nothing
+    is removed, and a delta read twice cannot change the result.
     """
     rows, deltas, next_base = _stored_rows(spark, table_dir)
     if rows is None:
         return 0
     obs = Observation(f"compact_{next_base}")
-    (latest_rows(rows).observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(os.path.join(table_dir, f"base={next_base}")))
-    keys = [(d.split("=", 1)[1],) for d in deltas]
-    spark.createDataFrame(keys, "delta string").write.mode("overwrite").parquet(
-        os.path.join(table_dir, f"covered={next_base}"))
+    write_once(latest_rows(rows), table_dir, f"base={next_base}", observe=obs)
+    write_once(spark.createDataFrame([(name,) for name in deltas], "delta string"), table_dir,
+               f"covered={next_base}")
     return int(obs.get["rows"])
 
 

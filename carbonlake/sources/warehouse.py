@@ -1,12 +1,20 @@
-"""Warehouse tables stored as Parquet under one root.
+"""Warehouse tables stored as Parquet under one root, written without deleting anything.
 
 Layout: ``<root>/<layer>/<table>``, with layers ``raw`` (loaded tables),
 ``mart`` (marts, forecasts, anomalies) and ``history`` (versioned tables).
-A full refresh overwrites a table's directory; Parquet overwrites are not
-atomic across tables, so jobs validate before they write and are safe to
-rerun. The dead-letter table is append-only: each run writes its rejected
-rows into its own ``run=<key>`` directory, so a rerun of the same run
-rewrites that directory instead of appending twice.
+
+Every write goes to a folder of its own, and a folder counts only once its
+write has committed (Spark writes ``_SUCCESS`` last), so readers never see a
+half-written table and no job ever deletes or overwrites earlier output:
+
+* a full refresh writes ``<table>/v=<n+1>`` and readers take the newest
+  committed version, so publishing a refresh is a single atomic step;
+* a folder named after a deterministic key (a dead-letter run, a merged file
+  set, a streaming epoch) is written once; a retry finds it committed and
+  skips it, and a retry after a write that died before committing writes a
+  fresh attempt folder ``<name>.a<k>`` beside the uncommitted one.
+
+Old versions stay until an operator's retention policy removes them.
 """
 
 from __future__ import annotations
@@ -14,15 +22,79 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlake.schemas import REJECTED_ROWS_SCHEMA
 
+ATTEMPT_MARK = ".a"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the directories directly under ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write into ``path`` has committed (its ``_SUCCESS`` marker exists)."""
+    fs, hpath = _fs(spark, os.path.join(path, "_SUCCESS"))
+    return bool(fs.exists(hpath))
+
+
+def logical_name(folder: str) -> str:
+    """The folder name without its attempt suffix (``run=abc.a2`` -> ``run=abc``)."""
+    return folder.split(ATTEMPT_MARK, 1)[0]
+
+
+def committed_folders(spark: SparkSession, parent: str, prefix: str) -> dict[str, str]:
+    """Committed folders under ``parent`` whose names start with ``prefix``: logical name to folder name.
+
+    When several attempts of one name committed (they hold the same rows),
+    the first one is used.
+    """
+    out: dict[str, str] = {}
+    for d in list_subdirs(spark, parent):
+        if d.startswith(prefix) and is_committed(spark, os.path.join(parent, d)):
+            out.setdefault(logical_name(d), d)
+    return out
+
+
+def write_once(df: DataFrame, parent: str, name: str, partition_by: list[str] | None = None,
+               observe: Observation | None = None) -> tuple[str, bool]:
+    """Write ``df`` as folder ``name`` under ``parent`` unless a committed attempt of it exists.
+
+    Returns the committed folder's path and whether this call wrote it. The
+    rows of a named folder are determined by its name, so skipping a committed
+    attempt loses nothing.
+    """
+    spark = df.sparkSession
+    done = committed_folders(spark, parent, name)
+    if name in done:
+        return os.path.join(parent, done[name]), False
+    taken = {d for d in list_subdirs(spark, parent) if logical_name(d) == name}
+    folder, k = name, 1
+    while folder in taken:
+        k += 1
+        folder = f"{name}{ATTEMPT_MARK}{k}"
+    out = df if observe is None else df.observe(observe, F.count(F.lit(1)).alias("rows"))
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(os.path.join(parent, folder))
+    return os.path.join(parent, folder), True
+
 
 class Warehouse:
-    """Stored tables under ``root``."""
+    """Stored tables under ``root``, each a series of committed versions."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,27 +103,42 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return os.path.join(self.root, layer, table)
 
+    def _versions(self, layer: str, table: str) -> tuple[list[int], dict[str, str]]:
+        base = self.path(layer, table)
+        every = sorted({int(logical_name(d).split("=", 1)[1]) for d in list_subdirs(self.spark, base)
+                        if d.startswith("v=")})
+        return every, committed_folders(self.spark, base, "v=")
+
     def replace(self, df: DataFrame, layer: str, table: str) -> int:
-        """Overwrite a table with ``df`` and return the number of rows written.
+        """Publish ``df`` as the table's next version and return the number of rows written.
 
         The count is observed during the write itself, so the data is not scanned twice.
         """
+        every, _ = self._versions(layer, table)
         obs = Observation(f"rows_{layer}_{table}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(layer, table))
+        write_once(df, self.path(layer, table), f"v={every[-1] + 1 if every else 0}", observe=obs)
         return int(obs.get["rows"])
 
+    def current_path(self, layer: str, table: str) -> str | None:
+        """Folder of the newest committed version, or ``None`` when there is none."""
+        _, done = self._versions(layer, table)
+        if not done:
+            return None
+        newest = max(done, key=lambda n: int(n.split("=", 1)[1]))
+        return os.path.join(self.path(layer, table), done[newest])
+
     def read(self, layer: str, table: str, schema=None) -> DataFrame:
+        """The newest committed version of a table."""
+        path = self.current_path(layer, table)
+        if path is None:
+            raise FileNotFoundError(f"no committed version of {layer}/{table} under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(layer, table))
+        return reader.parquet(path)
 
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, table)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self.current_path(layer, table) is not None
 
 
 def run_key(*parts: object) -> str:
@@ -64,7 +151,7 @@ class DeadLetterTable:
 
     ``base_paths`` are existing dead-letter tables that are read but never
     written (for example the rows quarantined by earlier systems);
-    ``append_dir`` receives this system's rows, one directory per run.
+    ``append_dir`` receives this system's rows, one committed folder per run.
     """
 
     def __init__(self, spark: SparkSession, append_dir: str, base_paths: tuple[str, ...] = ()):
@@ -72,21 +159,17 @@ class DeadLetterTable:
         self.append_dir = append_dir
         self.base_paths = base_paths
 
-    def _appended(self, exclude_run: str | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.append_dir)
-        except AnalysisException:
-            return None
-        if exclude_run is not None:
-            df = df.where(F.col("run") != F.lit(exclude_run))
-        return df.select(*REJECTED_ROWS_SCHEMA.fieldNames())
+    def _run_paths(self, exclude_run: str | None) -> list[str]:
+        runs = committed_folders(self.spark, self.append_dir, "run=")
+        return [os.path.join(self.append_dir, folder) for name, folder in sorted(runs.items())
+                if exclude_run is None or name != f"run={exclude_run}"]
 
     def read(self, exclude_run: str | None = None) -> DataFrame:
         """Every rejected row: the base tables plus all appended runs (optionally minus one run)."""
         parts = [self.spark.read.schema(REJECTED_ROWS_SCHEMA).parquet(p) for p in self.base_paths]
-        appended = self._appended(exclude_run)
-        if appended is not None:
-            parts.append(appended)
+        paths = self._run_paths(exclude_run)
+        if paths:
+            parts.append(self.spark.read.parquet(*paths).select(*REJECTED_ROWS_SCHEMA.fieldNames()))
         if not parts:
             return self.spark.createDataFrame([], REJECTED_ROWS_SCHEMA)
         out = parts[0]
@@ -100,28 +183,21 @@ class DeadLetterTable:
         The hash is stored with each appended row, so checking new rows against
         what was already quarantined never re-hashes old payloads.
         """
-        try:
-            df = self.spark.read.parquet(self.append_dir)
-        except AnalysisException:
+        paths = self._run_paths(exclude_run)
+        if not paths:
             return self.spark.createDataFrame([], "source_table string, payload_sha string")
-        if exclude_run is not None:
-            df = df.where(F.col("run") != F.lit(exclude_run))
-        return df.select("source_table", "payload_sha")
+        return self.spark.read.parquet(*paths).select("source_table", "payload_sha")
 
-    def write_run(self, rows: DataFrame, run: str) -> int:
-        """Write the rows of one run into its own directory (replacing an earlier attempt of that run)."""
-        obs = Observation(f"rejected_{run}")
-        (rows.select(*REJECTED_ROWS_SCHEMA.fieldNames(), F.sha2("payload", 256).alias("payload_sha"))
-         .observe(obs, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").parquet(os.path.join(self.append_dir, f"run={run}")))
-        return int(obs.get["rows"])
+    def has_run(self, run: str) -> bool:
+        return f"run={run}" in committed_folders(self.spark, self.append_dir, "run=")
 
+    def write_run(self, rows: DataFrame, run: str) -> int:
+        """Append the rows of one run, once: a run already committed is not written again.
 
-def list_subdirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the directories directly under ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+        Returns the number of rows this call appended.
+        """
+        obs = Observation(f"rejected_{run}")
+        _, wrote = write_once(
+            rows.select(*REJECTED_ROWS_SCHEMA.fieldNames(), F.sha2("payload", 256).alias("payload_sha")),
+            self.append_dir, f"run={run}", observe=obs)
+        return int(obs.get["rows"]) if wrote else 0

@@ -9,11 +9,11 @@ queries read them:
   order. That rule is a total order that does not depend on arrival, so a
   correction arriving late replaces the report it supersedes and a stale copy
   arriving late does not. Each micro-batch writes the keys it changed into
-  its own ``epoch=<id>`` folder; a replayed epoch overwrites its folder, so a
-  restart neither loses nor double-counts a line;
+  its own ``epoch=<id>`` folder; a replayed epoch finds its folder committed
+  and writes nothing, so a restart neither loses nor double-counts a line.
   Alongside, each epoch writes its *deltas*: per (installation_id, year) the
   tonnes added by new winners minus the tonnes of the reports they
-  superseded (looked up in earlier epochs, pruned to the years the epoch
+  superseded (looked up in earlier epochs, filtered to the years the epoch
   touched), and the number of keys that appeared for the first time.
   Country-year totals are the sum of all deltas, so a superseded report is
   retracted exactly once;
@@ -40,12 +40,12 @@ from carbonlake.operators.cleaning import latest_report_order
 from carbonlake.operators.marts import installation_years
 from carbonlake.operators.validation import failing_lines, flag_emissions, passing_lines
 from carbonlake.schemas import LANDED_SCHEMAS
-from carbonlake.sources.warehouse import DeadLetterTable
+from carbonlake.sources.warehouse import DeadLetterTable, committed_folders, write_once
 
 KEY = ["installation_id", "year", "activity_type"]
 # Version of the folder layout under a state folder (winners by epoch and year, deltas by epoch);
 # a new layout needs a new state folder.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 4
 REPORT_COLUMNS = ("installation_id", "year", "activity_type", "verified_tonnes", "reporting_date", "_source_file")
 
 
@@ -89,13 +89,15 @@ def start_current_reports(lines: DataFrame, state_dir: str, dead_letter: DeadLet
 
     def write_winners(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        epoch_path = os.path.join(winners_dir, f"epoch={epoch_id}")
-        batch.write.mode("overwrite").partitionBy("year").parquet(epoch_path)
+        # Sorted by year so each file's row-group statistics let year filters skip it.
+        epoch_path, _ = write_once(batch.withColumn("epoch", F.lit(epoch_id)).sortWithinPartitions("year"),
+                                   winners_dir, f"epoch={epoch_id}")
+        if f"epoch={epoch_id}" in committed_folders(spark, deltas_dir, f"epoch={epoch_id}"):
+            return
         updated = spark.read.parquet(epoch_path)
         years = [r[0] for r in updated.select("year").distinct().collect()]
         previous = _previous_winners(spark, state_dir, epoch_id, years)
-        epoch_deltas(updated, previous).write.mode("overwrite").parquet(
-            os.path.join(deltas_dir, f"epoch={epoch_id}"))
+        write_once(epoch_deltas(updated, previous), deltas_dir, f"epoch={epoch_id}")
 
     def write_rejects(batch: DataFrame, epoch_id: int) -> None:
         from carbonlake.plans.ingest import quarantine
@@ -116,27 +118,25 @@ def _winner_rows(spark: SparkSession, state_dir: str, before_epoch: int | None =
                  years: list | None = None) -> DataFrame | None:
     """Written winners (key and ``_best``): the newest compacted base plus the epochs after it.
 
-    Limited to epochs before ``before_epoch`` and to ``years`` when given; the
-    year is a folder level, so the limit prunes whole folders.
+    Limited to epochs before ``before_epoch`` and to ``years`` when given; files
+    are sorted by year, so the year filter reaches the Parquet statistics.
     """
-    from carbonlake.sources.warehouse import list_subdirs
-
     winners_dir = os.path.join(state_dir, "winners")
     base_dir = os.path.join(state_dir, "winners_base")
-    marks = [int(d.split("=", 1)[1]) for d in list_subdirs(spark, base_dir) if d.startswith("upto=")]
-    upto = max(marks) if marks else -1
+    bases = {int(n.split("=", 1)[1]): f for n, f in committed_folders(spark, base_dir, "upto=").items()}
+    upto = max(bases) if bases else -1
     parts = []
-    if marks:
-        base = spark.read.parquet(os.path.join(base_dir, f"upto={upto}"))
+    if bases:
+        base = spark.read.parquet(os.path.join(base_dir, bases[upto]))
         parts.append(base if years is None else base.where(F.col("year").isin(*years)))
-    if list_subdirs(spark, winners_dir):
-        epochs = spark.read.option("basePath", winners_dir).parquet(winners_dir)
-        cond = F.col("epoch") > F.lit(upto)
-        if before_epoch is not None:
-            cond = cond & (F.col("epoch") < F.lit(before_epoch))
+    epochs = {int(n.split("=", 1)[1]): f for n, f in committed_folders(spark, winners_dir, "epoch=").items()}
+    wanted = [f for e, f in sorted(epochs.items())
+              if e > upto and (before_epoch is None or e < before_epoch)]
+    if wanted:
+        written = spark.read.parquet(*[os.path.join(winners_dir, f) for f in wanted])
         if years is not None:
-            cond = cond & F.col("year").isin(*years)
-        parts.append(epochs.where(cond).drop("epoch"))
+            written = written.where(F.col("year").isin(*years))
+        parts.append(written)
     if not parts or years == []:
         return None
     rows = parts[0].select(*KEY, "_best")
@@ -181,19 +181,18 @@ def read_current_reports(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def compact_current_reports(spark: SparkSession, state_dir: str) -> int:
-    """Fold the epochs written so far into a new base snapshot; returns its row count.
+    """Fold the committed epochs into a new base snapshot; returns its row count.
 
     The snapshot is named after the last epoch it includes; readers then read
-    it plus only the later epochs. No folder is removed.
+    it plus only the later epochs. Nothing is removed.
     """
-    winners_dir = os.path.join(state_dir, "winners")
+    epochs = [int(n.split("=", 1)[1]) for n in committed_folders(spark, os.path.join(state_dir, "winners"), "epoch=")]
     written = _winner_rows(spark, state_dir)
-    if written is None:
+    if written is None or not epochs:
         return 0
-    last = spark.read.option("basePath", winners_dir).parquet(winners_dir).agg(F.max("epoch")).first()[0]
     best = written.groupBy(*KEY).agg(F.max("_best").alias("_best"))
-    path = os.path.join(state_dir, "winners_base", f"upto={last}")
-    best.write.mode("overwrite").partitionBy("year").parquet(path)
+    path, _ = write_once(best.sortWithinPartitions("year"), os.path.join(state_dir, "winners_base"),
+                         f"upto={max(epochs)}")
     return spark.read.parquet(path).count()
 
 
@@ -212,7 +211,12 @@ def read_country_totals(spark: SparkSession, state_dir: str, installations: Data
     Deltas are summed per installation-year (an installation-year with at
     least one current key counts as emitting) and attached to the registry.
     """
-    deltas = spark.read.parquet(os.path.join(state_dir, "deltas"))
+    deltas_dir = os.path.join(state_dir, "deltas")
+    folders = committed_folders(spark, deltas_dir, "epoch=")
+    if not folders:
+        return spark.createDataFrame([], "country_code string, year int, total_emissions_tonnes double, "
+                                         "installation_count bigint")
+    deltas = spark.read.parquet(*[os.path.join(deltas_dir, f) for f in folders.values()])
     per_iy = (deltas.groupBy("installation_id", "year")
               .agg(F.sum("tonnes_delta").alias("tonnes"), F.sum("keys_delta").alias("keys"))
               .where(F.col("keys") > 0))
