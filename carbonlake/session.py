@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every carbonlake job relies on: UTC timestamps, ANSI semantics and
+# Settings every carbonlake job relies on: UTC timestamps, ANSI semantics,
 # adaptive execution (runtime partition coalescing, skew-join splitting, and
-# switching joins to broadcast when a side is measured small at runtime).
+# switching joins to broadcast when a side is measured small at runtime), and
+# removal of a job's own checkpoint files once they are no longer referenced.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
