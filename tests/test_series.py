@@ -150,3 +150,14 @@ def test_compliance_rows_add_up_to_the_gap_mart(spark, sf001):
     gap = {(r.country_code, r.year): (r.allocated_tonnes, r.verified_tonnes) for r in ledger.compliance_gap.collect()}
     assert sums.keys() == gap.keys()
     assert all(sums[k] == pytest.approx(gap[k]) for k in gap)
+
+
+def test_approx_counts_track_exact_counts_on_real_tables(spark, sf001):
+    from carbonlake.plans import marts as jobs
+
+    exact = {(r.country_code, r.year): r.installation_count
+             for r in jobs.run_country_emissions(spark, sf001).collect()}
+    approx = {(r.country_code, r.year): r.approx_installations
+              for r in jobs.run_approx_installation_count(spark, sf001).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
