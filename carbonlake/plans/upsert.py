@@ -16,6 +16,7 @@ covers, so reads stay proportional to the table plus recent merges.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def merge_files(allowance_lines: DataFrame, table_dir: str, dead_letter: DeadLet
     key = run_key("merge", *sorted(files))
     if dead_letter is not None:
         quarantine(dead_letter, {"allowances": failing_lines(flag_allowances(lines))}, run_ts, key)
-    obs = Observation(f"merged_{key}")
+    obs = Observation(f"merged_{key}_{uuid.uuid4().hex[:8]}")
     _, wrote = write_once(typed_allowances(lines), table_dir, f"delta={key}", observe=obs)
     return int(obs.get["rows"]) if wrote else 0
 
@@ -130,7 +131,7 @@ def compact_allowances(spark: SparkSession, table_dir: str) -> int:
     rows, deltas, next_base = _stored_rows(spark, table_dir)
     if rows is None:
         return 0
-    obs = Observation(f"compact_{next_base}")
+    obs = Observation(f"compact_{next_base}_{uuid.uuid4().hex[:8]}")
     write_once(latest_rows(rows), table_dir, f"base={next_base}", observe=obs)
     write_once(spark.createDataFrame([(name,) for name in deltas], "delta string"), table_dir,
                f"covered={next_base}")

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +116,7 @@ class Warehouse:
         The count is observed during the write itself, so the data is not scanned twice.
         """
         every, _ = self._versions(layer, table)
-        obs = Observation(f"rows_{layer}_{table}")
+        obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
         write_once(df, self.path(layer, table), f"v={every[-1] + 1 if every else 0}", observe=obs)
         return int(obs.get["rows"])
 
@@ -196,7 +197,7 @@ class DeadLetterTable:
 
         Returns the number of rows this call appended.
         """
-        obs = Observation(f"rejected_{run}")
+        obs = Observation(f"rejected_{run}_{uuid.uuid4().hex[:8]}")
         _, wrote = write_once(
             rows.select(*REJECTED_ROWS_SCHEMA.fieldNames(), F.sha2("payload", 256).alias("payload_sha")),
             self.append_dir, f"run={run}", observe=obs)
