@@ -8,6 +8,7 @@ that feed three of the four marts are persisted for the duration of the build.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from carbonlake.plans.workspace import dead_letter_for, warehouse_for
 from carbonlake.sources.landing import read_source
 from carbonlake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MART_NAMES = ("mart_country_emissions", "mart_sector_trends", "mart_top_emitters", "mart_compliance_gap")
 
 
@@ -113,9 +116,11 @@ def refresh_all(spark: SparkSession, landing_root: str, warehouse: Warehouse,
                 raise_on_failure: bool = False) -> DataFrame:
     """Run the whole refresh; one row per loaded table (and forecast, anomalies when the gate passes).
 
-    When an assertion fails the run stops before forecasting: the forecast and
-    anomaly tables are left as they were and their rows are absent (or
-    :class:`QualityGateFailed` is raised with ``raise_on_failure``).
+    Every assertion's result is stored as ``mart/quality_summary``. When an
+    assertion fails the run stops before forecasting: the forecast and anomaly
+    tables are left as they were, their rows are absent, and the failed
+    assertions are logged (or raised as :class:`QualityGateFailed` with
+    ``raise_on_failure``).
     """
     dead_letter = dead_letter_for(spark, landing_root, warehouse)
     load_country_codes(spark, landing_root, warehouse)
@@ -123,10 +128,12 @@ def refresh_all(spark: SparkSession, landing_root: str, warehouse: Warehouse,
               for t in ("installations", "emissions", "allowances")]
     build_marts(spark, warehouse)
     snapshot_into(spark, read_source(spark, landing_root, "installations"), warehouse)
-    summary = quality.quality_summary(stored_quality_tables(warehouse), as_of)
+    warehouse.replace(quality.quality_summary(stored_quality_tables(warehouse), as_of), "mart", "quality_summary")
+    summary = warehouse.read("mart", "quality_summary")
     failed = [(r.check_name, r.table_name, r.column_name, r.failures)
-              for r in summary.where(~F.col("passed")).collect()]
+              for r in summary.where(~F.col("passed")).orderBy("check_name", "table_name", "column_name").collect()]
     if failed:
+        log.warning("quality gate failed; forecasts not published: %s", QualityGateFailed(failed))
         if raise_on_failure:
             raise QualityGateFailed(failed)
     else:

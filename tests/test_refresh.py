@@ -62,3 +62,16 @@ def test_quarantine_payload_round_trips_to_the_landed_line(spark, sf0001):
         *[F.col(f.name).cast("string").alias(f.name) if f.name == "landed_at" else F.col(f.name)
           for f in schema.fields], F.array_join("failed_rules", ", ").alias("error"))
     assert _rows(parsed) == _rows(failing)
+
+
+def test_failed_gate_is_reported(spark, sf0001, tmp_path_factory):
+    wh = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    counts = {r.name for r in refresh.refresh_all(spark, sf0001, wh).collect()}
+    stored = wh.read("mart", "quality_summary")
+    assert stored.count() == 36
+    failed = stored.where(~F.col("passed")).count()
+    assert ("forecast" in counts) == (failed == 0)
+    if failed:
+        with pytest.raises(refresh.QualityGateFailed) as err:
+            refresh.refresh_all(spark, sf0001, wh, raise_on_failure=True)
+        assert len(err.value.failed) == failed
