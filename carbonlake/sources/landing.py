@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonlake.schemas import COUNTRY_CODES_SCHEMA, LANDED_SCHEMAS, REJECTED_ROWS_SCHEMA
@@ -37,27 +37,40 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_landed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read landed CSV files of a named table as all-text lines.
-
-    The header names the columns; doubled quotes are unescaped. ``source_file``
-    is the file path and ``landed_at`` its modification time. ``line_no`` is the
-    row's position within its file split counted from the split start, which
-    preserves file order for keep-last rules.
+    """Read landed CSV files of a named table as all-text lines with exact line numbers.
+
+    Each file's first line is its header; the data columns follow the table's
+    declared order. ``source_file`` is the file path, ``line_no`` the line in
+    that file (the header is line 1), and ``landed_at`` the file's modification
+    time. Files are read as text so that every split numbers its own lines in
+    parallel; a small table of lines per split turns those into file line
+    numbers. Fields may be quoted with doubled quotes inside, but must not
+    contain line breaks. Empty fields are null.
     """
     if name not in LANDED_SCHEMAS:
         raise ValueError(f"unknown landing table {name!r}; expected one of {sorted(LANDED_SCHEMAS)}")
     data_fields = [f for f in LANDED_SCHEMAS[name].fields
                    if f.name not in ("source_file", "line_no", "landed_at")]
-    from pyspark.sql import types as T
-
-    raw = (spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8")
-           .schema(T.StructType(data_fields)).csv(path))
-    return raw.select(
-        *[f.name for f in data_fields],
+    text = spark.read.text(path).select(
+        "value",
         F.col("_metadata.file_path").alias("source_file"),
-        (F.col("_metadata.file_block_start") + F.monotonically_increasing_id()).alias("line_no"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
+    within = text.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("source_file", "_split").orderBy("_pos")))
+    splits = within.groupBy("source_file", "_split").agg(F.max("_rn").alias("_n"))
+    offsets = splits.select("source_file", "_split", F.coalesce(
+        F.sum("_n").over(Window.partitionBy("source_file").orderBy("_split")
+                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    numbered = within.join(offsets, ["source_file", "_split"]).withColumn("line_no", F.col("_off") + F.col("_rn"))
+    ddl = ", ".join(f"`{f.name}` string" for f in data_fields)
+    parsed = F.from_csv(F.col("value"), ddl, {"escape": '"', "mode": "PERMISSIVE"})
+    return (numbered.where(F.col("line_no") > 1)
+            .select(parsed.alias("_r"), "source_file", F.col("line_no").cast("long").alias("line_no"), "landed_at")
+            .select(*[F.col(f"_r.{f.name}").alias(f.name) for f in data_fields],
+                    "source_file", "line_no", "landed_at"))
 
 
 def read_country_codes(spark: SparkSession, root: str) -> DataFrame:

@@ -198,4 +198,26 @@ def test_landed_csv_keeps_text_and_file_order(spark, tmp_path):
     assert [r.activity_type for r in rows] == ['coal "A" boiler', "gas"]
     assert rows[0].verified_tonnes == " 12.5 " and rows[1].year == "2020.0"
     assert rows[1].verified_tonnes is None
-    assert rows[0].line_no < rows[1].line_no and rows[0].source_file.endswith("submissions.csv")
+    assert [r.line_no for r in rows] == [2, 3] and rows[0].source_file.endswith("submissions.csv")
+
+
+def test_landed_csv_line_numbers_are_exact_across_splits(spark, tmp_path):
+    from carbonlake.sources.landing import read_landed_csv
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    header = "installation_id,year,allocated_tonnes,surrendered_tonnes\n"
+    for f in range(2):
+        body = "".join(f"EU{i:06d},20{f}{i % 10},{i}.5,{i}\n" for i in range(300))
+        (folder / f"registry-{f}.csv").write_text(header + body, encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        df = read_landed_csv(spark, str(folder), "allowances")
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 600
+    for r in rows:
+        assert r.line_no == int(r.installation_id[2:]) + 2
+        assert r.allocated_tonnes == f"{int(r.installation_id[2:])}.5"
