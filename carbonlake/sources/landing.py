@@ -39,8 +39,9 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_landed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read landed CSV files of a named table as all-text lines with exact line numbers.
 
-    Each file's first line is its header; the data columns follow the table's
-    declared order. ``source_file`` is the file path, ``line_no`` the line in
+    Each file's first line is its header, and columns are taken by their
+    header name, so files may order them differently; a declared column a file
+    lacks is null and extra columns are ignored. ``source_file`` is the file path, ``line_no`` the line in
     that file (the header is line 1), and ``landed_at`` the file's modification
     time. Files are read as text so that every split numbers its own lines in
     parallel; a small table of lines per split turns those into file line
@@ -65,12 +66,19 @@ def read_landed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         F.sum("_n").over(Window.partitionBy("source_file").orderBy("_split")
                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     numbered = within.join(offsets, ["source_file", "_split"]).withColumn("line_no", F.col("_off") + F.col("_rn"))
-    ddl = ", ".join(f"`{f.name}` string" for f in data_fields)
-    parsed = F.from_csv(F.col("value"), ddl, {"escape": '"', "mode": "PERMISSIVE"})
-    return (numbered.where(F.col("line_no") > 1)
-            .select(parsed.alias("_r"), "source_file", F.col("line_no").cast("long").alias("line_no"), "landed_at")
-            .select(*[F.col(f"_r.{f.name}").alias(f.name) for f in data_fields],
-                    "source_file", "line_no", "landed_at"))
+    width = max(64, 2 * len(data_fields))
+    generic = ", ".join(f"c{i} string" for i in range(width))
+    fields = F.from_csv(F.col("value"), generic, {"escape": '"', "mode": "PERMISSIVE"})
+    cells = numbered.select("source_file", "line_no", "landed_at",
+                            F.array(*[fields[f"c{i}"] for i in range(width)]).alias("_cells"))
+    headers = cells.where(F.col("line_no") == 1).select(
+        "source_file", F.transform("_cells", lambda c: F.trim(c)).alias("_header"))
+    data = cells.where(F.col("line_no") > 1).join(headers, "source_file", "left")
+    picked = []
+    for f in data_fields:
+        pos = F.array_position("_header", f.name).cast("int")
+        picked.append(F.when(pos > 0, F.element_at("_cells", pos)).alias(f.name))
+    return data.select(*picked, "source_file", F.col("line_no").cast("long").alias("line_no"), "landed_at")
 
 
 def read_country_codes(spark: SparkSession, root: str) -> DataFrame:

@@ -201,6 +201,18 @@ def test_landed_csv_keeps_text_and_file_order(spark, tmp_path):
     assert [r.line_no for r in rows] == [2, 3] and rows[0].source_file.endswith("submissions.csv")
 
 
+def test_landed_csv_columns_follow_each_files_header(spark, tmp_path):
+    from carbonlake.sources.landing import read_landed_csv
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.csv").write_text("installation_id,year,allocated_tonnes,surrendered_tonnes\nEU000001,2020,1,2\n")
+    (folder / "b.csv").write_text("year,surrendered_tonnes,installation_id,extra\n2021,4,EU000002,x\n")
+    rows = sorted(read_landed_csv(spark, str(folder), "allowances").collect())
+    assert [(r.installation_id, r.year, r.allocated_tonnes, r.surrendered_tonnes) for r in rows] == [
+        ("EU000001", "2020", "1", "2"), ("EU000002", "2021", None, "4")]
+
+
 def test_landed_csv_line_numbers_are_exact_across_splits(spark, tmp_path):
     from carbonlake.sources.landing import read_landed_csv
 
@@ -218,6 +230,7 @@ def test_landed_csv_line_numbers_are_exact_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(rows) == 600
+    assert {r.source_file.rsplit("/", 1)[1] for r in rows} == {"registry-0.csv", "registry-1.csv"}
     for r in rows:
         assert r.line_no == int(r.installation_id[2:]) + 2
         assert r.allocated_tonnes == f"{int(r.installation_id[2:])}.5"
