@@ -22,18 +22,29 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, root: str, name: str, fallback_root: str | None = None) -> DataFrame:
     """Read one landing table with its declared all-text schema.
 
     Only ``installations``, ``emissions`` and ``allowances`` are accepted; any
     other name raises ``ValueError`` before a job starts. The schema is declared,
     never inferred, so values arrive untrimmed and unconverted. Every landed row
     is returned, repeated deliveries included; :func:`landing_order` gives the
-    order that keep-last rules use.
+    order that keep-last rules use. When the table is missing under ``root``
+    and the caller names a ``fallback_root``, the table is read from there
+    (its rows carry their own ``source_file``, so the lineage shows it).
     """
     if name not in LANDED_SCHEMAS:
         raise ValueError(f"unknown landing table {name!r}; expected one of {sorted(LANDED_SCHEMAS)}")
-    return spark.read.schema(LANDED_SCHEMAS[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    if fallback_root is not None and not _exists(spark, path):
+        path = table_path(fallback_root, name)
+    return spark.read.schema(LANDED_SCHEMAS[name]).parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 def read_landed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:

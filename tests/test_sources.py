@@ -21,3 +21,11 @@ def test_landed_rows_arrive_as_text_with_lineage(spark, odd_dir, name):
     assert df.count() == raw.count()
     lines = df.select("source_file", "line_no").distinct().count()
     assert lines <= df.count()
+
+
+def test_fallback_root_is_used_only_when_the_table_is_missing(spark, sf001, odd_dir, tmp_path):
+    missing = str(tmp_path / "nothing-landed-here")
+    assert read_source(spark, missing, "allowances", fallback_root=odd_dir).count() == \
+        read_source(spark, odd_dir, "allowances").count()
+    assert read_source(spark, sf001, "allowances", fallback_root=odd_dir).count() == \
+        read_source(spark, sf001, "allowances").count()
