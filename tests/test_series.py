@@ -161,3 +161,20 @@ def test_approx_counts_track_exact_counts_on_real_tables(spark, sf001):
               for r in jobs.run_approx_installation_count(spark, sf001).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+@pytest.mark.parametrize("job", ["country_emissions", "top_emitters", "emissions_anomalies"])
+def test_marts_do_not_depend_on_partitioning(spark, odd_dir, job):
+    from carbonlake.plans.ledger import Ledger
+
+    def rows(partitions: str):
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            out = getattr(Ledger(spark, odd_dir), job).collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+        rounded = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in out]
+        return sorted(rounded, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+    assert rows("1") == rows("7")
