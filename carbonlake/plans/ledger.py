@@ -27,7 +27,8 @@ class Ledger:
     """Landed tables under ``root`` and their derived tables.
 
     Tables named in ``reuse`` (any of ``installations``, ``emissions``,
-    ``allowances``, ``installation_years``, ``country_emissions``) are
+    ``allowances``, ``installation_years``, ``country_emissions``,
+    ``top_emitters``, ``compliance_gap``) are
     checkpointed (written once to the session's checkpoint folder, lineage
     cut) the first time they are used. Jobs that read such a table through
     several differently pruned branches, such as the quality summary, then
@@ -151,11 +152,11 @@ class Ledger:
 
     @cached_property
     def top_emitters(self) -> DataFrame:
-        return marts.top_emitters(self.installation_years)
+        return self._shared("top_emitters", marts.top_emitters(self.installation_years))
 
     @cached_property
     def compliance_gap(self) -> DataFrame:
-        return marts.compliance_gap(self.allowances_net, self.emissions)
+        return self._shared("compliance_gap", marts.compliance_gap(self.allowances_net, self.emissions))
 
     @cached_property
     def installation_compliance(self) -> DataFrame:

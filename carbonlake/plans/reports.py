@@ -1,7 +1,9 @@
 """Report jobs with the dashboards' default selections.
 
 Defaults: the whole year range, all countries and sectors, the latest year
-for the top-emitter list and the first country code for the outlook.
+for the top-emitter list and the first country code for the outlook. A report
+that reads its mart in more than one branch (rows and a bound derived from
+them) checkpoints the mart once rather than computing it per branch.
 """
 
 from __future__ import annotations
@@ -23,12 +25,12 @@ def run_filter_options(spark: SparkSession, root: str) -> DataFrame:
 
 def run_overview_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures of the latest year."""
-    return reports.overview_kpis(Ledger(spark, root).country_emissions)
+    return reports.overview_kpis(Ledger(spark, root, reuse={"country_emissions"}).country_emissions)
 
 
 def run_latest_year_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Country rows of the latest year."""
-    return reports.latest_year_by_country(Ledger(spark, root).country_emissions)
+    return reports.latest_year_by_country(Ledger(spark, root, reuse={"country_emissions"}).country_emissions)
 
 
 def run_sector_series(spark: SparkSession, root: str) -> DataFrame:
@@ -38,12 +40,12 @@ def run_sector_series(spark: SparkSession, root: str) -> DataFrame:
 
 def run_top_emitters_for_year(spark: SparkSession, root: str) -> DataFrame:
     """Twenty largest emitters of the latest year."""
-    return reports.top_emitters_for_year(Ledger(spark, root).top_emitters)
+    return reports.top_emitters_for_year(Ledger(spark, root, reuse={"top_emitters"}).top_emitters)
 
 
 def run_compliance_slice(spark: SparkSession, root: str) -> DataFrame:
     """All compliance-gap rows with the parity extent."""
-    return reports.compliance_slice(Ledger(spark, root).compliance_gap)
+    return reports.compliance_slice(Ledger(spark, root, reuse={"compliance_gap"}).compliance_gap)
 
 
 def run_country_outlook(spark: SparkSession, root: str) -> DataFrame:
