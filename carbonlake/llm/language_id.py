@@ -96,7 +96,7 @@ class LanguageModel:
             own = lang == number
             total = np.bincount(state[own], n[own], first[-1])
             kinds = np.bincount(state[own], minlength=first[-1])
-            escape = np.where(total > 0, np.log2(total + kinds) - np.log2(np.maximum(kinds, 1)), 0)
+            escape = np.where(total > 0, np.log2(np.maximum(total + kinds, 1)) - np.log2(np.maximum(kinds, 1)), 0)
             for k in range(ORDER + 1):
                 here = slice(first[k], first[k + 1])
                 bits[number, here] = escape[here, None] + (bits[number, shorter[here]] if k else 8.0)
