@@ -8,23 +8,17 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
-import os
 
 from carbonlake.plans import ingest, refresh
-from carbonlake.plans.ledger import DEFAULT_AS_OF, DEFAULT_RUN_TS
+from carbonlake.plans.workspace import dead_letter_for
 from carbonlake.session import build_session
-from carbonlake.sources.landing import table_path
-from carbonlake.sources.warehouse import DeadLetterTable, Warehouse
-
-
-def _dead_letter(spark, landing: str, wh: Warehouse) -> DeadLetterTable:
-    base = table_path(landing, "rejected_rows")
-    bases = (base,) if os.path.exists(base) or "://" in base else ()
-    return DeadLetterTable(spark, wh.path("raw", "rejected_rows"), bases)
+from carbonlake.sources.warehouse import Warehouse
 
 
 def main(argv: list[str] | None = None) -> None:
+    now = dt.datetime.now(dt.UTC)
     parser = argparse.ArgumentParser(prog="carbonlake")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refresh", help="lookup, ingests, marts, history, quality gate, forecasts")
@@ -34,10 +28,10 @@ def main(argv: list[str] | None = None) -> None:
     m = sub.add_parser("marts", help="rebuild the marts from the stored tables")
     for p in (r, i):
         p.add_argument("--landing", required=True)
-        p.add_argument("--run-ts", default=DEFAULT_RUN_TS)
+        p.add_argument("--run-ts", default=now.strftime("%Y-%m-%d %H:%M:%S"), help="UTC time stamped on the rows; now by default")
     for p in (r, i, m):
         p.add_argument("--warehouse", required=True)
-    r.add_argument("--as-of", default=DEFAULT_AS_OF)
+    r.add_argument("--as-of", default=now.strftime("%Y-%m-%d"), help="date that years are judged by; today by default")
     r.add_argument("--fail-on-quality", action="store_true")
     args = parser.parse_args(argv)
 
@@ -47,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         out = refresh.refresh_all(spark, args.landing, wh, args.run_ts, args.as_of, args.fail_on_quality)
         result = {row.name: row.row_count for row in out.collect()}
     elif args.command == "ingest":
-        n = ingest.ingest_table(spark, args.landing, args.table, wh, _dead_letter(spark, args.landing, wh),
+        n = ingest.ingest_table(spark, args.landing, args.table, wh, dead_letter_for(spark, args.landing, wh),
                                 args.run_ts, "raise" if args.strict else "quarantine")
         result = {args.table: n}
     else:

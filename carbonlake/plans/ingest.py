@@ -11,6 +11,7 @@ columnar scan costs less than materializing all of it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,14 @@ def quarantine(dead_letter: DeadLetterTable, failing_by_table: dict[str, DataFra
                run_ts: str | dt.datetime, run: str) -> int:
     """Append the failing lines of one run to the dead-letter table; returns rows appended.
 
-    Ids continue after the greatest existing id. A run that already committed
-    is not repeated; lines quarantined by other runs are skipped.
+    Ids continue after the greatest existing id. Lines that any earlier run
+    quarantined are skipped, so a repeated run appends only lines that are new.
+    ``run`` names the kind of run; each call writes a folder of its own.
     """
-    if dead_letter.has_run(run):
-        return 0
-    max_id = dead_letter.read(exclude_run=run).agg(F.max("id")).first()[0]
+    run = f"{run}-{uuid.uuid4().hex}"
+    max_id = dead_letter.read().agg(F.max("id")).first()[0]
     shared_dir(dead_letter.spark)
-    rows = new_dead_letter_rows(failing_by_table, dead_letter.seen_payloads(exclude_run=run), run_ts,
+    rows = new_dead_letter_rows(failing_by_table, dead_letter.seen_payloads(), run_ts,
                                 (max_id or 0) + 1, checkpoint=True)
     return dead_letter.write_run(rows, run)
 

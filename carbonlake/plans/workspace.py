@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         base = tempfile.mkdtemp(prefix="carbonlake-")
         sc.setCheckpointDir(base)
     return base
@@ -41,6 +43,8 @@ def warehouse_for(spark: SparkSession, landing_root: str) -> Warehouse:
 
 
 def dead_letter_for(spark: SparkSession, landing_root: str, warehouse: Warehouse) -> DeadLetterTable:
-    """The dead-letter table: the landed ``rejected_rows`` plus the rows this system appends."""
-    return DeadLetterTable(spark, warehouse.path("raw", "rejected_rows"),
-                           base_paths=(table_path(landing_root, "rejected_rows"),))
+    """The dead-letter table: the landed ``rejected_rows``, if there are any, plus the rows this system appends."""
+    landed = table_path(landing_root, "rejected_rows")
+    path = spark._jvm.org.apache.hadoop.fs.Path(landed)
+    there = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+    return DeadLetterTable(spark, warehouse.path("raw", "rejected_rows"), base_paths=(landed,) if there else ())

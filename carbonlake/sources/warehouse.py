@@ -160,38 +160,35 @@ class DeadLetterTable:
         self.append_dir = append_dir
         self.base_paths = base_paths
 
-    def _run_paths(self, exclude_run: str | None) -> list[str]:
+    def _run_paths(self) -> list[str]:
         runs = committed_folders(self.spark, self.append_dir, "run=")
-        return [os.path.join(self.append_dir, folder) for name, folder in sorted(runs.items())
-                if exclude_run is None or name != f"run={exclude_run}"]
-
-    def read(self, exclude_run: str | None = None) -> DataFrame:
-        """Every rejected row: the base tables plus all appended runs (optionally minus one run)."""
-        parts = [self.spark.read.schema(REJECTED_ROWS_SCHEMA).parquet(p) for p in self.base_paths]
-        paths = self._run_paths(exclude_run)
-        if paths:
-            parts.append(self.spark.read.parquet(*paths).select(*REJECTED_ROWS_SCHEMA.fieldNames()))
-        if not parts:
+        return [os.path.join(self.append_dir, folder) for _, folder in sorted(runs.items())]
+
+    def appended(self) -> DataFrame:
+        """The rows this system's runs appended."""
+        paths = self._run_paths()
+        if not paths:
             return self.spark.createDataFrame([], REJECTED_ROWS_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        return self.spark.read.parquet(*paths).select(*REJECTED_ROWS_SCHEMA.fieldNames())
+
+    def read(self) -> DataFrame:
+        """Every rejected row: the base tables plus all appended runs."""
+        out = self.appended()
+        for path in self.base_paths:
+            out = out.unionByName(self.spark.read.schema(REJECTED_ROWS_SCHEMA).parquet(path))
         return out
 
-    def seen_payloads(self, exclude_run: str | None = None) -> DataFrame:
-        """(source_table, payload_sha) of every row this table's runs appended, optionally minus one run.
+    def seen_payloads(self) -> DataFrame:
+        """(source_table, payload_sha) of every row this table's runs appended.
 
         The hash is stored with each appended row, so checking new rows against
         what was already quarantined never re-hashes old payloads.
         """
-        paths = self._run_paths(exclude_run)
+        paths = self._run_paths()
         if not paths:
             return self.spark.createDataFrame([], "source_table string, payload_sha string")
         return self.spark.read.parquet(*paths).select("source_table", "payload_sha")
 
-    def has_run(self, run: str) -> bool:
-        return f"run={run}" in committed_folders(self.spark, self.append_dir, "run=")
-
     def write_run(self, rows: DataFrame, run: str) -> int:
         """Append the rows of one run, once: a run already committed is not written again.
 

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from carbonlake.operators import history, quality, validation
-from carbonlake.plans import ingest, upsert
+from carbonlake.plans import ingest, landing_checks, upsert
+from carbonlake.plans.workspace import dead_letter_for, warehouse_for
 from carbonlake.schemas import REJECTED_ROWS_SCHEMA
 from carbonlake.sources.warehouse import DeadLetterTable, Warehouse
 from tests.landed import T0, allowance, emission, installation, lines
@@ -75,6 +76,23 @@ def test_ingest_quarantines_once_and_reruns_identically(spark, tmp_path):
     assert dead.read().count() == 3
 
 
+def test_lines_that_land_between_runs_are_quarantined(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    bad = [emission(iid="EU000001", tonnes="-1", line_no=2), emission(iid="EU000002", tonnes="-2", line_no=3)]
+    _landing(spark, root, {"emissions": bad[:1], "installations": [installation()], "allowances": [allowance()]})
+    wh = warehouse_for(spark, root)
+    dead = dead_letter_for(spark, root, wh)
+    ingest.ingest_table(spark, root, "emissions", wh, dead)
+    assert dead.appended().count() == 1
+    _landing(spark, root, {"emissions": bad})
+    ingest.ingest_table(spark, root, "emissions", wh, dead)
+    assert dead.appended().count() == 2
+    stored = landing_checks.run_quarantine_rows(spark, root).collect()
+    assert len(stored) == len({r.id for r in stored}) == 2
+    assert sorted(landing_checks.run_quarantine_rows(spark, root).collect()) == sorted(stored)
+    assert dead.appended().count() == 2
+
+
 def test_strict_ingest_refuses_the_batch(spark, tmp_path):
     import pytest
 
