@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonlake.functions import pct_change_or_null, pct_change_signed, safe_divide, surrogate_key
-from carbonlake.operators.joins import join_small
 
 
 # ---------------------------------------------------------------- staging views
@@ -64,16 +63,15 @@ def emissions_joined(emissions: DataFrame, installations: DataFrame, countries:
     """Every loaded emission row of a registered installation, with its attributes.
 
     Inner join to installations (emissions of unknown installations vanish), left
-    join to the country lookup (an unknown country keeps its rows). Each of the
-    two smaller sides is broadcast only after a bounded count proves it small;
-    a registry beyond that bound is shuffle-joined, with adaptive execution
-    splitting the partition of an installation that holds many reports.
+    join to the country lookup (an unknown country keeps its rows). Spark broadcasts
+    the smaller sides where their measured size allows it; otherwise adaptive execution
+    splits the partition of an installation that holds many reports.
     """
     inst = installations.select(
         "installation_id", F.col("name").alias("installation_name"), "sector", "country_code")
-    joined = join_small(emissions, inst, "installation_id", "inner")
-    joined = join_small(joined, countries.select("country_code", "country_name", "population"),
-                        "country_code", "left")
+    joined = emissions.join(inst, "installation_id", "inner")
+    joined = joined.join(countries.select("country_code", "country_name", "population"),
+                         "country_code", "left")
     return joined.select(
         surrogate_key("installation_id", "year", "activity_type").alias("emission_id"),
         "installation_id", "installation_name", "sector", "country_code", "country_name",
@@ -121,8 +119,8 @@ def installation_years(emissions: DataFrame, installations: DataFrame, countries
     inst = installations.select(
         "installation_id", F.col("name").alias("installation_name"), "sector", "country_code")
     joined = installation_year_totals(emissions).join(inst, "installation_id", "inner")
-    return join_small(joined, countries.select("country_code", "country_name", "population"),
-                      "country_code", "left")
+    return joined.join(countries.select("country_code", "country_name", "population"),
+                       "country_code", "left")
 
 
 # ---------------------------------------------------------------- marts

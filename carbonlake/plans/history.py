@@ -1,8 +1,8 @@
 """Keeping the installation history across runs.
 
-Each run writes a new version of the history into ``history/snap_installations/upto=<micros>``,
-named by the last batch it includes, and never touches the version it reads.
-Batches at or before the newest stored version's mark are replays and change nothing.
+``history/snap_installations`` is a series of versions. Each holds the whole history and the
+batch rows that were new to it, published together. A row is new if no earlier version holds its
+batch and installation, so extracts can land in any order, and replaying one changes nothing.
 """
 
 from __future__ import annotations
@@ -13,32 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlake.operators.history import apply_batches, registry_batches, registry_changes
-from carbonlake.plans.workspace import warehouse_for
+from carbonlake.plans.workspace import shared_dir, warehouse_for
 from carbonlake.sources.landing import read_source
-from carbonlake.sources.warehouse import Warehouse, committed_folders, write_once
+from carbonlake.sources.warehouse import Warehouse
 
+TABLE = ("history", "snap_installations")
 
-def _versions(spark: SparkSession, base: str) -> dict[int, str]:
-    """Committed history versions: mark to folder name."""
-    return {int(name.split("=", 1)[1]): folder
-            for name, folder in committed_folders(spark, base, "upto=").items()}
+
+def _updated(history: DataFrame, replayed: DataFrame, new: DataFrame) -> DataFrame:
+    """The history with new batch rows; installations with a row no later than the last batch replayed are rebuilt."""
+    last = replayed.agg(F.max(F.unix_micros("batch_at"))).first()[0]
+    late = new.where(F.unix_micros("batch_at") <= last).select("installation_id").distinct()
+    on_time = apply_batches(history.join(late, "installation_id", "left_anti"),
+                            new.join(late, "installation_id", "left_anti"))
+    rebuilt = apply_batches(None, replayed.unionByName(new).join(late, "installation_id", "left_semi"))
+    return on_time.unionByName(rebuilt)
 
 
 def snapshot_into(spark: SparkSession, installation_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Apply unprocessed registry batches to the stored history and return the newest version."""
-    base = warehouse.path("history", "snap_installations")
-    versions = _versions(spark, base)
-    history = None
+    """Apply registry batch rows that were not replayed yet to the stored history and return its newest version."""
+    shared_dir(spark)
     batches = registry_batches(installation_lines)
+    versions = warehouse.version_paths(*TABLE)
     if versions:
-        last = max(versions)
-        history = spark.read.parquet(os.path.join(base, versions[last]))
-        batches = batches.where(F.unix_micros("batch_at") > F.lit(last))
-    mark = batches.agg(F.max(F.unix_micros("batch_at"))).first()[0]
-    if mark is None:
-        return history if history is not None else apply_batches(None, batches)
-    path, _ = write_once(apply_batches(history, batches), base, f"upto={mark}")
-    return spark.read.parquet(path)
+        replayed = spark.read.parquet(*[os.path.join(v, "batches") for v in versions])
+        new = batches.join(replayed, ["installation_id", "batch_at"], "left_anti").select(batches.columns).checkpoint()
+        history = warehouse.read(*TABLE, part="history")
+        if new.isEmpty():
+            return history
+        history = _updated(history, replayed, new)
+    else:
+        new = batches.checkpoint()
+        history = apply_batches(None, new)
+    warehouse.replace_together({"history": history, "batches": new}, *TABLE)
+    return warehouse.read(*TABLE, part="history")
 
 
 def run_snapshot_installations(spark: SparkSession, root: str) -> DataFrame:

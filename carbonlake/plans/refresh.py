@@ -2,7 +2,7 @@
 
 Marts are built from the stored loaded tables, not from the landed lines, so a
 refresh validates each landed line exactly once. The installation-year totals
-that feed three of the four marts are persisted for the duration of the build.
+that feed three of the four marts are stored first, as a table of their own.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,19 +60,17 @@ def build_marts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Write the four marts from the stored tables; one row per mart with its row count."""
     t = loaded_tables(warehouse)
     staging_views(spark, warehouse)
-    iy = marts.installation_years(t["emissions"], t["installations"], t["country_codes"]).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        net = marts.allowances_net(t["allowances"], t["installations"])
-        built = {
-            "mart_country_emissions": marts.country_emissions(iy),
-            "mart_sector_trends": marts.sector_trends(iy),
-            "mart_top_emitters": marts.top_emitters(iy),
-            "mart_compliance_gap": marts.compliance_gap(net, t["emissions"]),
-        }
-        counts = [(name, warehouse.replace(df, "mart", name)) for name, df in built.items()]
-    finally:
-        iy.unpersist()
+    warehouse.replace(marts.installation_years(t["emissions"], t["installations"], t["country_codes"]),
+                      "mart", "installation_years")
+    iy = warehouse.read("mart", "installation_years")
+    net = marts.allowances_net(t["allowances"], t["installations"])
+    built = {
+        "mart_country_emissions": marts.country_emissions(iy),
+        "mart_sector_trends": marts.sector_trends(iy),
+        "mart_top_emitters": marts.top_emitters(iy),
+        "mart_compliance_gap": marts.compliance_gap(net, t["emissions"]),
+    }
+    counts = [(name, warehouse.replace(df, "mart", name)) for name, df in built.items()]
     for name in MART_NAMES:
         warehouse.read("mart", name).createOrReplaceTempView(name)
     return spark.createDataFrame(counts, "mart string, row_count bigint")
@@ -81,17 +78,18 @@ def build_marts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 def publish_forecast(spark: SparkSession, warehouse: Warehouse,
                      run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Replace the forecast and anomaly tables from the stored country mart, even when empty."""
+    """Replace the forecast and anomaly tables from the stored country mart, even when empty.
+
+    They are the parts of ``mart/emissions_outlook``, so readers never see a new one beside an old one.
+    """
     country = warehouse.read("mart", "mart_country_emissions")
     ts = F.lit(run_ts).cast("timestamp")
     fc = timeseries.emissions_forecast(country).select(
         "*", ts.alias("_generated_at"), F.lit("forecast_task").alias("_source_file"))
     an = timeseries.emissions_anomalies(country).select("*", ts.alias("_generated_at"))
-    counts = [
-        ("mart_emissions_forecast", warehouse.replace(fc, "mart", "mart_emissions_forecast")),
-        ("mart_emissions_anomalies", warehouse.replace(an, "mart", "mart_emissions_anomalies")),
-    ]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    counts = warehouse.replace_together({"mart_emissions_forecast": fc, "mart_emissions_anomalies": an},
+                                        "mart", "emissions_outlook")
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 def stored_quality_tables(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -1,16 +1,14 @@
 """Merging newly landed allowance files into the current allowances table.
 
-The table is kept merge-on-read: each merge writes only the valid lines of
-the merged files, typed and with their landing position, into its own
-``delta=<key>`` folder (the key names the files, so merging the same files
-again finds that folder committed and writes nothing). The current table is,
-per (installation_id, year), the row whose line is latest in landing order
-across all deltas. A later correction therefore replaces an earlier value,
-merging an older file again changes nothing, merging files one at a time or
-several at once gives the same table, and a merge costs the size of the
-merged files rather than the size of the table. :func:`compact_allowances`
-folds the deltas into a ``base=<n>`` snapshot that records which deltas it
-covers, so reads stay proportional to the table plus recent merges.
+The table is kept merge-on-read: each merge writes only the valid lines that
+no earlier merge wrote, typed and with their landing position, into a
+``delta=<id>`` folder of its own. The current table is, per (installation_id,
+year), the row whose line is latest in landing order across all deltas. A
+later correction therefore replaces an earlier value, and merging files one at
+a time, several at once or in another order gives the same table.
+:func:`compact_allowances` folds the deltas into a ``base=<n>`` snapshot that
+records which deltas it covers, so reads stay proportional to the table plus
+recent merges.
 """
 
 from __future__ import annotations
@@ -33,7 +31,6 @@ from carbonlake.sources.warehouse import (
     committed_folders,
     list_subdirs,
     logical_name,
-    run_key,
     write_once,
 )
 
@@ -69,21 +66,26 @@ def merge_allowances(current: DataFrame | None, file_lines: DataFrame) -> DataFr
     return latest_rows(rows)
 
 
-def merge_files(allowance_lines: DataFrame, table_dir: str, dead_letter: DeadLetterTable | None,
-                files: list[str], run_ts=DEFAULT_RUN_TS) -> int:
-    """Merge the named landed files: quarantine their invalid lines once, write their valid lines as a delta.
+def merge_landed(allowance_lines: DataFrame, table_dir: str, dead_letter: DeadLetterTable,
+                 run_ts=DEFAULT_RUN_TS) -> int:
+    """Quarantine invalid lines and write the valid ones that no delta holds yet as one new delta.
 
-    With ``dead_letter=None`` the caller has already quarantined these lines.
-    Returns the number of valid lines this call wrote (0 when the same files
-    were merged before).
+    A line is known by its file and line number. Returns the number of lines written, 0 when all
+    were merged before.
     """
-    lines = allowance_lines.where(F.col("source_file").isin(*files))
-    key = run_key("merge", *sorted(files))
-    if dead_letter is not None:
-        quarantine(dead_letter, {"allowances": failing_lines(flag_allowances(lines))}, run_ts, key)
-    obs = Observation(f"merged_{key}_{uuid.uuid4().hex[:8]}")
-    _, wrote = write_once(typed_allowances(lines), table_dir, f"delta={key}", observe=obs)
-    return int(obs.get["rows"]) if wrote else 0
+    spark = allowance_lines.sparkSession
+    quarantine(dead_letter, {"allowances": failing_lines(flag_allowances(allowance_lines))}, run_ts, "merge-allowances")
+    rows = typed_allowances(allowance_lines)
+    deltas = committed_folders(spark, table_dir, "delta=")
+    if deltas:
+        merged = spark.read.parquet(*[os.path.join(table_dir, folder) for folder in deltas.values()])
+        rows = rows.join(merged.select("_source_file", "_line_no"), ["_source_file", "_line_no"], "left_anti")
+        if rows.isEmpty():
+            return 0
+    name = uuid.uuid4().hex
+    obs = Observation(f"merged_{name}")
+    write_once(rows.select(*STORED_COLUMNS), table_dir, f"delta={name}", observe=obs)
+    return int(obs.get["rows"])
 
 
 def _layout(spark: SparkSession, table_dir: str) -> tuple[dict[str, str], str | None, set[str], int]:
@@ -138,28 +140,9 @@ def compact_allowances(spark: SparkSession, table_dir: str) -> int:
     return int(obs.get["rows"])
 
 
-def landed_file_groups(allowance_lines: DataFrame) -> list[list[str]]:
-    """Landed files grouped by landing year, in landing order (file names only reach the driver)."""
-    files = allowance_lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    rows = files.select("source_file", "landed_at", F.year("landed_at").alias("y")).orderBy(
-        "landed_at", "source_file").collect()
-    groups: dict[int, list[str]] = {}
-    for r in rows:
-        groups.setdefault(r.y, []).append(r.source_file)
-    return [groups[y] for y in sorted(groups)]
-
-
 def run_upsert_allowances(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every landed allowances file, a landing year at a time in landing order, and return the table.
-
-    The invalid lines of all files are quarantined in one pass first (each line
-    once), then each year's files are merged.
-    """
+    """Merge the allowance lines that landed since the last run and return the table."""
     wh = warehouse_for(spark, root)
-    lines = read_source(spark, root, "allowances")
     table_dir = wh.path("raw", "allowances_merged")
-    quarantine(dead_letter_for(spark, root, wh), {"allowances": failing_lines(flag_allowances(lines))},
-               DEFAULT_RUN_TS, run_key("merge-all", root))
-    for files in landed_file_groups(lines):
-        merge_files(lines, table_dir, None, files)
+    merge_landed(read_source(spark, root, "allowances"), table_dir, dead_letter_for(spark, root, wh))
     return current_allowances(spark, table_dir)

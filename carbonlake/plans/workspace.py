@@ -32,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 # Version of the stored layout; a warehouse written with another layout is not reused.
-WAREHOUSE_LAYOUT = 3
+WAREHOUSE_LAYOUT = 4
 
 
 def warehouse_for(spark: SparkSession, landing_root: str) -> Warehouse:

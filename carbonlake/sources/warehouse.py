@@ -8,7 +8,8 @@ write has committed (Spark writes ``_SUCCESS`` last), so readers never see a
 half-written table and no job ever deletes or overwrites earlier output:
 
 * a full refresh writes ``<table>/v=<n+1>`` and readers take the newest
-  committed version, so publishing a refresh is a single atomic step;
+  committed version, so publishing a refresh is a single atomic step; tables that
+  belong together are parts of one version;
 * a folder named after a deterministic key (a dead-letter run, a merged file
   set, a streaming epoch) is written once; a retry finds it committed and
   skips it, and a retry after a write that died before committing writes a
@@ -120,6 +121,26 @@ class Warehouse:
         write_once(df, self.path(layer, table), f"v={every[-1] + 1 if every else 0}", observe=obs)
         return int(obs.get["rows"])
 
+    def replace_together(self, tables: dict[str, DataFrame], layer: str, name: str) -> dict[str, int]:
+        """Publish several tables as the parts of one version of ``name``; returns their row counts.
+
+        The version counts only once all parts are written, so readers see either all old or all new parts.
+        """
+        every, _ = self._versions(layer, name)
+        version = os.path.join(self.path(layer, name), f"v={every[-1] + 1 if every else 0}")
+        counts = {}
+        for part, df in tables.items():
+            obs = Observation(f"rows_{part}_{uuid.uuid4().hex[:8]}")
+            write_once(df, version, part, observe=obs)
+            counts[part] = int(obs.get["rows"])
+        fs, marker = _fs(self.spark, os.path.join(version, "_SUCCESS"))
+        fs.create(marker, False).close()
+        return counts
+
+    def version_paths(self, layer: str, table: str) -> list[str]:
+        """Folders of all committed versions."""
+        return [os.path.join(self.path(layer, table), folder) for folder in self._versions(layer, table)[1].values()]
+
     def current_path(self, layer: str, table: str) -> str | None:
         """Folder of the newest committed version, or ``None`` when there is none."""
         _, done = self._versions(layer, table)
@@ -128,15 +149,15 @@ class Warehouse:
         newest = max(done, key=lambda n: int(n.split("=", 1)[1]))
         return os.path.join(self.path(layer, table), done[newest])
 
-    def read(self, layer: str, table: str, schema=None) -> DataFrame:
-        """The newest committed version of a table."""
+    def read(self, layer: str, table: str, schema=None, part: str = "") -> DataFrame:
+        """The newest committed version of a table, or of one ``part`` of tables published together."""
         path = self.current_path(layer, table)
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}/{table} under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(os.path.join(path, part))
 
     def exists(self, layer: str, table: str) -> bool:
         return self.current_path(layer, table) is not None

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from carbonlake.operators import history, quality, validation
 from carbonlake.plans import ingest, landing_checks, upsert
+from carbonlake.plans.history import snapshot_into
 from carbonlake.plans.workspace import dead_letter_for, warehouse_for
 from carbonlake.schemas import REJECTED_ROWS_SCHEMA
 from carbonlake.sources.warehouse import DeadLetterTable, Warehouse
@@ -134,6 +136,34 @@ def test_history_replay(spark):
     assert sorted(replayed.collect()) == sorted(out)
 
 
+def test_stored_history_takes_batches_in_any_order(spark, tmp_path):
+    times = [dt.datetime(2015 + 2 * i, 2, 2) for i in range(4)]
+    sectors = {"EU000001": ["Cement", "Lime", "Cement", "Cement"], "EU000002": ["Power", "Power", "Steel", "Power"]}
+    df = lines(spark, "installations", [
+        installation(iid=iid, sector=sector, landed_at=at, source_file=f"x{at.year}")
+        for iid, values in sectors.items() for at, sector in zip(times, values)])
+    want = sorted(history.snapshot_installations(df).collect(), key=str)
+    for turn, order in enumerate([(0, 2, 1, 3), (2, 2, 3, 1, 0, 3)]):
+        wh = Warehouse(spark, str(tmp_path / str(turn)))
+        for i in order:
+            stored = snapshot_into(spark, df.where(F.col("landed_at") == times[i]), wh)
+        assert sorted(stored.collect(), key=str) == want
+        assert sorted(snapshot_into(spark, df, wh).collect(), key=str) == want
+        assert len(wh.version_paths("history", "snap_installations")) == 4
+
+
+def test_tables_published_together_stay_together_after_a_failure(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    one, two = spark.range(1), spark.range(2)
+    assert wh.replace_together({"a": one, "b": two}, "mart", "pair") == {"a": 1, "b": 2}
+    broken = spark.range(1).select(F.raise_error(F.concat(F.lit("no "), F.col("id"))).cast("long").alias("id"))
+    with pytest.raises(Exception, match="no 0"):
+        wh.replace_together({"a": two, "b": broken}, "mart", "pair")
+    assert [wh.read("mart", "pair", part=p).count() for p in "ab"] == [1, 2]
+    wh.replace_together({"a": two, "b": one}, "mart", "pair")
+    assert [wh.read("mart", "pair", part=p).count() for p in "ab"] == [2, 1]
+
+
 def test_registry_changes_list_each_replacement(spark):
     b1, b2, b3 = dt.datetime(2015, 2, 2), dt.datetime(2018, 2, 5), dt.datetime(2021, 2, 1)
     df = lines(spark, "installations", [
@@ -177,16 +207,15 @@ def test_file_merges_are_idempotent_and_quarantine_once(spark, tmp_path):
     ])
     table = str(tmp_path / "allowances")
     dead = DeadLetterTable(spark, str(tmp_path / "rejected"))
-    upsert.merge_files(df, table, dead, ["b"])
-    upsert.merge_files(df, table, dead, ["a"])
-    upsert.merge_files(df, table, dead, ["b"])
+    file_a, file_b = (df.where(F.col("source_file") == name) for name in "ab")
+    assert [upsert.merge_landed(f, table, dead) for f in (file_b, file_a, file_b, df)] == [1, 1, 0, 0]
     out = upsert.current_allowances(spark, table).collect()
     assert [(r.installation_id, r.allocated_tonnes, r._source_file) for r in out] == [("EU000001", 120.0, "b")]
     assert dead.read().count() == 1
     assert upsert.compact_allowances(spark, table) == 1
     assert upsert.current_allowances(spark, table).collect() == out
     late = lines(spark, "allowances", [allowance(iid="EU000002", allocated="7", landed_at=t2, source_file="c")])
-    upsert.merge_files(late, table, dead, ["c"])
+    assert upsert.merge_landed(df.unionByName(late), table, dead) == 1
     assert sorted((r.installation_id, r.allocated_tonnes) for r in upsert.current_allowances(spark, table).collect()) \
         == [("EU000001", 120.0), ("EU000002", 7.0)]
 

@@ -41,7 +41,7 @@ def test_refresh_stores_what_the_jobs_derive(spark, sf0001, tmp_path_factory):
     published = {r.table_name: r.row_count for r in refresh.publish_forecast(spark, wh).collect()}
     assert published["mart_emissions_forecast"] == ledger.emissions_forecast.count()
     assert published["mart_emissions_anomalies"] == ledger.emissions_anomalies.count()
-    stored = wh.read("mart", "mart_emissions_forecast")
+    stored = wh.read("mart", "emissions_outlook", part="mart_emissions_forecast")
     assert stored.where(F.col("_source_file") != "forecast_task").count() == 0
     again = {r.name: r.row_count for r in refresh.refresh_all(spark, sf0001, wh).collect()}
     assert again == counts
