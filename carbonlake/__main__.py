@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     for p in (r, i, j, u):
         p.add_argument("--landing", required=True)
     for p in (r, i, u):
+        p.add_argument("--fallback", help="folder to read a landing table from when --landing lacks it")
         p.add_argument("--run-ts", default=now.strftime("%Y-%m-%d %H:%M:%S"), help="UTC time stamped on the rows; now by default")
     for p in (r, i, m, j, u, c):
         p.add_argument("--warehouse", required=True)
@@ -48,17 +49,17 @@ def main(argv: list[str] | None = None) -> None:
     wh = Warehouse(spark, args.warehouse)
     merged = wh.path("raw", "allowances_merged")
     if args.command == "refresh":
-        out = refresh.refresh_all(spark, args.landing, wh, args.run_ts, args.as_of, args.fail_on_quality)
+        out = refresh.refresh_all(spark, args.landing, wh, args.run_ts, args.as_of, args.fail_on_quality, args.fallback)
         result = {row.name: row.row_count for row in out.collect()}
     elif args.command == "ingest":
         n = ingest.ingest_table(spark, args.landing, args.table, wh, dead_letter_for(spark, args.landing, wh),
-                                args.run_ts, "raise" if args.strict else "quarantine")
+                                args.run_ts, "raise" if args.strict else "quarantine", args.fallback)
         result = {args.table: n}
     elif args.command == "rejected":
         rows = dead_letter_for(spark, args.landing, wh).read()
         result = [row.asDict() for row in reports.rejection_summary(rows).collect()]
     elif args.command == "merge":
-        result = {"allowances": upsert.merge_landed(read_source(spark, args.landing, "allowances"), merged,
+        result = {"allowances": upsert.merge_landed(read_source(spark, args.landing, "allowances", args.fallback), merged,
                                                     dead_letter_for(spark, args.landing, wh), args.run_ts)}
     elif args.command == "compact":
         result = {"allowances": upsert.compact_allowances(spark, merged)}

@@ -1,34 +1,26 @@
-"""Keep-one-row-per-key rules expressed as aggregations.
+"""Keep-one-row-per-key rules.
 
-"Keep the last line per key" is an aggregation of ``max(struct(order, row))``
-rather than a ``row_number`` window: the aggregate is combined map-side before
-the shuffle, so a key that holds a large share of the rows is reduced to one
-row per input partition instead of being sorted whole inside one task. The
-order columns decide the winner completely, so the result does not depend on
-partitioning or arrival order.
+"Keep the last line per key" is a window that keeps the first row of each key.
+Spark limits every key to one row per input partition before the shuffle, so a
+key that holds a large share of the rows is never gathered in one task. The order
+columns, and after them all others, decide the winner, so the result does not
+depend on partitioning or arrival order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys`` group: the row whose ``order`` values are greatest.
 
-    ``order`` is compared left to right. Null key parts form a group of their
-    own. All columns of ``df`` are returned unchanged, in their original order.
+    ``order`` is compared left to right; nulls are smallest. Null key parts form a group
+    of their own. All columns of ``df`` are returned unchanged, in their original order.
     """
-    columns = df.columns
-    packed = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(c) for c in columns]).alias("_row"),
-    )
-    return (
-        df.groupBy(*keys)
-        .agg(F.max(packed).alias("_best"))
-        .select(*[F.col(f"_best._row.{c}").alias(c) for c in columns])
-    )
+    greatest_first = [c.desc_nulls_last() for c in [*order, *map(F.col, df.columns)]]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*greatest_first))
+    return df.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -178,10 +178,12 @@ def quality_summary(tables: dict[str, DataFrame], as_of: str | dt.date) -> DataF
                       (F.col("failures") == 0).alias("passed"))
 
 
-def _not_null_violations(df: DataFrame, table: str, columns: Sequence[str]) -> list[DataFrame]:
-    return [df.where(F.col(c).isNull()).select(
-        F.lit(table).alias("table_name"), "source_file", "line_no",
-        F.lit(f"{c}_not_null").alias("constraint_name")) for c in columns]
+def _row_violations(df: DataFrame, table: str, required: Sequence[str], **broken: Column) -> DataFrame:
+    """Null required columns and other broken row constraints (name to condition), found in one pass."""
+    broken = {f"{c}_not_null": F.col(c).isNull() for c in required} | broken
+    names = F.array(*[F.when(condition, F.lit(name)) for name, condition in broken.items()])
+    return df.select(F.lit(table).alias("table_name"), "source_file", "line_no",
+                     F.explode(F.array_compact(names)).alias("constraint_name"))
 
 
 def _key_violations(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
@@ -196,17 +198,13 @@ def constraint_violations(clean_installations: DataFrame, clean_emissions: DataF
     """Rows the cleaners would load that break a stored table's not-null, key or type constraint."""
     from carbonlake.functions import is_blank, report_date
 
-    parts: list[DataFrame] = []
-    parts += _not_null_violations(clean_installations, "installations",
-                                  ("installation_id", "name", "country_code", "sector"))
-    parts.append(_key_violations(clean_installations, "installations", ["installation_id"]))
-    parts += _not_null_violations(clean_emissions, "emissions",
-                                  ("installation_id", "year", "activity_type", "verified_tonnes"))
-    parts.append(_key_violations(clean_emissions, "emissions", ["installation_id", "year", "activity_type"]))
-    parts.append(clean_emissions.where(~is_blank("reporting_date") & report_date("reporting_date").isNull())
-                 .select(F.lit("emissions").alias("table_name"), "source_file", "line_no",
-                         F.lit("reporting_date_type").alias("constraint_name")))
-    parts += _not_null_violations(clean_allowances, "allowances",
-                                  ("installation_id", "year", "allocated_tonnes", "surrendered_tonnes"))
-    parts.append(_key_violations(clean_allowances, "allowances", ["installation_id", "year"]))
-    return _union(parts)
+    bad_date = ~is_blank("reporting_date") & report_date("reporting_date").isNull()
+    return _union([
+        _row_violations(clean_installations, "installations", ("installation_id", "name", "country_code", "sector")),
+        _key_violations(clean_installations, "installations", ["installation_id"]),
+        _row_violations(clean_emissions, "emissions", ("installation_id", "year", "activity_type", "verified_tonnes"),
+                        reporting_date_type=bad_date),
+        _key_violations(clean_emissions, "emissions", ["installation_id", "year", "activity_type"]),
+        _row_violations(clean_allowances, "allowances", ("installation_id", "year", "allocated_tonnes", "surrendered_tonnes")),
+        _key_violations(clean_allowances, "allowances", ["installation_id", "year"]),
+    ])

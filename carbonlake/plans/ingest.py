@@ -59,16 +59,18 @@ class ContractViolation(ValueError):
 
 def ingest_table(spark: SparkSession, landing_root: str, table: str, warehouse: Warehouse,
                  dead_letter: DeadLetterTable, run_ts: str | dt.datetime = DEFAULT_RUN_TS,
-                 on_invalid: str = "quarantine") -> int:
+                 on_invalid: str = "quarantine", fallback_root: str | None = None) -> int:
     """Validate, quarantine and load one landing table; returns the loaded row count.
 
+    The table may have landed as Parquet or CSV; if it is missing, ``fallback_root`` is tried.
+
     ``on_invalid="raise"`` instead refuses the whole batch when any line fails,
     raising :class:`ContractViolation` with every failed rule's count before
     anything is written.
     """
     if on_invalid not in ("quarantine", "raise"):
         raise ValueError(f"on_invalid must be 'quarantine' or 'raise', not {on_invalid!r}")
-    lines = read_source(spark, landing_root, table)
+    lines = read_source(spark, landing_root, table, fallback_root)
     flagged = FLAGGERS[table](lines)
     failing = failing_lines(flagged)
     if on_invalid == "raise":
@@ -80,9 +82,9 @@ def ingest_table(spark: SparkSession, landing_root: str, table: str, warehouse:
     return warehouse.replace(LOADERS[table](lines, run_ts, flagged), "raw", table)
 
 
-def load_country_codes(spark: SparkSession, landing_root: str, warehouse: Warehouse) -> int:
+def load_country_codes(spark: SparkSession, landing_root: str, warehouse: Warehouse, fallback_root: str | None = None) -> int:
     """Replace the stored country lookup with the landed one, unchanged; returns its row count."""
-    return warehouse.replace(read_country_codes(spark, landing_root), "raw", "country_codes")
+    return warehouse.replace(read_country_codes(spark, landing_root, fallback_root), "raw", "country_codes")
 
 
 def _ingest_and_read(spark: SparkSession, root: str, table: str) -> DataFrame:

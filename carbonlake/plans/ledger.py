@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonlake.operators import loading, marts, timeseries, validation
+from carbonlake.plans.workspace import written_once
 from carbonlake.sources.landing import read_country_codes, read_rejected_rows, read_source
 
 # Run time stamped on loaded rows and as-of date of checks when a job is not given one:
@@ -29,10 +30,10 @@ class Ledger:
     Tables named in ``reuse`` (any of ``installations``, ``emissions``,
     ``allowances``, ``installation_years``, ``country_emissions``,
     ``top_emitters``, ``compliance_gap``) are
-    checkpointed (written once to the session's checkpoint folder, lineage
-    cut) the first time they are used. Jobs that read such a table through
-    several differently pruned branches, such as the quality summary, then
-    scan the checkpoint instead of recomputing it per branch.
+    written once as Parquet to the shared folder the first time they are used.
+    Jobs that read such a table through several differently pruned branches, such
+    as the quality summary, then scan only the columns each needs instead of
+    recomputing the table per branch.
     """
 
     def __init__(self, spark: SparkSession, root: str,
@@ -47,10 +48,7 @@ class Ledger:
     def _shared(self, name: str, df: DataFrame) -> DataFrame:
         if name not in self.reuse:
             return df
-        from carbonlake.plans.workspace import shared_dir
-
-        shared_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return written_once(df)
 
     # -- landed
     def lines(self, name: str) -> DataFrame:

@@ -35,7 +35,7 @@ def run_check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def run_check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Repeated values of the declared unique columns."""
-    return quality.check_unique(quality_tables(Ledger(spark, root, reuse=LOADED_AND_TOTALS)))
+    return quality.check_unique(quality_tables(Ledger(spark, root, reuse=LOADED_AND_TOTALS - {"installation_years"})))
 
 
 def run_check_accepted_values(spark: SparkSession, root: str) -> DataFrame:

@@ -111,9 +111,11 @@ def stored_quality_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def refresh_all(spark: SparkSession, landing_root: str, warehouse: Warehouse,
                 run_ts: str | dt.datetime = DEFAULT_RUN_TS, as_of: str | dt.date = DEFAULT_AS_OF,
-                raise_on_failure: bool = False) -> DataFrame:
+                raise_on_failure: bool = False, fallback_root: str | None = None) -> DataFrame:
     """Run the whole refresh; one row per loaded table (and forecast, anomalies when the gate passes).
 
+    Tables may have landed as Parquet or CSV; those missing are read from ``fallback_root``.
+
     Every assertion's result is stored as ``mart/quality_summary``. When an
     assertion fails the run stops before forecasting: the forecast and anomaly
     tables are left as they were, their rows are absent, and the failed
@@ -121,11 +123,11 @@ def refresh_all(spark: SparkSession, landing_root: str, warehouse: Warehouse,
     ``raise_on_failure``).
     """
     dead_letter = dead_letter_for(spark, landing_root, warehouse)
-    load_country_codes(spark, landing_root, warehouse)
-    counts = [(t, ingest_table(spark, landing_root, t, warehouse, dead_letter, run_ts))
+    load_country_codes(spark, landing_root, warehouse, fallback_root)
+    counts = [(t, ingest_table(spark, landing_root, t, warehouse, dead_letter, run_ts, fallback_root=fallback_root))
               for t in ("installations", "emissions", "allowances")]
     build_marts(spark, warehouse)
-    snapshot_into(spark, read_source(spark, landing_root, "installations"), warehouse)
+    snapshot_into(spark, read_source(spark, landing_root, "installations", fallback_root), warehouse)
     warehouse.replace(quality.quality_summary(stored_quality_tables(warehouse), as_of), "mart", "quality_summary")
     summary = warehouse.read("mart", "quality_summary")
     failed = [(r.check_name, r.table_name, r.column_name, r.failures)

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carbonlake.sources.warehouse import DeadLetterTable, Warehouse, run_key
-from carbonlake.sources.landing import table_path
+from carbonlake.sources.landing import path_exists, table_path
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,6 +32,16 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a new folder of the shared one and read again.
+
+    For tables that a job reads several times: each read takes only the columns it needs.
+    """
+    path = f"{shared_dir(df.sparkSession)}/carbonlake/shared-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Version of the stored layout; a warehouse written with another layout is not reused.
 WAREHOUSE_LAYOUT = 4
 
@@ -45,6 +56,4 @@ def warehouse_for(spark: SparkSession, landing_root: str) -> Warehouse:
 def dead_letter_for(spark: SparkSession, landing_root: str, warehouse: Warehouse) -> DeadLetterTable:
     """The dead-letter table: the landed ``rejected_rows``, if there are any, plus the rows this system appends."""
     landed = table_path(landing_root, "rejected_rows")
-    path = spark._jvm.org.apache.hadoop.fs.Path(landed)
-    there = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
-    return DeadLetterTable(spark, warehouse.path("raw", "rejected_rows"), base_paths=(landed,) if there else ())
+    return DeadLetterTable(spark, warehouse.path("raw", "rejected_rows"), base_paths=(landed,) if path_exists(spark, landed) else ())

@@ -22,6 +22,18 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store its path names."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(there.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(there))
+
+
+def _located(spark: SparkSession, name: str, root: str, fallback_root: str | None) -> str:
+    """The first of a table's possible places that exists: Parquet, then CSV, under each root in turn."""
+    places = [os.path.join(r, f"{name}.{kind}") for r in (root, fallback_root) if r is not None for kind in ("parquet", "csv")]
+    return next((p for p in places if path_exists(spark, p)), places[0])
+
+
 def read_source(spark: SparkSession, root: str, name: str, fallback_root: str | None = None) -> DataFrame:
     """Read one landing table with its declared all-text schema.
 
@@ -29,22 +41,30 @@ def read_source(spark: SparkSession, root: str, name: str, fallback_root: str |
     other name raises ``ValueError`` before a job starts. The schema is declared,
     never inferred, so values arrive untrimmed and unconverted. Every landed row
     is returned, repeated deliveries included; :func:`landing_order` gives the
-    order that keep-last rules use. When the table is missing under ``root``
-    and the caller names a ``fallback_root``, the table is read from there
-    (its rows carry their own ``source_file``, so the lineage shows it).
+    order that keep-last rules use. The table is ``<root>/<name>.parquet`` or
+    ``<root>/<name>.csv`` (a file, or a folder of files; see :func:`read_landed_csv`).
+    When both are missing and the caller names a ``fallback_root``, the table is read
+    from there (its rows carry their own ``source_file``, so the lineage shows it).
     """
     if name not in LANDED_SCHEMAS:
         raise ValueError(f"unknown landing table {name!r}; expected one of {sorted(LANDED_SCHEMAS)}")
-    path = table_path(root, name)
-    if fallback_root is not None and not _exists(spark, path):
-        path = table_path(fallback_root, name)
+    path = _located(spark, name, root, fallback_root)
+    if path.endswith(".csv"):
+        return read_landed_csv(spark, path, name)
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+# One cell with the comma before it: quoted with doubled quotes inside, or anything up to the next comma.
+CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
+
+
+def _cells(record: Column) -> Column:
+    """The cells of a CSV record: an empty one is null, a quoted one loses its quotes."""
+    def plain(cell: Column) -> Column:
+        quoted = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.rlike(r'(?s)\A".*"\z'), quoted).when(cell != "", cell)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), 1), plain)
 
 
 def read_landed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -52,49 +72,65 @@ def read_landed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     Each file's first line is its header, and columns are taken by their
     header name, so files may order them differently; a declared column a file
-    lacks is null and extra columns are ignored. ``source_file`` is the file path, ``line_no`` the line in
-    that file (the header is line 1), and ``landed_at`` the file's modification
-    time. Files are read as text so that every split numbers its own lines in
-    parallel; a small table of lines per split turns those into file line
-    numbers. Fields may be quoted with doubled quotes inside, but must not
-    contain line breaks. Empty fields are null.
+    lacks is null and extra columns are ignored. ``source_file`` is the file path,
+    ``line_no`` the line in that file on which the record starts (the header is
+    line 1), and ``landed_at`` the file's modification time. Empty fields are null.
+
+    Fields may be quoted, with doubled quotes and line breaks inside; a line break is
+    read as a newline. Quotes may not stand in fields that are not quoted. If a file's
+    last open quote is never closed, the lines from there on are records of their own.
+
+    Files are read as text so that every split numbers its own lines in parallel. A small
+    table with one row per split carries on line numbers and open quotes from split to
+    split, and brings the file's header. Only the lines of records that span several are gathered.
     """
     if name not in LANDED_SCHEMAS:
         raise ValueError(f"unknown landing table {name!r}; expected one of {sorted(LANDED_SCHEMAS)}")
-    data_fields = [f for f in LANDED_SCHEMAS[name].fields
-                   if f.name not in ("source_file", "line_no", "landed_at")]
+    data_fields = [f.name for f in LANDED_SCHEMAS[name].fields if f.name not in ("source_file", "line_no", "landed_at")]
+    # A line with an odd number of quotes opens or closes a field that spans lines.
+    turns = F.length(F.regexp_replace("value", '[^"]+', "")) % 2
     text = spark.read.text(path).select(
         "value",
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.monotonically_increasing_id().alias("_pos"),
+        turns.alias("_turn"),
     )
-    within = text.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("source_file", "_split").orderBy("_pos")))
-    splits = within.groupBy("source_file", "_split").agg(F.max("_rn").alias("_n"))
-    offsets = splits.select("source_file", "_split", F.coalesce(
-        F.sum("_n").over(Window.partitionBy("source_file").orderBy("_split")
-                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    numbered = within.join(offsets, ["source_file", "_split"]).withColumn("line_no", F.col("_off") + F.col("_rn"))
-    width = max(64, 2 * len(data_fields))
-    generic = ", ".join(f"c{i} string" for i in range(width))
-    fields = F.from_csv(F.col("value"), generic, {"escape": '"', "mode": "PERMISSIVE"})
-    cells = numbered.select("source_file", "line_no", "landed_at",
-                            F.array(*[fields[f"c{i}"] for i in range(width)]).alias("_cells"))
-    headers = cells.where(F.col("line_no") == 1).select(
-        "source_file", F.transform("_cells", lambda c: F.trim(c)).alias("_header"))
-    data = cells.where(F.col("line_no") > 1).join(headers, "source_file", "left")
-    picked = []
-    for f in data_fields:
-        pos = F.array_position("_header", f.name).cast("int")
-        picked.append(F.when(pos > 0, F.element_at("_cells", pos)).alias(f.name))
-    return data.select(*picked, "source_file", F.col("line_no").cast("long").alias("line_no"), "landed_at")
-
-
-def read_country_codes(spark: SparkSession, root: str) -> DataFrame:
-    """The country lookup (code, name, population)."""
-    return spark.read.schema(COUNTRY_CODES_SCHEMA).parquet(table_path(root, "country_codes"))
+    so_far = Window.partitionBy("source_file", "_split").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    within = text.withColumn("_row", F.count("*").over(so_far)).withColumn("_turns", F.sum("_turn").over(so_far))
+    splits = within.groupBy("source_file", "_split").agg(
+        F.max("_row").alias("_rows"), F.max("_turns").alias("_split_turns"), F.min_by("value", "_row").alias("_first"))
+    whole = Window.partitionBy("source_file").orderBy("_split")
+    earlier, all_splits = (whole.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    splits = splits.select(
+        "source_file", "_split",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_split_turns").over(earlier), F.lit(0)).alias("_turns_before"),
+        F.sum("_split_turns").over(all_splits).alias("_all_turns"),
+        F.transform(_cells(F.regexp_replace(F.first("_first").over(all_splits), "^\ufeff", "")), lambda c: F.trim(c)).alias("_header"))
+    lines = (within.join(splits, ["source_file", "_split"])
+             .withColumn("line_no", F.col("_rows_before") + F.col("_row"))
+             .withColumn("_before", F.col("_turns_before") + F.col("_turns") - F.col("_turn"))
+             .where("line_no > 1"))
+    never_closed = (F.col("_all_turns") % 2 == 1) & (F.col("_before") >= F.col("_all_turns") - 1)
+    part = ((F.col("_before") % 2 == 1) | (F.col("_turn") == 1)) & ~never_closed
+    columns = ["source_file", "line_no", "landed_at", "_header", "value"]
+    pieces = F.array_sort(F.collect_list(F.struct("line_no", "value")))
+    joined = (lines.where(part).groupBy("source_file", F.floor(F.col("_before") / 2).alias("_record"))
+              .agg(pieces.alias("_pieces"), F.first("landed_at").alias("landed_at"), F.first("_header").alias("_header"))
+              .withColumn("line_no", F.col("_pieces")[0]["line_no"])
+              .withColumn("value", F.array_join("_pieces.value", "\n")))
+    records = lines.where(~part).select(columns).unionAll(joined.select(columns)).withColumn("_cells", _cells(F.col("value")))
+    picked = [F.get("_cells", F.array_position("_header", c).cast("int") - 1).alias(c) for c in data_fields]
+    return records.select(*picked, "source_file", F.col("line_no").cast("long").alias("line_no"), "landed_at")
+
+
+def read_country_codes(spark: SparkSession, root: str, fallback_root: str | None = None) -> DataFrame:
+    """The country lookup (code, name, population), from Parquet or CSV as in :func:`read_source`."""
+    path = _located(spark, "country_codes", root, fallback_root)
+    reader = spark.read.schema(COUNTRY_CODES_SCHEMA)
+    return reader.csv(path, header=True, enforceSchema=False) if path.endswith(".csv") else reader.parquet(path)
 
 
 def read_rejected_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from carbonlake.operators import validation
 from carbonlake.plans import landing_checks, refresh
 from carbonlake.plans.ledger import Ledger
-from carbonlake.schemas import LANDED_SCHEMAS
+from carbonlake.schemas import COUNTRY_CODES_SCHEMA, LANDED_SCHEMAS
 from carbonlake.sources.warehouse import Warehouse
+from tests.landed import allowance, emission, installation, lines
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +76,22 @@ def test_failed_gate_is_reported(spark, sf0001, tmp_path_factory):
         with pytest.raises(refresh.QualityGateFailed) as err:
             refresh.refresh_all(spark, sf0001, wh, raise_on_failure=True)
         assert len(err.value.failed) == failed
+
+
+def test_clean_tables_pass_the_gate_and_forecasts_are_published(spark, tmp_path):
+    # Made-up registry, reports and allowances that break no rule; nothing was rejected before.
+    root, wh = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "warehouse"))
+    years = [str(y) for y in range(2012, 2024)]
+    landed = {
+        "installations": [installation(iid=f"EU00000{i}") for i in (1, 2)],
+        "emissions": [emission(iid=f"EU00000{i}", year=y, tonnes=str(100 * i + int(y) % 7)) for i in (1, 2) for y in years],
+        "allowances": [allowance(iid=f"EU00000{i}", year=y) for i in (1, 2) for y in years],
+    }
+    for table, rows in landed.items():
+        lines(spark, table, rows).write.parquet(f"{root}/{table}.parquet")
+    spark.createDataFrame([("DE", "Germany", 83_000_000)], COUNTRY_CODES_SCHEMA).write.parquet(f"{root}/country_codes.parquet")
+    counts = {r.name: r.row_count for r in refresh.refresh_all(spark, root, wh, raise_on_failure=True).collect()}
+    assert [counts[t] for t in landed] == [2, 24, 24]
+    forecast = wh.read("mart", "emissions_outlook", part="mart_emissions_forecast")
+    assert counts["forecast"] == forecast.count() > 0
+    assert counts["anomalies"] == wh.read("mart", "emissions_outlook", part="mart_emissions_anomalies").count()

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import csv
+
 import pytest
 
+from carbonlake.plans import ingest
+from carbonlake.plans.workspace import dead_letter_for
 from carbonlake.schemas import LANDED_SCHEMAS
-from carbonlake.sources.landing import read_source
+from carbonlake.sources.landing import read_landed_csv, read_source
+from carbonlake.sources.warehouse import Warehouse
+from tests.landed import emission, installation, lines
 
 
 def test_unknown_table_is_refused(spark, sf001):
@@ -29,3 +35,56 @@ def test_fallback_root_is_used_only_when_the_table_is_missing(spark, sf001, odd_
         read_source(spark, odd_dir, "allowances").count()
     assert read_source(spark, sf001, "allowances", fallback_root=odd_dir).count() == \
         read_source(spark, sf001, "allowances").count()
+
+
+def _write_csv(path, header, rows):
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        csv.writer(f, lineterminator="\n").writerows([header, *rows])
+
+
+def test_csv_and_parquet_landings_load_the_same_tables(spark, tmp_path):
+    # Made-up lines; the registry has 70 more columns than declared, before those that are.
+    more = [f"extra{i}" for i in range(70)]
+    tables = {
+        "emissions": [emission(iid="EU000001", activity='coal, "A"\nboiler'), emission(iid="EU000002", tonnes="-1"),
+                      emission(iid="EU000003", tonnes="7", ref=None)],
+        "installations": [installation(iid="EU000001", name="Plant\n\nNorth"), installation(iid="EU000002", name='"Q"')],
+    }
+    as_csv, as_parquet = tmp_path / "csv", tmp_path / "parquet"
+    as_csv.mkdir()
+    loaded = {}
+    for table, rows in tables.items():
+        names = [f.name for f in LANDED_SCHEMAS[table].fields][:-3]
+        extra = more if table == "installations" else []
+        _write_csv(as_csv / f"{table}.csv", extra + names, [["x"] * len(extra) + [r[c] for c in names] for r in rows])
+        lines(spark, table, rows).write.parquet(str(as_parquet / f"{table}.parquet"))
+        for root in (as_csv, as_parquet):
+            wh = Warehouse(spark, str(tmp_path / f"warehouse-{root.name}"))
+            n = ingest.ingest_table(spark, str(tmp_path / "nothing-landed-here"), table, wh, dead_letter_for(spark, str(root), wh),
+                                    fallback_root=str(root))
+            stored = wh.read("raw", table)
+            own = [c for c in stored.columns if c in names]
+            loaded[root.name, table] = n, sorted(map(str, stored.select(own).collect()))
+        assert loaded["csv", table] == loaded["parquet", table]
+        assert loaded["csv", table][0] == 2
+
+
+def test_records_over_several_lines_keep_the_line_they_start_on(spark, tmp_path):
+    header = ["installation_id", "year", "allocated_tonnes", "surrendered_tonnes"]
+    rows = [[f"EU{i:06d}", "2020\n" * (i % 4), '"' * (i % 3), "x,y" if i % 5 else ""] for i in range(400)]
+    _write_csv(tmp_path / "allowances.csv", header, rows)
+    with open(tmp_path / "allowances.csv", "a", encoding="utf-8") as f:
+        f.write('EU900000,"never closed,1,2\nEU900001,2021,3,4\n')
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        got = read_landed_csv(spark, str(tmp_path / "allowances.csv"), "allowances").orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    line = 2
+    for row, (iid, year, allocated, surrendered) in zip(got, rows):
+        assert tuple(row)[:4] == (iid, year or None, allocated or None, surrendered or None)
+        assert row.line_no == line
+        line += 1 + year.count("\n")
+    assert [(r.installation_id, r.line_no) for r in got[400:]] == [("EU900000", line), ("EU900001", line + 1)]
+    assert got[-1].surrendered_tonnes == "4"
