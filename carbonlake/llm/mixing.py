@@ -2,52 +2,62 @@
 
 Each source's text is cut into equal blocks. Block i of a source with weight w may
 be placed from slot floor((i - 1) / w) on and must be placed before slot
-ceil(i / w). Giving each slot to the released block with the earliest deadline
-meets all deadlines, so every source is always less than one block away from its
-exact share. Weights are whole numbers of slots in a period, after which the
-schedule repeats; it is worked out for one period and applied to blocks of any
-number.
+ceil(i / w). Two parties meet all these deadlines if each block takes the slot in the
+middle of its time. More sources are paired in a tree, the lightest first, and each
+fork shares out the slots that it gets from the fork above. A block's slot thus follows
+from its number and the weights on its way to the root, without a schedule that would
+have to be worked out slot by slot, so any number of sources gets its exact weights.
+A source is never more than about two blocks away from its share.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1_000
 BLOCK_CHARS = 100_000
 # Stretches that each source is cut into to number its text in parallel.
 STRETCH_BITS = 12
-
-
-def slots_per_period(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots by source: at least one each, the rest by largest remainder."""
-    if not weights or len(weights) > period or min(weights.values()) < 0:
-        raise ValueError(f"give between 1 and {period} sources with weights of 0 or more")
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: spare * w / total if total else spare / len(weights) for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:period - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def schedule(slots: dict[str, int]) -> dict[str, list[int]]:
-    """For each source, the slots of one period that its blocks take, in order."""
-    period = sum(slots.values())
-    releases: dict[int, list[tuple[int, str]]] = {}
-    for source, n in slots.items():
-        for i in range(n):
-            releases.setdefault(i * period // n, []).append((-(-(i + 1) * period // n), source))
-    taken: dict[str, list[int]] = {source: [] for source in slots}
-    ready: list[tuple[int, str]] = []
-    for slot in range(period):
-        for block in releases.get(slot, ()):
-            heapq.heappush(ready, block)
-        taken[heapq.heappop(ready)[1]].append(slot)
-    return taken
+# Sources whose weights are within 0.07% of each other take turns in one leaf of the tree.
+LEAVES_PER_DOUBLING = 1_000
+# The share of a source of weight 0: its first block comes after 10^11 others.
+NO_SHARE = 1e-12
+# Just off the middle of a block's time, where round weights never put two blocks in one slot.
+MIDDLE = 0.5014
+
+
+def tree_paths(weights: list[float]) -> list[list[float]]:
+    """For each leaf, its side's part of every fork from the leaf up to the root; the heavier side's is negative."""
+    parts, above = [0.0] * len(weights), [-1] * len(weights)
+    heap = [(w, leaf) for leaf, w in enumerate(weights)]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        (light, a), (heavy, b) = heapq.heappop(heap), heapq.heappop(heap)
+        parts[a] = light / (light + heavy)
+        parts[b] = parts[a] - 1
+        above[a] = above[b] = len(parts)
+        heapq.heappush(heap, (light + heavy, len(parts)))
+        parts.append(0.0)
+        above.append(-1)
+    paths = []
+    for node in range(len(weights)):
+        path = []
+        while above[node] >= 0:
+            path.append(parts[node])
+            node = above[node]
+        paths.append(path)
+    return paths
+
+
+def _slot(number: Column, path: str) -> Column:
+    """The slot of a leaf's block with the given number."""
+    def up(k: Column, part: Column) -> Column:
+        return F.when(part > 0, F.ceil((k + MIDDLE) / part) - 1).otherwise(F.floor((k + 1 - MIDDLE) / -part)).cast("double")
+
+    return F.least(F.aggregate(path, number.cast("double"), up), F.lit(9e18)).cast("long")
 
 
 def _source_key(source: str) -> Column:
@@ -55,51 +65,64 @@ def _source_key(source: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
 
 
-def flattened_weights(documents: DataFrame, power: float = 0.5) -> dict[str | None, float]:
-    """Target weights in proportion to a power of each source's characters, which favours small sources."""
-    sizes = documents.groupBy("source").agg(F.sum(F.length("text")).alias("chars")).limit(PERIOD + 1).collect()
-    if len(sizes) > PERIOD:
-        raise ValueError(f"there are over {PERIOD} sources; group them first")
-    return {r.source: float(r.chars or 0) ** power for r in sizes}
+def _chars() -> Column:
+    """Characters of a text; an empty or null one counts as one."""
+    return F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("long")
+
+
+def flattened_weights(documents: DataFrame, power: float = 0.5) -> DataFrame:
+    """``source`` and ``weight``: a power of each source's characters, which favours small sources."""
+    return documents.groupBy("source").agg(F.pow(F.sum(_chars()).cast("double"), F.lit(power)).alias("weight")).checkpoint()
 
 
-def mixing_plan(documents: DataFrame, weights: dict[str | None, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
+def _turns(sources: DataFrame, weights: DataFrame) -> DataFrame:
+    """The leaf of each source: ``key``, ``turn`` among the leaf's ``members``, and ``path`` to the root."""
+    weights = weights.select(_source_key("source").alias("key"), F.col("weight").cast("double").alias("weight"))
+    least, wrong = weights.agg(F.coalesce(F.min("weight"), F.lit(1.0)), F.count_if(F.expr("weight is null or weight < 0"))).first()
+    if wrong:
+        raise ValueError("weights must be 0 or more")
+    found = sources.join(weights, "key", "left").checkpoint()
+    total, others = found.agg(F.coalesce(F.sum("weight"), F.lit(0.0)), F.count_if(F.isnull("weight"))).first()
+    total = (total + (least if others else 0)) or 1.0
+    share = F.greatest(F.coalesce("weight", F.lit(least / max(others, 1))) / total, F.lit(NO_SHARE))
+    found = found.select("key", share.alias("share")).withColumn("leaf", F.round(F.log2("share") * LEAVES_PER_DOUBLING).cast("int"))
+    leaves = found.groupBy("leaf").agg(F.sum("share").alias("share"), F.count("*").alias("members")).orderBy("leaf").toArrow()
+    paths = pa.array(tree_paths(leaves["share"].to_pylist()), pa.list_(pa.float64()))
+    return (found.withColumn("turn", F.row_number().over(Window.partitionBy("leaf").orderBy("key")) - 1)
+            .join(sources.sparkSession.createDataFrame(leaves.drop_columns("share").append_column("path", paths)), "leaf")
+            .select("key", "turn", "members", "path"))
+
+
+def mixing_plan(documents: DataFrame, weights: DataFrame | dict[str | None, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Place every document: ``doc_id``, ``source``, ``block``, ``slot`` and ``offset``.
 
-    Reading documents by (slot, offset, doc_id) gives the mix. Within a source they
-    come in a random but repeatable order. A document belongs to the block in which it
-    starts; an empty or null text counts as one character. Sources without a weight
-    share the smallest one. No document is dropped or repeated: once a source has run
-    out, its slots stay empty. ``doc_id`` must be unique.
+    ``weights`` has one row (``source``, ``weight``) or entry per source. Reading documents
+    by (slot, offset, doc_id) gives the mix. Within a source they come in a random but
+    repeatable order. A document belongs to the block in which it starts; an empty or null
+    text counts as one character. Sources without a weight share the smallest one; those of
+    weight 0 come after all others. No document is dropped or repeated: once a source has
+    run out, its slots stay empty. ``doc_id`` must be unique.
     """
-    named = {"" if s is None else f"={s}": w for s, w in weights.items()}
-    named.setdefault("other", min(named.values(), default=1.0))
-    taken = schedule(slots_per_period(named))
-    rows = [f"{s}\x01{','.join(map(str, x))}" for s, x in taken.items()]
-    table = (documents.sparkSession.range(1).select(F.explode(F.split(F.lit("\x02".join(rows)), "\x02")).alias("row"))
-             .select(F.split("row", "\x01")[0].alias("key"), F.split(F.split("row", "\x01")[1], ",").cast("array<long>").alias("slots")))
+    if isinstance(weights, dict):
+        weights = documents.sparkSession.createDataFrame(pa.table(
+            {"source": pa.array(weights.keys(), pa.string()), "weight": pa.array(weights.values(), pa.float64())}))
     order = F.xxhash64("doc_id")
     docs = documents.select(
         "doc_id", "source", _source_key("source").alias("key"), order.alias("order"),
-        F.shiftrightunsigned(order, 64 - STRETCH_BITS).alias("stretch"),
-        F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("long").alias("chars"))
-    sums = docs.groupBy("key", "stretch").agg(F.sum("chars").alias("total")).select(
-        "key", "stretch", F.coalesce(F.sum("total").over(
-            Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+        F.shiftrightunsigned(order, 64 - STRETCH_BITS).alias("stretch"), _chars().alias("chars"))
+    sums = docs.groupBy("key", "stretch").agg(F.sum("chars").alias("total")).checkpoint()
+    before = F.sum("total").over(Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1))
+    stretches = (sums.select("key", "stretch", F.coalesce(before, F.lit(0)).alias("before"))
+                 .join(_turns(sums.select("key").distinct(), weights), "key"))
     within = Window.partitionBy("key", "stretch").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (docs.withColumn("start", F.coalesce(F.sum("chars").over(within), F.lit(0)))
-              .join(sums, ["key", "stretch"]).withColumn("start", F.col("start") + F.col("before"))
-              .withColumn("block", F.floor(F.col("start") / block_chars))
-              .withColumn("weighted", F.when(F.col("key").isin(*[k for k in named if k != "other"]), F.col("key")).otherwise("other")))
-    turns = F.size("slots")
-    return placed.join(F.broadcast(table.withColumnRenamed("key", "weighted")), "weighted").select(
-        "doc_id", "source", "block",
-        (F.floor(F.col("block") / turns) * sum(map(len, taken.values()))
-         + F.get("slots", F.pmod("block", turns).cast("int"))).alias("slot"),
-        (F.col("start") - F.col("block") * block_chars).alias("offset"))
-
-
-def mixed(documents: DataFrame, weights: dict[str | None, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
+    return (docs.withColumn("start", F.coalesce(F.sum("chars").over(within), F.lit(0)))
+            .join(stretches, ["key", "stretch"]).withColumn("start", F.col("start") + F.col("before"))
+            .withColumn("block", F.floor(F.col("start") / block_chars))
+            .select("doc_id", "source", "block", _slot(F.col("block") * F.col("members") + F.col("turn"), "path").alias("slot"),
+                    (F.col("start") - F.col("block") * block_chars).alias("offset")))
+
+
+def mixed(documents: DataFrame, weights: DataFrame | dict[str | None, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The documents in their mixed order, with their own columns."""
     plan = mixing_plan(documents, weights, block_chars).select("doc_id", F.col("slot").alias("_slot"), F.col("offset").alias("_offset"))
     return documents.join(plan, "doc_id").orderBy("_slot", "_offset", "doc_id").drop("_slot", "_offset")
