@@ -93,36 +93,43 @@ def _turns(sources: DataFrame, weights: DataFrame) -> DataFrame:
             .select("key", "turn", "members", "path"))
 
 
+def _placed(documents: DataFrame, weights: DataFrame | dict[str | None, float], block_chars: int) -> DataFrame:
+    """The documents with their own columns and ``_block``, ``_slot`` and ``_offset``."""
+    if isinstance(weights, dict):
+        weights = documents.sparkSession.createDataFrame(pa.table(
+            {"source": pa.array(weights.keys(), pa.string()), "weight": pa.array(weights.values(), pa.float64())}))
+    # With the text, so that documents without an id or with the same one are spread as well.
+    order = F.xxhash64("doc_id", "text")
+    docs = documents.select(
+        "*", _source_key("source").alias("_key"), order.alias("_order"),
+        F.shiftrightunsigned(order, 64 - STRETCH_BITS).alias("_stretch"), _chars().alias("_chars"))
+    sums = docs.groupBy("_key", "_stretch").agg(F.sum("_chars").alias("total")).checkpoint()
+    before = F.sum("total").over(Window.partitionBy("_key").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1))
+    turns = _turns(sums.select(F.col("_key").alias("key")).distinct(), weights).select(
+        F.col("key").alias("_key"), F.col("turn").alias("_turn"), F.col("members").alias("_members"), F.col("path").alias("_path"))
+    stretches = sums.select("_key", "_stretch", F.coalesce(before, F.lit(0)).alias("_before")).join(turns, "_key")
+    within = Window.partitionBy("_key", "_stretch").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (docs.withColumn("_start", F.coalesce(F.sum("_chars").over(within), F.lit(0)))
+            .join(stretches, ["_key", "_stretch"]).withColumn("_start", F.col("_start") + F.col("_before"))
+            .withColumn("_block", F.floor(F.col("_start") / block_chars))
+            .select(*documents.columns, "_block", _slot(F.col("_block") * F.col("_members") + F.col("_turn"), "_path").alias("_slot"),
+                    (F.col("_start") - F.col("_block") * block_chars).alias("_offset")))
+
+
 def mixing_plan(documents: DataFrame, weights: DataFrame | dict[str | None, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Place every document: ``doc_id``, ``source``, ``block``, ``slot`` and ``offset``.
 
     ``weights`` has one row (``source``, ``weight``) or entry per source. Reading documents
-    by (slot, offset, doc_id) gives the mix. Within a source they come in a random but
-    repeatable order. A document belongs to the block in which it starts; an empty or null
-    text counts as one character. Sources without a weight share the smallest one; those of
-    weight 0 come after all others. No document is dropped or repeated: once a source has
-    run out, its slots stay empty. ``doc_id`` must be unique.
+    by (slot, offset) gives the mix. Within a source they come in a random but repeatable
+    order. A document belongs to the block in which it starts; an empty or null text counts
+    as one character. Sources without a weight share the smallest one; those of weight 0
+    come after all others. No document is dropped or repeated, whether its ``doc_id`` is
+    null, repeated or unique: once a source has run out, its slots stay empty.
     """
-    if isinstance(weights, dict):
-        weights = documents.sparkSession.createDataFrame(pa.table(
-            {"source": pa.array(weights.keys(), pa.string()), "weight": pa.array(weights.values(), pa.float64())}))
-    order = F.xxhash64("doc_id")
-    docs = documents.select(
-        "doc_id", "source", _source_key("source").alias("key"), order.alias("order"),
-        F.shiftrightunsigned(order, 64 - STRETCH_BITS).alias("stretch"), _chars().alias("chars"))
-    sums = docs.groupBy("key", "stretch").agg(F.sum("chars").alias("total")).checkpoint()
-    before = F.sum("total").over(Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1))
-    stretches = (sums.select("key", "stretch", F.coalesce(before, F.lit(0)).alias("before"))
-                 .join(_turns(sums.select("key").distinct(), weights), "key"))
-    within = Window.partitionBy("key", "stretch").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    return (docs.withColumn("start", F.coalesce(F.sum("chars").over(within), F.lit(0)))
-            .join(stretches, ["key", "stretch"]).withColumn("start", F.col("start") + F.col("before"))
-            .withColumn("block", F.floor(F.col("start") / block_chars))
-            .select("doc_id", "source", "block", _slot(F.col("block") * F.col("members") + F.col("turn"), "path").alias("slot"),
-                    (F.col("start") - F.col("block") * block_chars).alias("offset")))
+    return _placed(documents, weights, block_chars).select(
+        "doc_id", "source", F.col("_block").alias("block"), F.col("_slot").alias("slot"), F.col("_offset").alias("offset"))
 
 
 def mixed(documents: DataFrame, weights: DataFrame | dict[str | None, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The documents in their mixed order, with their own columns."""
-    plan = mixing_plan(documents, weights, block_chars).select("doc_id", F.col("slot").alias("_slot"), F.col("offset").alias("_offset"))
-    return documents.join(plan, "doc_id").orderBy("_slot", "_offset", "doc_id").drop("_slot", "_offset")
+    return _placed(documents, weights, block_chars).orderBy("_slot", "_offset").select(*documents.columns)
