@@ -57,6 +57,10 @@ def read_source(spark: SparkSession, root: str, name: str, fallback_root: str |
 # One cell with the comma before it: quoted with doubled quotes inside, or anything up to the next comma.
 CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
+# The rest of a quoted field up to its closing quote, and a line from the start of a field on that ends inside a quoted one.
+QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+OPENS = rf'(?:(?:"{QUOTED}"[^,]*+|(?!")[^,]*+),)*+"{QUOTED}\z'
+
 
 def _cells(record: Column) -> Column:
     """The cells of a CSV record: an empty one is null, a quoted one loses its quotes."""
@@ -77,8 +81,9 @@ def read_landed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     line 1), and ``landed_at`` the file's modification time. Empty fields are null.
 
     Fields may be quoted, with doubled quotes and line breaks inside; a line break is
-    read as a newline. Quotes may not stand in fields that are not quoted. If a file's
-    last open quote is never closed, the lines from there on are records of their own.
+    read as a newline. A quote opens a field only at its start; elsewhere in a field that is
+    not quoted it is a character like others. If a file's last open quote is never closed,
+    the lines from there on are records of their own.
 
     Files are read as text so that every split numbers its own lines in parallel. A small
     table with one row per split carries on line numbers and open quotes from split to
@@ -87,37 +92,57 @@ def read_landed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name not in LANDED_SCHEMAS:
         raise ValueError(f"unknown landing table {name!r}; expected one of {sorted(LANDED_SCHEMAS)}")
     data_fields = [f.name for f in LANDED_SCHEMAS[name].fields if f.name not in ("source_file", "line_no", "landed_at")]
-    # A line with an odd number of quotes opens or closes a field that spans lines.
-    turns = F.length(F.regexp_replace("value", '[^"]+', "")) % 2
+    # Whether a line ends inside a quoted field, if it starts outside of one and if it starts inside.
+    from_outside = F.col("value").rlike(rf"\A\ufeff?{OPENS}").cast("int")
+    from_inside = F.col("value").rlike(rf'\A{QUOTED}(?:\z|"[^,]*+,{OPENS})').cast("int")
     text = spark.read.text(path).select(
         "value",
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.monotonically_increasing_id().alias("_pos"),
-        turns.alias("_turn"),
+        from_outside.alias("_from_outside"),
+        from_inside.alias("_from_inside"),
     )
-    so_far = Window.partitionBy("source_file", "_split").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    within = text.withColumn("_row", F.count("*").over(so_far)).withColumn("_turns", F.sum("_turn").over(so_far))
+    # A line keeps the state, turns it or sets it. The state after a line is that after the last line that
+    # set it (_set, less the turns up to there) plus the turns since; without such a line, the split's first state.
+    in_order = Window.partitionBy("source_file", "_split").orderBy("_pos")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    turn = (F.col("_from_outside") > F.col("_from_inside")).cast("int")
+    within = (text.withColumn("_row", F.count("*").over(so_far)).withColumn("_turn", turn)
+              .withColumn("_turns", F.sum("_turn").over(so_far))
+              .withColumn("_closings", F.sum(1 - F.col("_from_inside")).over(so_far))
+              .withColumn("_set", F.last(F.when(F.col("_from_outside") == F.col("_from_inside"), (F.col("_from_outside") + F.col("_turns")) % 2),
+                                         ignorenulls=True).over(so_far))
+              .withColumn("_set_before", F.lag("_set").over(in_order)))
     splits = within.groupBy("source_file", "_split").agg(
-        F.max("_row").alias("_rows"), F.max("_turns").alias("_split_turns"), F.min_by("value", "_row").alias("_first"))
+        F.max("_row").alias("_rows"), F.max("_turns").alias("_split_turns"), F.max("_closings").alias("_split_closings"),
+        F.max_by("_set", "_row").alias("_split_set"), F.min_by("value", "_row").alias("_first"))
     whole = Window.partitionBy("source_file").orderBy("_split")
-    earlier, all_splits = (whole.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    earlier, up_to, all_splits = (whole.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0, Window.unboundedFollowing))
+    splits = splits.withColumn("_turns_before", F.coalesce(F.sum("_split_turns").over(earlier), F.lit(0)))
+    splits = splits.withColumn("_set_here", (F.col("_split_set") + F.col("_turns_before")) % 2)
     splits = splits.select(
         "source_file", "_split",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-        F.coalesce(F.sum("_split_turns").over(earlier), F.lit(0)).alias("_turns_before"),
-        F.sum("_split_turns").over(all_splits).alias("_all_turns"),
+        F.coalesce(F.sum("_split_closings").over(earlier), F.lit(0)).alias("_closings_before"),
+        F.sum("_split_closings").over(all_splits).alias("_all_closings"),
+        ((F.coalesce(F.last("_set_here", ignorenulls=True).over(earlier), F.lit(0)) + F.col("_turns_before")) % 2).alias("_first_state"),
+        ((F.coalesce(F.last("_set_here", ignorenulls=True).over(up_to), F.lit(0)) + F.col("_turns_before") + F.col("_split_turns")) % 2).alias("_end_state"),
         F.transform(_cells(F.regexp_replace(F.first("_first").over(all_splits), "^\ufeff", "")), lambda c: F.trim(c)).alias("_header"))
+    splits = splits.withColumn("_end_state", F.last("_end_state").over(all_splits))
+    inside = (F.coalesce("_set_before", "_first_state") + F.col("_turns") - F.col("_turn")) % 2 == 1
     lines = (within.join(splits, ["source_file", "_split"])
              .withColumn("line_no", F.col("_rows_before") + F.col("_row"))
-             .withColumn("_before", F.col("_turns_before") + F.col("_turns") - F.col("_turn"))
+             .withColumn("_inside", inside)
+             # The lines of a record that spans several have the same number of lines before them that could close a field.
+             .withColumn("_record", F.col("_closings_before") + F.col("_closings") - F.when(F.col("_inside"), 1 - F.col("_from_inside")).otherwise(0))
              .where("line_no > 1"))
-    never_closed = (F.col("_all_turns") % 2 == 1) & (F.col("_before") >= F.col("_all_turns") - 1)
-    part = ((F.col("_before") % 2 == 1) | (F.col("_turn") == 1)) & ~never_closed
+    never_closed = (F.col("_end_state") == 1) & (F.col("_record") == F.col("_all_closings"))
+    part = (F.col("_inside") | (F.col("_from_outside") == 1)) & ~never_closed
     columns = ["source_file", "line_no", "landed_at", "_header", "value"]
     pieces = F.array_sort(F.collect_list(F.struct("line_no", "value")))
-    joined = (lines.where(part).groupBy("source_file", F.floor(F.col("_before") / 2).alias("_record"))
+    joined = (lines.where(part).groupBy("source_file", "_record")
               .agg(pieces.alias("_pieces"), F.first("landed_at").alias("landed_at"), F.first("_header").alias("_header"))
               .withColumn("line_no", F.col("_pieces")[0]["line_no"])
               .withColumn("value", F.array_join("_pieces.value", "\n")))

@@ -88,3 +88,19 @@ def test_records_over_several_lines_keep_the_line_they_start_on(spark, tmp_path)
         line += 1 + year.count("\n")
     assert [(r.installation_id, r.line_no) for r in got[400:]] == [("EU900000", line), ("EU900001", line + 1)]
     assert got[-1].surrendered_tonnes == "4"
+
+
+def test_stray_quotes_inside_fields_join_no_lines(spark, tmp_path):
+    cells = {3: 'Werk 5" Nord', 40: '"two\nlines, and ""more"""', 70: 'x"', 150: '"a\n\nb"', 180: 'Werk 7" Ost'}
+    values = {40: 'two\nlines, and "more"', 150: "a\n\nb"}
+    with open(tmp_path / "allowances.csv", "w", encoding="utf-8") as f:
+        f.write("installation_id,year,allocated_tonnes,surrendered_tonnes\n")
+        f.writelines(f"EU{i:06d},{cells.get(i, i)},1,2\n" for i in range(200))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("512", previous):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            got = read_landed_csv(spark, str(tmp_path / "allowances.csv"), "allowances").orderBy("line_no").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+        assert [tuple(r)[:4] for r in got] == [(f"EU{i:06d}", values.get(i, cells.get(i, str(i))), "1", "2") for i in range(200)]
