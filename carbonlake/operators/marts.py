@@ -135,13 +135,15 @@ def country_emissions(installation_year_rows: DataFrame) -> DataFrame:
         F.sum("total_emissions_tonnes").alias("total_emissions_tonnes"),
         F.count(F.lit(1)).alias("installation_count"),
     )
+    return with_yoy_change(totals.select(
+        "country_code", "country_name", "population", "year", "total_emissions_tonnes", "installation_count",
+        safe_divide(F.col("total_emissions_tonnes"), F.col("population")).alias("emissions_per_capita")))
+
+
+def with_yoy_change(country_rows: DataFrame) -> DataFrame:
+    """Add ``yoy_pct_change``, the percent change of a country's total from its previous row, or replace it."""
     prev = F.lag("total_emissions_tonnes").over(Window.partitionBy("country_code").orderBy("year"))
-    return totals.select(
-        "country_code", "country_name", "population", "year", "total_emissions_tonnes",
-        "installation_count",
-        safe_divide(F.col("total_emissions_tonnes"), F.col("population")).alias("emissions_per_capita"),
-        pct_change_or_null(F.col("total_emissions_tonnes"), prev).alias("yoy_pct_change"),
-    )
+    return country_rows.withColumn("yoy_pct_change", pct_change_or_null(F.col("total_emissions_tonnes"), prev))
 
 
 def sector_trends(installation_year_rows: DataFrame) -> DataFrame:

@@ -134,6 +134,26 @@ def emissions_forecast(country_rows: DataFrame, horizon_years: int = 5, min_hist
     return forecast(fits, "country_code", horizon_years, min_history_years)
 
 
+def forecast_backtest(country_rows: DataFrame, horizon_years: int = 5, min_history_years: int = 4) -> DataFrame:
+    """How well forecasts from each past year would have met the country's later totals, by years ahead.
+
+    Every row of a country with at least ``min_history_years`` rows up to it is an origin. Each origin's forecast
+    is fitted on the rows up to it alone, and compared with the actual totals of the next ``horizon_years`` years;
+    years without a row are left out. One row per country and horizon with a comparison. A country has at most one
+    row per year, so pairing origins with earlier rows stays small.
+    """
+    actual = country_rows.select("country_code", "year", "total_emissions_tonnes")
+    origins = actual.select("country_code", F.col("year").alias("origin"))
+    known = actual.join(origins, "country_code").where("year <= origin")
+    series = ["country_code", "origin"]
+    predicted = forecast(linear_trend(known, series), series, horizon_years, min_history_years)
+    total = F.col("total_emissions_tonnes")
+    return predicted.join(actual, ["country_code", "year"]).groupBy("country_code", (F.col("year") - F.col("origin")).alias("horizon")).agg(
+        F.count("*").alias("comparisons"),
+        F.avg(F.abs(total - F.col("forecast_tonnes"))).alias("mean_abs_error_tonnes"),
+        F.count_if(total.between(F.col("lower_band"), F.col("upper_band"))).alias("in_band"))
+
+
 def country_zscores(country_rows: DataFrame, window: int = 3) -> DataFrame:
     """Per country-year: total, change and its rolling z-score."""
     base = country_rows.select("country_code", "year", "total_emissions_tonnes")

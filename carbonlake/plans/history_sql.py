@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from carbonlake.plans.loaded_sql import LANDING_DESC, num, repair, with_loaded
 
-_VERSIONS = f"""batch_rows AS (
+VERSIONS_CTES = f"""batch_rows AS (
   SELECT installation_id, {repair('name')} AS installation_name, country_code, sector,
          {num('latitude')} AS latitude, {num('longitude')} AS longitude, landed_at
   FROM flagged_installations WHERE len(failed_rules) = 0
@@ -27,7 +27,7 @@ history AS (
   SELECT *, lead(valid_from) OVER (PARTITION BY installation_id ORDER BY valid_from) AS valid_to FROM versions
 )"""
 
-SNAPSHOT_INSTALLATIONS_SQL = with_loaded("SELECT * FROM history", _VERSIONS)
+SNAPSHOT_INSTALLATIONS_SQL = with_loaded("SELECT * FROM history", VERSIONS_CTES)
 
 REGISTRY_CHANGES_SQL = with_loaded("""
 SELECT installation_id, changed_at, old_installation_name, old_country_code, old_sector,
@@ -42,4 +42,4 @@ FROM (
          lag(sector) OVER w AS old_sector, installation_name AS new_installation_name,
          country_code AS new_country_code, sector AS new_sector, row_number() OVER w AS n
   FROM history WINDOW w AS (PARTITION BY installation_id ORDER BY valid_from)
-) WHERE n > 1""", _VERSIONS)
+) WHERE n > 1""", VERSIONS_CTES)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,20 @@ def ingest_table(spark: SparkSession, landing_root: str, table: str, warehouse:
     return warehouse.replace(LOADERS[table](lines, run_ts, flagged), "raw", table)
 
 
+def ingest_landing(spark: SparkSession, landing_root: str, warehouse: Warehouse, dead_letter: DeadLetterTable,
+                   run_ts: str | dt.datetime = DEFAULT_RUN_TS, fallback_root: str | None = None) -> DataFrame:
+    """Load all three landing tables, of Parquet or CSV files, and return the rows that are stored then.
+
+    One row per loaded row: ``table_name`` and the columns of the three tables, null where a table lacks one.
+    """
+    for table in LOADED_SCHEMAS:
+        ingest_table(spark, landing_root, table, warehouse, dead_letter, run_ts, fallback_root=fallback_root)
+    stored = [warehouse.read("raw", table, schema).withColumn("table_name", F.lit(table)) for table, schema in LOADED_SCHEMAS.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stored)
+    return rows.select("table_name", "installation_id", "year", "activity_type", "name", "country_code", "sector", "latitude",
+                       "longitude", "verified_tonnes", "reporting_date", "allocated_tonnes", "surrendered_tonnes", "_source_file")
+
+
 def load_country_codes(spark: SparkSession, landing_root: str, warehouse: Warehouse, fallback_root: str | None = None) -> int:
     """Replace the stored country lookup with the landed one, unchanged; returns its row count."""
     return warehouse.replace(read_country_codes(spark, landing_root, fallback_root), "raw", "country_codes")

@@ -87,7 +87,7 @@ def run_emissions_per_capita(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_installation_count(spark: SparkSession, root: str) -> DataFrame:
     """Estimated emitting installations per country and year."""
-    return marts.approx_installation_count(Ledger(spark, root).emissions_joined)
+    return marts.approx_installation_count(Ledger(spark, root).installation_years)
 
 
 def run_country_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -100,6 +100,11 @@ def run_emissions_forecast(spark: SparkSession, root: str) -> DataFrame:
     return Ledger(spark, root).emissions_forecast
 
 
+def run_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Errors that country forecasts from past years would have had, by years ahead."""
+    return timeseries.forecast_backtest(Ledger(spark, root, reuse={"country_emissions"}).country_emissions)
+
+
 def run_rolling_zscore(spark: SparkSession, root: str) -> DataFrame:
     """Rolling z-scores of country emission changes."""
     return Ledger(spark, root).country_zscores

@@ -12,6 +12,16 @@ INGESTED_INSTALLATIONS_SQL = with_loaded("SELECT * FROM loaded_installations")
 INGESTED_EMISSIONS_SQL = with_loaded("SELECT * FROM loaded_emissions")
 INGESTED_ALLOWANCES_SQL = with_loaded("SELECT * FROM loaded_allowances")
 
+LOADED_ROWS_SQL = with_loaded("""
+SELECT 'installations' AS table_name, installation_id, CAST(NULL AS INTEGER) AS year, CAST(NULL AS VARCHAR) AS activity_type,
+       name, country_code, sector, latitude, longitude, CAST(NULL AS DOUBLE) AS verified_tonnes, CAST(NULL AS DATE) AS reporting_date,
+       CAST(NULL AS DOUBLE) AS allocated_tonnes, CAST(NULL AS DOUBLE) AS surrendered_tonnes, _source_file
+FROM loaded_installations
+UNION ALL SELECT 'emissions', installation_id, year, activity_type, NULL, NULL, NULL, NULL, NULL, verified_tonnes, reporting_date,
+       NULL, NULL, _source_file FROM loaded_emissions
+UNION ALL SELECT 'allowances', installation_id, year, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       allocated_tonnes, surrendered_tonnes, _source_file FROM loaded_allowances""")
+
 UPSERTED_ALLOWANCES_SQL = with_loaded(
     "SELECT installation_id, year, allocated_tonnes, surrendered_tonnes, _source_file FROM loaded_allowances")
 STREAMED_EMISSION_REPORTS_SQL = with_loaded(
@@ -139,6 +149,14 @@ FROM fit CROSS JOIN (SELECT unnest([1, 2, 3, 4, 5]) AS h) WHERE n_years >= 4"""
 COUNTRY_TREND_SQL = with_loaded(
     "SELECT country_code, n_years, slope, intercept, stderr FROM fit", fit_ctes(COUNTRY_SERIES_SQL, "country_code"))
 EMISSIONS_FORECAST_SQL = with_loaded(forecast_select("country_code"), fit_ctes(COUNTRY_SERIES_SQL, "country_code"))
+_ORIGINS = """SELECT o.country_code || '/' || CAST(o.year AS VARCHAR) AS origin, CAST(r.year AS DOUBLE) AS x, r.total_emissions_tonnes AS y
+FROM country_emissions_mart o JOIN country_emissions_mart r ON r.country_code = o.country_code AND r.year <= o.year"""
+FORECAST_BACKTEST_SQL = with_loaded(f"""
+SELECT a.country_code, a.year - CAST(split_part(origin, '/', 2) AS INTEGER) AS horizon, count(*) AS comparisons,
+       avg(abs(a.total_emissions_tonnes - forecast_tonnes)) AS mean_abs_error_tonnes,
+       count(*) FILTER (WHERE a.total_emissions_tonnes BETWEEN lower_band AND upper_band) AS in_band
+FROM ({forecast_select("origin")}) f JOIN country_emissions_mart a ON a.country_code = split_part(origin, '/', 1) AND a.year = f.year
+GROUP BY ALL""", fit_ctes(_ORIGINS, "origin"))
 INSTALLATION_TREND_SQL = with_loaded(
     "SELECT installation_id, n_years, slope, intercept, stderr FROM fit",
     fit_ctes(INSTALLATION_SERIES_SQL, "installation_id"))

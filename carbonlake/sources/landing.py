@@ -9,14 +9,22 @@ identical rows with the same ``(source_file, line_no)``.
 
 from __future__ import annotations
 
+import csv
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carbonlake.schemas import COUNTRY_CODES_SCHEMA, LANDED_SCHEMAS, REJECTED_ROWS_SCHEMA
 
 
+# Files whose header is read at the same time.
+HEADER_READERS = 16
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a named table under a data root (``<root>/<name>.parquet``)."""
     return os.path.join(root, f"{name}.parquet")
@@ -54,101 +62,75 @@ def read_source(spark: SparkSession, root: str, name: str, fallback_root: str |
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(path)
 
 
-# One cell with the comma before it: quoted with doubled quotes inside, or anything up to the next comma.
-CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
-
-# The rest of a quoted field up to its closing quote, and a line from the start of a field on that ends inside a quoted one.
-QUOTED = r'[^"]*+(?:""[^"]*+)*+'
-OPENS = rf'(?:(?:"{QUOTED}"[^,]*+|(?!")[^,]*+),)*+"{QUOTED}\z'
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Files under ``path``, grouped by the column names in their first line."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = there.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    listing = fs.listFiles(there, True)
+    files = []
+    while listing.hasNext():
+        file = listing.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            files.append(file)
+
+    def header(file) -> tuple[str, ...]:
+        lines = spark._jvm.java.util.Scanner(fs.open(file), "UTF-8")
+        try:
+            first = lines.nextLine() if lines.hasNextLine() else ""
+        finally:
+            lines.close()
+        return tuple(name.strip() for name in next(csv.reader([first.removeprefix("\ufeff")]), []))
+
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for file, names in zip(files, pool.map(header, files)):
+            if names:
+                by_header.setdefault(names, []).append(file.toString())
+    return by_header
 
 
-def _cells(record: Column) -> Column:
-    """The cells of a CSV record: an empty one is null, a quoted one loses its quotes."""
-    def plain(cell: Column) -> Column:
-        quoted = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.rlike(r'(?s)\A".*"\z'), quoted).when(cell != "", cell)
+def read_landed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read landed CSV files (a file, or a folder of files) of a named table as all-text lines.
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), 1), plain)
+    Each file's first line is its header, and columns are taken by their header name, so files
+    may order them differently; a declared column a file lacks is null and other columns are
+    ignored. Fields may be quoted, with doubled quotes, commas and line breaks inside, and come back
+    as they are, outer spaces included. Empty fields are null. A quote that is never closed takes the rest of the
+    file into its field, so that a load rejects that record whole.
 
+    Lineage comes from the files' own ``source_file``, ``line_no`` and ``landed_at`` columns. Where a
+    file lacks one, it is the file's path, the line on which the record starts (the header being line 1)
+    or the file's modification time.
 
-def read_landed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read landed CSV files of a named table as all-text lines with exact line numbers.
-
-    Each file's first line is its header, and columns are taken by their
-    header name, so files may order them differently; a declared column a file
-    lacks is null and extra columns are ignored. ``source_file`` is the file path,
-    ``line_no`` the line in that file on which the record starts (the header is
-    line 1), and ``landed_at`` the file's modification time. Empty fields are null.
-
-    Fields may be quoted, with doubled quotes and line breaks inside; a line break is
-    read as a newline. A quote opens a field only at its start; elsewhere in a field that is
-    not quoted it is a character like others. If a file's last open quote is never closed,
-    the lines from there on are records of their own.
-
-    Files are read as text so that every split numbers its own lines in parallel. A small
-    table with one row per split carries on line numbers and open quotes from split to
-    split, and brings the file's header. Only the lines of records that span several are gathered.
+    Spark reads every file whole in one task, as a line break may lie inside a field; large tables should land as
+    many files. The caller reads only the first line of each.
     """
     if name not in LANDED_SCHEMAS:
         raise ValueError(f"unknown landing table {name!r}; expected one of {sorted(LANDED_SCHEMAS)}")
-    data_fields = [f.name for f in LANDED_SCHEMAS[name].fields if f.name not in ("source_file", "line_no", "landed_at")]
-    # Whether a line ends inside a quoted field, if it starts outside of one and if it starts inside.
-    from_outside = F.col("value").rlike(rf"\A\ufeff?{OPENS}").cast("int")
-    from_inside = F.col("value").rlike(rf'\A{QUOTED}(?:\z|"[^,]*+,{OPENS})').cast("int")
-    text = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("_pos"),
-        from_outside.alias("_from_outside"),
-        from_inside.alias("_from_inside"),
-    )
-    # A line keeps the state, turns it or sets it. The state after a line is that after the last line that
-    # set it (_set, less the turns up to there) plus the turns since; without such a line, the split's first state.
-    in_order = Window.partitionBy("source_file", "_split").orderBy("_pos")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    turn = (F.col("_from_outside") > F.col("_from_inside")).cast("int")
-    within = (text.withColumn("_row", F.count("*").over(so_far)).withColumn("_turn", turn)
-              .withColumn("_turns", F.sum("_turn").over(so_far))
-              .withColumn("_closings", F.sum(1 - F.col("_from_inside")).over(so_far))
-              .withColumn("_set", F.last(F.when(F.col("_from_outside") == F.col("_from_inside"), (F.col("_from_outside") + F.col("_turns")) % 2),
-                                         ignorenulls=True).over(so_far))
-              .withColumn("_set_before", F.lag("_set").over(in_order)))
-    splits = within.groupBy("source_file", "_split").agg(
-        F.max("_row").alias("_rows"), F.max("_turns").alias("_split_turns"), F.max("_closings").alias("_split_closings"),
-        F.max_by("_set", "_row").alias("_split_set"), F.min_by("value", "_row").alias("_first"))
-    whole = Window.partitionBy("source_file").orderBy("_split")
-    earlier, up_to, all_splits = (whole.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0, Window.unboundedFollowing))
-    splits = splits.withColumn("_turns_before", F.coalesce(F.sum("_split_turns").over(earlier), F.lit(0)))
-    splits = splits.withColumn("_set_here", (F.col("_split_set") + F.col("_turns_before")) % 2)
-    splits = splits.select(
-        "source_file", "_split",
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-        F.coalesce(F.sum("_split_closings").over(earlier), F.lit(0)).alias("_closings_before"),
-        F.sum("_split_closings").over(all_splits).alias("_all_closings"),
-        ((F.coalesce(F.last("_set_here", ignorenulls=True).over(earlier), F.lit(0)) + F.col("_turns_before")) % 2).alias("_first_state"),
-        ((F.coalesce(F.last("_set_here", ignorenulls=True).over(up_to), F.lit(0)) + F.col("_turns_before") + F.col("_split_turns")) % 2).alias("_end_state"),
-        F.transform(_cells(F.regexp_replace(F.first("_first").over(all_splits), "^\ufeff", "")), lambda c: F.trim(c)).alias("_header"))
-    splits = splits.withColumn("_end_state", F.last("_end_state").over(all_splits))
-    inside = (F.coalesce("_set_before", "_first_state") + F.col("_turns") - F.col("_turn")) % 2 == 1
-    lines = (within.join(splits, ["source_file", "_split"])
-             .withColumn("line_no", F.col("_rows_before") + F.col("_row"))
-             .withColumn("_inside", inside)
-             # The lines of a record that spans several have the same number of lines before them that could close a field.
-             .withColumn("_record", F.col("_closings_before") + F.col("_closings") - F.when(F.col("_inside"), 1 - F.col("_from_inside")).otherwise(0))
-             .where("line_no > 1"))
-    never_closed = (F.col("_end_state") == 1) & (F.col("_record") == F.col("_all_closings"))
-    part = (F.col("_inside") | (F.col("_from_outside") == 1)) & ~never_closed
-    columns = ["source_file", "line_no", "landed_at", "_header", "value"]
-    pieces = F.array_sort(F.collect_list(F.struct("line_no", "value")))
-    joined = (lines.where(part).groupBy("source_file", "_record")
-              .agg(pieces.alias("_pieces"), F.first("landed_at").alias("landed_at"), F.first("_header").alias("_header"))
-              .withColumn("line_no", F.col("_pieces")[0]["line_no"])
-              .withColumn("value", F.array_join("_pieces.value", "\n")))
-    records = lines.where(~part).select(columns).unionAll(joined.select(columns)).withColumn("_cells", _cells(F.col("value")))
-    picked = [F.get("_cells", F.array_position("_header", c).cast("int") - 1).alias(c) for c in data_fields]
-    return records.select(*picked, "source_file", F.col("line_no").cast("long").alias("line_no"), "landed_at")
+    declared = LANDED_SCHEMAS[name]
+    parts = [_with_header(spark, files, header, declared) for header, files in _headers(spark, path).items()]
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], declared)
+
+
+def _with_header(spark: SparkSession, files: list[str], header: tuple[str, ...], declared: T.StructType) -> DataFrame:
+    """Lines of files that share one header, with the declared columns."""
+    at = {column: header.index(column) for column in declared.fieldNames() if column in header}
+    positional = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
+    rows = (spark.read.schema(positional)
+            .csv(files, header=True, multiLine=True, quote='"', escape='"', enforceSchema=True,
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified")))
+    derived = {"source_file": F.col("file"), "landed_at": F.col("modified")}
+    if "line_no" not in at:
+        # A file is read in order by one task, so ids rise from record to record; it is then no larger a group than a task.
+        breaks = sum((F.length(c) - F.length(F.replace(c, F.lit("\n"))) for c in (F.coalesce(f"c{i}", F.lit("")) for i in range(len(header)))), F.lit(0))
+        so_far = Window.partitionBy("file").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+        rows = (rows.withColumn("id", F.monotonically_increasing_id()).withColumn("breaks", breaks)
+                .withColumn("next_line", F.sum(F.col("breaks") + 1).over(so_far) + 2))
+        derived["line_no"] = F.col("next_line") - F.col("breaks") - 1
+    return rows.select(*[
+        (F.nullif(F.col(f"c{at[f.name]}"), F.lit("")) if f.name in at else derived.get(f.name, F.lit(None)))
+        .cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
 def read_country_codes(spark: SparkSession, root: str, fallback_root: str | None = None) -> DataFrame:

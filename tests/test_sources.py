@@ -11,7 +11,7 @@ from carbonlake.plans.workspace import dead_letter_for
 from carbonlake.schemas import LANDED_SCHEMAS
 from carbonlake.sources.landing import read_landed_csv, read_source
 from carbonlake.sources.warehouse import Warehouse
-from tests.landed import emission, installation, lines
+from tests.landed import allowance, emission, installation, lines
 
 
 def test_unknown_table_is_refused(spark, sf001):
@@ -86,8 +86,9 @@ def test_records_over_several_lines_keep_the_line_they_start_on(spark, tmp_path)
         assert tuple(row)[:4] == (iid, year or None, allocated or None, surrendered or None)
         assert row.line_no == line
         line += 1 + year.count("\n")
-    assert [(r.installation_id, r.line_no) for r in got[400:]] == [("EU900000", line), ("EU900001", line + 1)]
-    assert got[-1].surrendered_tonnes == "4"
+    # Nothing after a quote that is never closed is lost: the record holds it, and fails its contract.
+    assert [(r.installation_id, r.line_no) for r in got[400:]] == [("EU900000", line)]
+    assert got[-1].year.strip('"') == "never closed,1,2\nEU900001,2021,3,4\n"
 
 
 def test_stray_quotes_inside_fields_join_no_lines(spark, tmp_path):
@@ -104,3 +105,18 @@ def test_stray_quotes_inside_fields_join_no_lines(spark, tmp_path):
         finally:
             spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
         assert [tuple(r)[:4] for r in got] == [(f"EU{i:06d}", values.get(i, cells.get(i, str(i))), "1", "2") for i in range(200)]
+
+
+def test_lineage_columns_and_exact_text_of_csv_files_are_kept(spark, tmp_path):
+    # Made-up fields: every character that CSV treats specially, and both kinds of line break.
+    odd = [' padded ', 'a\r\nb', 'a\nb', '"', 'x,"y",z', "back\\slash", "NA", "", None]
+    rows = [allowance(iid=f"EU{i:06d}", year=text, line_no=7 * i + 2, source_file=f"landing/{i % 2}.csv") for i, text in enumerate(odd)]
+    want = lines(spark, "allowances", rows)
+    names = want.columns
+    records = [[str(v) if v is not None else "" for v in r] for r in want.collect()]
+    folder = tmp_path / "allowances.csv"
+    folder.mkdir()
+    _write_csv(folder / "a.csv", names, records[:4])
+    _write_csv(folder / "b.csv", names[::-1], [r[::-1] for r in records[4:]])
+    got = sorted(tuple(r) for r in read_source(spark, str(tmp_path), "allowances").collect())
+    assert got == sorted(tuple(None if v == "" else v for v in r) for r in want.collect())
