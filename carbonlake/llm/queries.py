@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from carbonlake.llm import (
     decontamination,
+    fill_in_middle,
     language_id,
     lm_scoring,
     mixing,
     near_duplicates,
+    prefix_trie,
     quality_classifier,
     quality_rules,
+    repeated_text,
     sharding,
     token_counts,
     toxicity,
@@ -91,3 +94,26 @@ def run_lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _fold(7) == 2
     scored = lm_scoring.score_texts(_table(spark, folder, "documents").withColumn("learn", ~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def run_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and checksum of every document's fill-in-the-middle text, and of the document rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    rebuilt = fill_in_middle.restored(F.col("form"), F.col("output"))
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def run_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in strings of 400 bytes found elsewhere too, and a checksum of the rest."""
+    return repeated_text.without_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def prefix_trie_report(conversations: DataFrame) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a checksum of the conversations that end there."""
+    nodes, endings = prefix_trie.prefix_trie(conversations)
+    both = nodes.join(prefix_trie.ending_digests(endings), prefix_trie.NODE, "left")
+    longs = [F.col(c).cast("long").alias(c) for c in ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves")]
+    return both.select(*longs, F.col("saved_bytes").cast("long").alias("saved_tokens"),
+                       F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
