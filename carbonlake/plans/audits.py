@@ -1,11 +1,11 @@
-"""Jobs that explain a load: the fate of every line, what was rejected and why, and what later news changed."""
+"""Jobs that explain a load and its figures: the fate of every line, later revisions, and what is missing or moved emissions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonlake.operators import loading, reconciliation, revisions
+from carbonlake.operators import insights, loading, reconciliation, revisions
 from carbonlake.plans.history import run_snapshot_installations
 from carbonlake.plans.ingest import ingest_table
 from carbonlake.plans.ledger import Ledger
@@ -41,3 +41,20 @@ def run_emissions_vintages(spark: SparkSession, root: str) -> DataFrame:
 def run_reclassified_emissions(spark: SparkSession, root: str) -> DataFrame:
     """Emissions per country, sector and year, and what later changes of the registry moved."""
     return revisions.reclassified_emissions(Ledger(spark, root).emissions, run_snapshot_installations(spark, root))
+
+
+def run_emissions_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's change in emissions by the installations that started, stopped, rose or fell."""
+    return insights.emissions_drivers(Ledger(spark, root, reuse={"installation_years"}).installation_years)
+
+
+def run_surrender_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    """Surrendered allowances against verified emissions over the years, and since when an installation is short."""
+    ledger = Ledger(spark, root)
+    return insights.surrender_shortfall(ledger.allowances, ledger.emissions, ledger.installations)
+
+
+def run_missing_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Reports missing from otherwise continuous series, with an estimate and the reason."""
+    ledger = Ledger(spark, root, reuse={"emissions"})
+    return insights.missing_reports(ledger.emissions, ledger.flagged_emissions, ledger.installations)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from carbonlake.plans.history_sql import VERSIONS_CTES
-from carbonlake.plans.loaded_sql import LANDING_DESC, with_loaded
+from carbonlake.plans.loaded_sql import LANDING_DESC, num, with_loaded
 
 _KEYS = {"installations": "installation_id", "emissions": "installation_id, year, activity_type", "allowances": "installation_id, year"}
 _FATES = "\nUNION ALL\n".join(f"""SELECT '{table}' AS table_name, source_file, max(landed_at) AS last_landed_at, count(*) AS deliveries,
@@ -47,3 +47,44 @@ placed AS (SELECT e.year, e.verified_tonnes AS tonnes,
            (SELECT arg_min({'country_code': country_code, 'sector': sector}, valid_from) FROM history h
             WHERE h.installation_id = e.installation_id)) AS was
   FROM loaded_emissions e WHERE e.installation_id IN (SELECT installation_id FROM history))""")
+
+EMISSIONS_DRIVERS_SQL = with_loaded("""
+SELECT country_code, year, previous_year, sum(change) AS change_tonnes,
+       coalesce(sum(change) FILTER (WHERE before IS NULL), 0) AS started_tonnes,
+       coalesce(sum(change) FILTER (WHERE now IS NULL), 0) AS stopped_tonnes,
+       coalesce(sum(change) FILTER (WHERE now > before), 0) AS increase_tonnes,
+       coalesce(sum(change) FILTER (WHERE now < before), 0) AS decrease_tonnes,
+       first(installation_id ORDER BY abs(change) DESC, installation_id) AS largest_driver
+FROM (SELECT y.country_code, y.year, y.previous_year, i.installation_id, a.total_emissions_tonnes AS now, b.total_emissions_tonnes AS before,
+             coalesce(now, 0) - coalesce(before, 0) AS change
+      FROM (SELECT country_code, year, lag(year) OVER (PARTITION BY country_code ORDER BY year) AS previous_year FROM country_emissions_mart) y
+      JOIN loaded_installations i USING (country_code)
+      LEFT JOIN installation_year_totals a ON a.installation_id = i.installation_id AND a.year = y.year
+      LEFT JOIN installation_year_totals b ON b.installation_id = i.installation_id AND b.year = y.previous_year
+      WHERE previous_year IS NOT NULL AND (a.year IS NOT NULL OR b.year IS NOT NULL))
+GROUP BY ALL""")
+
+SURRENDER_SHORTFALL_SQL = with_loaded("""
+SELECT b.installation_id, b.country_code, b.year, b.surrendered_tonnes, b.verified_tonnes, b.balance_tonnes,
+       CASE WHEN short THEN (SELECT min(year) FROM balances s WHERE s.installation_id = b.installation_id AND s.short AND s.year <= b.year
+         AND NOT EXISTS (SELECT 1 FROM balances l WHERE l.installation_id = b.installation_id AND NOT l.short AND l.year > s.year AND l.year < b.year)) END AS short_since
+FROM balances b""", """
+years AS (SELECT installation_id, year, sum(surrendered) AS surrendered_tonnes, sum(verified) AS verified_tonnes
+  FROM (SELECT installation_id, year, surrendered_tonnes AS surrendered, 0 AS verified FROM loaded_allowances
+        UNION ALL SELECT installation_id, year, 0, verified_tonnes FROM loaded_emissions) GROUP BY ALL),
+balances AS (SELECT installation_id, country_code, year, surrendered_tonnes, verified_tonnes,
+    sum(surrendered_tonnes - verified_tonnes) OVER (PARTITION BY installation_id ORDER BY year) AS balance_tonnes, balance_tonnes < -0.01 AS short
+  FROM years JOIN loaded_installations USING (installation_id))""")
+
+MISSING_REPORTS_SQL = with_loaded(f"""
+SELECT m.installation_id, m.activity_type, m.year, i.country_code,
+       before + (after - before) * (m.year - from_year) / (to_year - from_year) AS estimated_tonnes,
+       CASE WHEN EXISTS (SELECT 1 FROM loaded_emissions r WHERE r.installation_id = m.installation_id AND r.year = m.year
+                         AND lower(trim(r.activity_type)) = lower(trim(m.activity_type))) THEN 'respelled'
+            WHEN EXISTS (SELECT 1 FROM flagged_emissions f WHERE len(failed_rules) > 0 AND f.installation_id = m.installation_id
+                         AND f.activity_type = m.activity_type AND trunc({num('f.year')}) = m.year) THEN 'rejected'
+            ELSE 'not landed' END AS cause
+FROM (SELECT *, CAST(unnest(range(from_year + 1, to_year)) AS INTEGER) AS year FROM (
+        SELECT installation_id, activity_type, year AS from_year, lead(year) OVER w AS to_year, verified_tonnes AS before, lead(verified_tonnes) OVER w AS after
+        FROM loaded_emissions WINDOW w AS (PARTITION BY installation_id, activity_type ORDER BY year))) m
+LEFT JOIN loaded_installations i USING (installation_id)""")

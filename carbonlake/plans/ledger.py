@@ -15,8 +15,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonlake.operators import loading, marts, timeseries, validation
-from carbonlake.plans.workspace import written_once
-from carbonlake.sources.landing import read_country_codes, read_rejected_rows, read_source
+from carbonlake.plans.workspace import warehouse_for
+from carbonlake.sources.landing import landing_state, read_country_codes, read_rejected_rows, read_source
+from carbonlake.sources.warehouse import run_key, write_once
 
 # Run time stamped on loaded rows and as-of date of checks when a job is not given one:
 # the first moment after the landing window closes.
@@ -29,11 +30,11 @@ class Ledger:
 
     Tables named in ``reuse`` (any of ``installations``, ``emissions``,
     ``allowances``, ``installation_years``, ``country_emissions``,
-    ``top_emitters``, ``compliance_gap``) are
-    written once as Parquet to the shared folder the first time they are used.
-    Jobs that read such a table through several differently pruned branches, such
-    as the quality summary, then scan only the columns each needs instead of
-    recomputing the table per branch.
+    ``top_emitters``, ``compliance_gap``) are stored as Parquet in the warehouse
+    the first time they are used, and read from there by every later job until
+    other files land. Jobs that read such a table through several differently
+    pruned branches, such as the quality summary, then scan only the columns each
+    needs instead of recomputing the table per branch.
     """
 
     def __init__(self, spark: SparkSession, root: str,
@@ -48,7 +49,12 @@ class Ledger:
     def _shared(self, name: str, df: DataFrame) -> DataFrame:
         if name not in self.reuse:
             return df
-        return written_once(df)
+        folder, _ = write_once(df, warehouse_for(self.spark, self.root).path("derived", name), f"of={self._landing_key}")
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    @cached_property
+    def _landing_key(self) -> str:
+        return run_key(landing_state(self.spark, self.root), self.run_ts)
 
     # -- landed
     def lines(self, name: str) -> DataFrame:

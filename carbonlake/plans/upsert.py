@@ -24,7 +24,7 @@ from carbonlake.operators.ordering import keep_greatest
 from carbonlake.operators.validation import failing_lines, flag_allowances, passing_lines
 from carbonlake.plans.ingest import quarantine
 from carbonlake.plans.ledger import DEFAULT_RUN_TS
-from carbonlake.plans.workspace import dead_letter_for, warehouse_for
+from carbonlake.plans.workspace import dead_letter_for, shared_dir, warehouse_for
 from carbonlake.sources.landing import read_source
 from carbonlake.sources.warehouse import (
     DeadLetterTable,
@@ -66,25 +66,47 @@ def merge_allowances(current: DataFrame | None, file_lines: DataFrame) -> DataFr
     return latest_rows(rows)
 
 
+def _landed_files(lines: DataFrame) -> DataFrame:
+    """Each file in ``lines`` with the number of its lines there and a checksum of which they are."""
+    return lines.select("source_file", "line_no").distinct().groupBy("source_file").agg(
+        F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line_no")).alias("checksum"))
+
+
+def _merged(spark: SparkSession, table_dir: str, kind: str, schema: str) -> DataFrame:
+    """Rows that merges left in folders of one kind."""
+    folders = committed_folders(spark, table_dir, f"{kind}=").values()
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*[os.path.join(table_dir, folder) for folder in folders])
+
+
 def merge_landed(allowance_lines: DataFrame, table_dir: str, dead_letter: DeadLetterTable,
                  run_ts=DEFAULT_RUN_TS) -> int:
-    """Quarantine invalid lines and write the valid ones that no delta holds yet as one new delta.
+    """Merge each landed file that was not merged before; returns the number of valid lines written.
 
-    A line is known by its file and line number. Returns the number of lines written, 0 when all
-    were merged before.
+    Every merge leaves a delta with its lines and a short list of the files they came from. Files on an earlier list
+    with the same lines are skipped, and other files on one have their lines compared with those merged; a file that
+    is on none is taken whole. So a merge reads the new files and the lists, not the table. Invalid lines are quarantined.
     """
     spark = allowance_lines.sparkSession
-    quarantine(dead_letter, {"allowances": failing_lines(flag_allowances(allowance_lines))}, run_ts, "merge-allowances")
-    rows = typed_allowances(allowance_lines)
-    deltas = committed_folders(spark, table_dir, "delta=")
-    if deltas:
-        merged = spark.read.parquet(*[os.path.join(table_dir, folder) for folder in deltas.values()])
-        rows = rows.join(merged.select("_source_file", "_line_no"), ["_source_file", "_line_no"], "left_anti")
-        if rows.isEmpty():
-            return 0
+    shared_dir(spark)
+    known = _merged(spark, table_dir, "files", "source_file string, lines bigint, checksum bigint")
+    news = _landed_files(allowance_lines).join(known, ["source_file", "lines", "checksum"], "left_anti")
+    news = news.join(known.select("source_file", F.lit(True).alias("partly")).distinct(), "source_file", "left").checkpoint()
+    if news.isEmpty():
+        return 0
+    failing = failing_lines(flag_allowances(allowance_lines.join(news, "source_file", "left_semi")))
+    quarantine(dead_letter, {"allowances": failing}, run_ts, "merge-allowances")
+    rows = typed_allowances(allowance_lines.join(news.where("partly is null"), "source_file", "left_semi"))
+    changed = news.where("partly").select("source_file")
+    if not changed.isEmpty():
+        merged = _merged(spark, table_dir, "delta", "_source_file string, _line_no bigint").join(changed.withColumnRenamed("source_file", "_source_file"), "_source_file", "left_semi")
+        more = typed_allowances(allowance_lines.join(changed, "source_file", "left_semi"))
+        rows = rows.unionAll(more.join(merged, ["_source_file", "_line_no"], "left_anti").select(rows.columns))
     name = uuid.uuid4().hex
     obs = Observation(f"merged_{name}")
     write_once(rows.select(*STORED_COLUMNS), table_dir, f"delta={name}", observe=obs)
+    write_once(news.drop("partly"), table_dir, f"files={name}")
     return int(obs.get["rows"])
 
 

@@ -62,19 +62,32 @@ def read_source(spark: SparkSession, root: str, name: str, fallback_root: str |
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(path)
 
 
-def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Files under ``path``, grouped by the column names in their first line."""
+def _files(spark: SparkSession, path: str) -> list:
+    """Status of every data file at or under ``path``."""
     there = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = there.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    listing = fs.listFiles(there, True)
+    listing = there.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listFiles(there, True)
     files = []
     while listing.hasNext():
-        file = listing.next().getPath()
-        if not file.getName().startswith(("_", ".")):
+        file = listing.next()
+        if not file.getPath().getName().startswith(("_", ".")):
             files.append(file)
+    return files
+
+
+def landing_state(spark: SparkSession, root: str) -> str:
+    """A text that changes when any landed file is added, replaced or removed."""
+    places = [_located(spark, name, root, None) for name in (*LANDED_SCHEMAS, "country_codes")]
+    files = [f for place in places if path_exists(spark, place) for f in _files(spark, place)]
+    return " ".join(sorted(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}" for f in files))
+
+
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Files under ``path``, grouped by the column names in their first line."""
+    files = [f.getPath() for f in _files(spark, path)]
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
 
     def header(file) -> tuple[str, ...]:
-        lines = spark._jvm.java.util.Scanner(fs.open(file), "UTF-8")
+        lines = spark._jvm.java.util.Scanner(file.getFileSystem(hadoop).open(file), "UTF-8")
         try:
             first = lines.nextLine() if lines.hasNextLine() else ""
         finally:

@@ -198,6 +198,14 @@ def test_merging_files_matches_full_ingest(spark, tmp_path):
                                                                                 ("EU000002", 50.0)}
 
 
+def test_a_file_merged_in_parts_loses_no_line(spark, tmp_path):
+    df = lines(spark, "allowances", [allowance(f"EU00000{i}", line_no=i) for i in range(1, 7)])
+    table, dead = str(tmp_path / "merged"), DeadLetterTable(spark, str(tmp_path / "rejected"))
+    parts = [df.where("line_no <= 3"), df.where("line_no > 3"), df.where("line_no <= 3"), df]
+    assert [upsert.merge_landed(part, table, dead) for part in parts] == [3, 3, 0, 0]
+    assert upsert.current_allowances(spark, table).count() == 6
+
+
 def test_file_merges_are_idempotent_and_quarantine_once(spark, tmp_path):
     t1, t2 = dt.datetime(2020, 5, 4), dt.datetime(2021, 5, 3)
     df = lines(spark, "allowances", [

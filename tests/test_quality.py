@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from carbonlake.operators import quality
+from carbonlake.plans.ledger import Ledger
+from tests.landed import emission, lines
 
 
 def test_nulls_are_counted_per_column(spark):
@@ -44,3 +46,13 @@ def test_emissions_without_an_installation_are_listed(spark):
     emissions = spark.createDataFrame([("a",), ("b",), ("b",)], "installation_id string")
     known = emissions.where(F.col("installation_id") == "a")
     assert [r[0] for r in quality.check_orphans(emissions, known).collect()] == ["b", "b"]
+
+
+def test_stored_tables_are_reused_until_other_lines_land(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    lines(spark, "emissions", [emission(year="2019")]).write.parquet(f"{root}/emissions.parquet")
+    first, second = (Ledger(spark, root, reuse={"emissions"}).emissions for _ in range(2))
+    assert first.inputFiles() == second.inputFiles()
+    lines(spark, "emissions", [emission(year="2020", source_file="landing/f1.csv")]).write.mode("append").parquet(f"{root}/emissions.parquet")
+    third = Ledger(spark, root, reuse={"emissions"}).emissions
+    assert (first.count(), third.count()) == (1, 2)
