@@ -1,11 +1,11 @@
-"""Warehouse tables stored as Parquet under one root, written without deleting anything.
+"""Warehouse tables stored as Parquet under one root, written without overwriting anything.
 
 Layout: ``<root>/<layer>/<table>``, with layers ``raw`` (loaded tables),
 ``mart`` (marts, forecasts, anomalies) and ``history`` (versioned tables).
 
 Every write goes to a folder of its own, and a folder counts only once its
 write has committed (Spark writes ``_SUCCESS`` last), so readers never see a
-half-written table and no job ever deletes or overwrites earlier output:
+half-written table and no write ever deletes or overwrites earlier output:
 
 * a full refresh writes ``<table>/v=<n+1>`` and readers take the newest
   committed version, so publishing a refresh is a single atomic step; tables that
@@ -15,7 +15,8 @@ half-written table and no job ever deletes or overwrites earlier output:
   skips it, and a retry after a write that died before committing writes a
   fresh attempt folder ``<name>.a<k>`` beside the uncommitted one.
 
-Old versions stay until an operator's retention policy removes them.
+Old versions stay until upkeep removes those that its own run wrote
+(:func:`remove_own`); older ones are left to an operator's retention policy.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 from carbonlake.schemas import REJECTED_ROWS_SCHEMA
 
 ATTEMPT_MARK = ".a"
+# Folders that this process has written.
+_own_folders: set[str] = set()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -92,9 +95,19 @@ def write_once(df: DataFrame, parent: str, name: str, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(os.path.join(parent, folder))
+    _own_folders.add(os.path.join(parent, folder))
     return os.path.join(parent, folder), True
 
 
+def remove_own(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Remove those of ``folders`` that this process has written itself; returns the others, which stay."""
+    for folder in _own_folders.intersection(folders):
+        fs, path = _fs(spark, folder)
+        fs.delete(path, True)
+        _own_folders.remove(folder)
+    return [folder for folder in folders if is_committed(spark, folder)]
+
+
 class Warehouse:
     """Stored tables under ``root``, each a series of committed versions."""
 
