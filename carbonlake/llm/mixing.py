@@ -93,27 +93,27 @@ def _turns(sources: DataFrame, weights: DataFrame) -> DataFrame:
             .select("key", "turn", "members", "path"))
 
 
-def _placed(documents: DataFrame, weights: DataFrame | dict[str | None, float], block_chars: int) -> DataFrame:
-    """The documents with their own columns and ``_block``, ``_slot`` and ``_offset``."""
+def _placed(documents: DataFrame, columns: list[str], weights: DataFrame | dict[str | None, float], block_chars: int) -> DataFrame:
+    """``columns`` of the documents in the struct ``row``, with their ``block``, ``slot`` and ``offset``."""
     if isinstance(weights, dict):
         weights = documents.sparkSession.createDataFrame(pa.table(
             {"source": pa.array(weights.keys(), pa.string()), "weight": pa.array(weights.values(), pa.float64())}))
     # With the text, so that documents without an id or with the same one are spread as well.
     order = F.xxhash64("doc_id", "text")
     docs = documents.select(
-        "*", _source_key("source").alias("_key"), order.alias("_order"),
+        F.struct(*columns).alias("row"), _source_key("source").alias("_key"), order.alias("_order"), F.col("doc_id").alias("_id"),
         F.shiftrightunsigned(order, 64 - STRETCH_BITS).alias("_stretch"), _chars().alias("_chars"))
     sums = docs.groupBy("_key", "_stretch").agg(F.sum("_chars").alias("total")).checkpoint()
     before = F.sum("total").over(Window.partitionBy("_key").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1))
     turns = _turns(sums.select(F.col("_key").alias("key")).distinct(), weights).select(
         F.col("key").alias("_key"), F.col("turn").alias("_turn"), F.col("members").alias("_members"), F.col("path").alias("_path"))
     stretches = sums.select("_key", "_stretch", F.coalesce(before, F.lit(0)).alias("_before")).join(turns, "_key")
-    within = Window.partitionBy("_key", "_stretch").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_key", "_stretch").orderBy("_order", "_id").rowsBetween(Window.unboundedPreceding, -1)
     return (docs.withColumn("_start", F.coalesce(F.sum("_chars").over(within), F.lit(0)))
             .join(stretches, ["_key", "_stretch"]).withColumn("_start", F.col("_start") + F.col("_before"))
             .withColumn("_block", F.floor(F.col("_start") / block_chars))
-            .select(*documents.columns, "_block", _slot(F.col("_block") * F.col("_members") + F.col("_turn"), "_path").alias("_slot"),
-                    (F.col("_start") - F.col("_block") * block_chars).alias("_offset")))
+            .select("row", F.col("_block").alias("block"), _slot(F.col("_block") * F.col("_members") + F.col("_turn"), "_path").alias("slot"),
+                    (F.col("_start") - F.col("_block") * block_chars).alias("offset")))
 
 
 def mixing_plan(documents: DataFrame, weights: DataFrame | dict[str | None, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -126,10 +126,9 @@ def mixing_plan(documents: DataFrame, weights: DataFrame | dict[str | None, floa
     come after all others. No document is dropped or repeated, whether its ``doc_id`` is
     null, repeated or unique: once a source has run out, its slots stay empty.
     """
-    return _placed(documents, weights, block_chars).select(
-        "doc_id", "source", F.col("_block").alias("block"), F.col("_slot").alias("slot"), F.col("_offset").alias("offset"))
+    return _placed(documents, ["doc_id", "source"], weights, block_chars).select("row.*", "block", "slot", "offset")
 
 
 def mixed(documents: DataFrame, weights: DataFrame | dict[str | None, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The documents in their mixed order, with their own columns."""
-    return _placed(documents, weights, block_chars).orderBy("_slot", "_offset").select(*documents.columns)
+    return _placed(documents, documents.columns, weights, block_chars).orderBy("slot", "offset").select("row.*")

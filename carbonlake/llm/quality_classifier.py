@@ -115,7 +115,7 @@ class CoTrained:
         return [1 / (1 + np.exp(-(m + self.shift).clip(-30, 30))) for m in margins]
 
 
-def _with_metadata(documents: DataFrame, *more: str) -> DataFrame:
+def _with_metadata(documents: DataFrame, *more: str | Column) -> DataFrame:
     """The columns that the views read; source and language as numbers below ``NAMES``."""
     def name(c: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(c), F.col(c).cast("string")), F.lit(NAMES)).alias(c)
@@ -146,7 +146,7 @@ def train(documents: DataFrame, labels: DataFrame) -> CoTrained | None:
                 rows = [pa.array([v.tobytes() for v in view]) for view in _views(part)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], *rows], ["doc_id", "label", "content", "metadata"])
 
-    rows = (_with_metadata(documents.join(F.broadcast(picked), "doc_id"), "label")
+    rows = (_with_metadata(documents.select("doc_id", "text", "source", "lang", "n_chars").join(F.broadcast(picked), "doc_id"), "label")
             .mapInArrow(run, "doc_id long, label int, content binary, metadata binary").toArrow().sort_by("doc_id"))
     label = rows["label"].to_numpy()
     if not {0, 1} <= set(label.tolist()):
@@ -173,3 +173,23 @@ def classify(documents: DataFrame, model: CoTrained | None, reject_below: float
 
     scored = _with_metadata(documents).mapInArrow(run, "doc_id long, content_score double, metadata_score double, score double")
     return scored.withColumn("kept", F.col("score") >= reject_below)
+
+
+def good_documents(documents: DataFrame, model: CoTrained | None, reject_below: float = 0.3) -> DataFrame:
+    """The documents that ``classify`` keeps, with their own columns.
+
+    Each row is judged by itself where it is read, so null and repeated ids make no difference.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    others = F.struct(*[c for c in documents.columns if c != "text"]).alias("others")
+    rows = _with_metadata(documents, others).drop("doc_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                if shared.value:
+                    part = part.filter(pa.array(shared.value.scores(_views(part))[-1] >= reject_below))
+                yield part.select(["text", "others"])
+
+    kept = rows.mapInArrow(run, rows.select("text", "others").schema)
+    return kept.select(*["text" if c == "text" else F.col("others").getField(c).alias(c) for c in documents.columns])

@@ -45,7 +45,7 @@ def assign_shards(rows: DataFrame, shards: Sequence[str], key: str = "doc_id", s
     """
     owners = ",".join(map(str, lookup_table(shards, size)))
     names = F.array(*map(F.lit, shards))
-    table = (rows.sparkSession.range(1).select(F.posexplode(F.split(F.lit(owners), ",")).alias("_slot", "_owner"))
-             .select("_slot", F.get(names, F.col("_owner").cast("int")).alias("shard")))
-    slot = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(size)).cast("int")
-    return rows.drop("shard").withColumn("_slot", slot).join(F.broadcast(table), "_slot").drop("_slot")
+    table = (rows.sparkSession.range(1).select(F.posexplode(F.split(F.lit(owners), ",")).alias("slot", "owner"))
+             .select("slot", F.get(names, F.col("owner").cast("int")).alias("shard")))
+    slot = F.pmod(F.xxhash64(rows[key].cast("string")), F.lit(size)).cast("int")
+    return rows.drop("shard").join(F.broadcast(table), slot == table["slot"]).drop(table["slot"])
