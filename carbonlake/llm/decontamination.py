@@ -87,7 +87,8 @@ def _leaking_texts(documents: DataFrame, benchmark: DataFrame, percent: int) ->
              .where(F.col("length") >= SHINGLE).checkpoint())
     known = items.select("item_key", "length", F.posexplode(_shingles("words")).alias("at", "shingle"))
     texts = documents.where("text is not null").select(_text_key(documents["text"]).alias("text_key"), "text")
-    starts = (texts.select("text_key", F.posexplode(_shingles(_words("text"))).alias("position", "shingle"))
+    starts = (texts.select("text_key", _words("text").alias("words"))
+              .select("text_key", F.posexplode(_shingles("words")).alias("position", "shingle"))
               .join(_small(known), "shingle")
               .select("text_key", "item_key", "length", F.greatest(F.col("position") - F.col("at"), F.lit(0)).alias("start"))
               .distinct().checkpoint())
