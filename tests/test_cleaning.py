@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carbonlake.functions import parse_number, repair_encoding, report_date
 from carbonlake.operators import cleaning
+from carbonlake.operators.ordering import keep_greatest
 from tests.landed import emission, installation, lines
 
 
@@ -158,3 +159,11 @@ def test_keep_latest_report_matches_brute_force(spark, rows):
         if k not in want or rank(r) > rank(want[k]):
             want[k] = r
     assert got == {k: r["line_no"] for k, r in want.items()}
+
+
+def test_keep_greatest_compares_named_columns_after_the_order(spark):
+    rows = [("a", 1, 5, "x"), ("a", 2, 3, "y"), ("a", 2, 4, "z"), (None, 0, 1, "u"), (None, 0, None, "v")]
+    df = spark.createDataFrame(rows, "key string, rank int, line int, value string")
+    kept = keep_greatest(df, ["key"], [F.col("rank")], ["line"])
+    assert kept.columns == df.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == [("a", 2, 4, "z"), (None, 0, 1, "u")]
