@@ -116,7 +116,7 @@ def start_current_reports(lines: DataFrame, state_dir: str, dead_letter: DeadLet
 
 def _winner_rows(spark: SparkSession, state_dir: str, before_epoch: int | None = None,
                  years: list | None = None) -> DataFrame | None:
-    """Written winners (key and ``_best``): the newest compacted base plus the epochs after it.
+    """Written winners (key, ``_best`` and ``epoch``): the newest compacted base plus the epochs after it.
 
     Limited to epochs before ``before_epoch`` and to ``years`` when given; files
     are sorted by year, so the year filter reaches the Parquet statistics.
@@ -127,7 +127,7 @@ def _winner_rows(spark: SparkSession, state_dir: str, before_epoch: int | None =
     upto = max(bases) if bases else -1
     parts = []
     if bases:
-        base = spark.read.parquet(os.path.join(base_dir, bases[upto]))
+        base = spark.read.parquet(os.path.join(base_dir, bases[upto])).withColumn("epoch", F.lit(upto))
         parts.append(base if years is None else base.where(F.col("year").isin(*years)))
     epochs = {int(n.split("=", 1)[1]): f for n, f in committed_folders(spark, winners_dir, "epoch=").items()}
     wanted = [f for e, f in sorted(epochs.items())
@@ -139,9 +139,9 @@ def _winner_rows(spark: SparkSession, state_dir: str, before_epoch: int | None =
         parts.append(written)
     if not parts or years == []:
         return None
-    rows = parts[0].select(*KEY, "_best")
+    rows = parts[0].select(*KEY, "_best", "epoch")
     for p in parts[1:]:
-        rows = rows.unionByName(p.select(*KEY, "_best"))
+        rows = rows.unionByName(p.select(*KEY, "_best", "epoch"))
     return rows
 
 
@@ -154,14 +154,15 @@ def epoch_deltas(updated: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Per (installation_id, year): tonnes of new winners minus superseded ones, and new keys.
 
     ``updated`` holds this epoch's winner per key; ``previous`` the winners
-    already written for those years (``None`` when there are none).
+    already written for those years with their ``epoch`` (``None`` when there are none).
+    A key's latest epoch holds its winner so far, so only the tonnes are read and shuffled.
     """
-    new = updated.select(*KEY, F.col("_best._row.verified_tonnes").alias("_new"))
+    tonnes = F.col("_best._row.verified_tonnes")
+    new = updated.select(*KEY, tonnes.alias("_new"))
     if previous is None:
         joined = new.withColumn("_old", F.lit(None).cast("double"))
     else:
-        old = previous.groupBy(*KEY).agg(F.max("_best").alias("_best")).select(
-            *KEY, F.col("_best._row.verified_tonnes").alias("_old"))
+        old = previous.groupBy(*KEY).agg(F.max_by(tonnes, "epoch").alias("_old"))
         joined = new.join(old, [new[k].eqNullSafe(old[k]) for k in KEY], "left").select(
             *[new[k] for k in KEY], "_new", "_old")
     return joined.groupBy("installation_id", "year").agg(
