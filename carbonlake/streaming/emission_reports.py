@@ -4,13 +4,15 @@ Landed lines arrive as Parquet files in a landing folder. Two streaming
 queries read them:
 
 * the *winners* query validates each line and keeps, per (installation_id,
-  year, activity_type), the winning report in Spark's state store: undated
-  beats dated, then the latest report date, then the last line in landing
-  order. That rule is a total order that does not depend on arrival, so a
-  correction arriving late replaces the report it supersedes and a stale copy
-  arriving late does not. Each micro-batch writes the keys it changed into
-  its own ``epoch=<id>`` folder; a replayed epoch finds its folder committed
-  and writes nothing, so a restart neither loses nor double-counts a line.
+  year, activity_type), the winning report of the micro-batch: undated beats
+  dated, then the latest report date, then the last line in landing order.
+  That rule is a total order that does not depend on arrival, so the winner
+  among a key's written winners is its current report: a correction arriving
+  late replaces the report it supersedes and a stale copy arriving late does
+  not. Each micro-batch writes its winners into its own ``epoch=<id>``
+  folder; a replayed epoch finds its folder committed and writes nothing, so
+  a restart neither loses nor double-counts a line. These folders are the
+  stream's state: memory does not grow with the number of keys.
   Alongside, each epoch writes its *deltas*: per (installation_id, year) the
   tonnes added by new winners minus the tonnes of the reports they
   superseded (looked up in earlier epochs, filtered to the years the epoch
@@ -21,9 +23,7 @@ queries read them:
   dead-letter table under a run named after the epoch, skipping lines that
   are already there.
 
-Both keep progress and state in checkpoint folders under the state folder.
-For very large key counts, run the session with the RocksDB state store
-provider so state lives on local disk rather than on the JVM heap.
+Both keep their progress in checkpoint folders under the state folder.
 """
 
 from __future__ import annotations
@@ -35,18 +35,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carbonlake.functions import parse_number, report_date, truncate_year
-from carbonlake.operators.cleaning import latest_report_order
+from carbonlake.functions import report_date
+from carbonlake.operators.cleaning import report_date_order
+from carbonlake.operators.loading import latest_emissions, typed_emissions
 from carbonlake.operators.marts import installation_years
-from carbonlake.operators.validation import failing_lines, flag_emissions, passing_lines
+from carbonlake.operators.validation import failing_lines, flag_emissions
 from carbonlake.schemas import LANDED_SCHEMAS
+from carbonlake.sources.landing import LANDING_ORDER
 from carbonlake.sources.warehouse import DeadLetterTable, committed_folders, write_once
 
 KEY = ["installation_id", "year", "activity_type"]
+WINNER_COLUMNS = [*KEY, "verified_tonnes", "reporting_date", *LANDING_ORDER]
 # Version of the folder layout under a state folder (winners by epoch and year, deltas by epoch);
 # a new layout needs a new state folder.
-STATE_LAYOUT = 4
-REPORT_COLUMNS = ("installation_id", "year", "activity_type", "verified_tonnes", "reporting_date", "_source_file")
+STATE_LAYOUT = 5
 
 
 def read_landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,24 +59,6 @@ def read_landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     return reader.parquet(landing_dir)
 
 
-def _winners(lines: DataFrame) -> DataFrame:
-    valid = passing_lines(flag_emissions(lines))
-    typed = valid.select(
-        "installation_id",
-        truncate_year(parse_number("year")).alias("year"),
-        "activity_type",
-        parse_number("verified_tonnes").alias("verified_tonnes"),
-        report_date("reporting_date").alias("_report_date"),
-        F.col("source_file").alias("_source_file"),
-        "reporting_date", "source_file", "line_no", "landed_at",
-    )
-    order = [o.alias(f"_o{i}") for i, o in enumerate(latest_report_order())]
-    row = F.struct(F.col("verified_tonnes"), F.col("_report_date").alias("reporting_date"),
-                   F.col("_source_file")).alias("_row")
-    return (typed.select(*KEY, F.struct(*order, row).alias("_cand"))
-            .groupBy(*KEY).agg(F.max("_cand").alias("_best")))
-
-
 def start_current_reports(lines: DataFrame, state_dir: str, dead_letter: DeadLetterTable,
                           run_ts: str | dt.datetime, trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the winners and quarantine queries; returns both handles.
@@ -90,7 +74,7 @@ def start_current_reports(lines: DataFrame, state_dir: str, dead_letter: DeadLet
     def write_winners(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         # Sorted by year so each file's row-group statistics let year filters skip it.
-        epoch_path, _ = write_once(batch.withColumn("epoch", F.lit(epoch_id)).sortWithinPartitions("year"),
+        epoch_path, _ = write_once(latest_emissions(typed_emissions(batch)).sortWithinPartitions("year"),
                                    winners_dir, f"epoch={epoch_id}")
         if f"epoch={epoch_id}" in committed_folders(spark, deltas_dir, f"epoch={epoch_id}"):
             return
@@ -105,7 +89,7 @@ def start_current_reports(lines: DataFrame, state_dir: str, dead_letter: DeadLet
         quarantine(dead_letter, {"emissions": failing_lines(flag_emissions(batch))}, run_ts,
                    run=f"stream-emissions-{epoch_id}")
 
-    winners = (_winners(lines).writeStream.outputMode("update")
+    winners = (lines.writeStream
                .option("checkpointLocation", os.path.join(state_dir, "checkpoints", "winners"))
                .foreachBatch(write_winners).trigger(**trigger).start())
     rejects = (lines.writeStream
@@ -116,7 +100,7 @@ def start_current_reports(lines: DataFrame, state_dir: str, dead_letter: DeadLet
 
 def _winner_rows(spark: SparkSession, state_dir: str, before_epoch: int | None = None,
                  years: list | None = None) -> DataFrame | None:
-    """Written winners (key, ``_best`` and ``epoch``): the newest compacted base plus the epochs after it.
+    """Written winners with their landing position: the newest compacted base plus the epochs after it.
 
     Limited to epochs before ``before_epoch`` and to ``years`` when given; files
     are sorted by year, so the year filter reaches the Parquet statistics.
@@ -125,24 +109,15 @@ def _winner_rows(spark: SparkSession, state_dir: str, before_epoch: int | None =
     base_dir = os.path.join(state_dir, "winners_base")
     bases = {int(n.split("=", 1)[1]): f for n, f in committed_folders(spark, base_dir, "upto=").items()}
     upto = max(bases) if bases else -1
-    parts = []
-    if bases:
-        base = spark.read.parquet(os.path.join(base_dir, bases[upto])).withColumn("epoch", F.lit(upto))
-        parts.append(base if years is None else base.where(F.col("year").isin(*years)))
     epochs = {int(n.split("=", 1)[1]): f for n, f in committed_folders(spark, winners_dir, "epoch=").items()}
-    wanted = [f for e, f in sorted(epochs.items())
+    wanted = [os.path.join(winners_dir, f) for e, f in sorted(epochs.items())
               if e > upto and (before_epoch is None or e < before_epoch)]
-    if wanted:
-        written = spark.read.parquet(*[os.path.join(winners_dir, f) for f in wanted])
-        if years is not None:
-            written = written.where(F.col("year").isin(*years))
-        parts.append(written)
-    if not parts or years == []:
+    if bases:
+        wanted.append(os.path.join(base_dir, bases[upto]))
+    if not wanted or years == []:
         return None
-    rows = parts[0].select(*KEY, "_best", "epoch")
-    for p in parts[1:]:
-        rows = rows.unionByName(p.select(*KEY, "_best", "epoch"))
-    return rows
+    rows = spark.read.parquet(*wanted).select(WINNER_COLUMNS)
+    return rows if years is None else rows.where(F.col("year").isin(*years))
 
 
 def _previous_winners(spark: SparkSession, state_dir: str, epoch_id: int, years: list) -> DataFrame | None:
@@ -154,20 +129,21 @@ def epoch_deltas(updated: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Per (installation_id, year): tonnes of new winners minus superseded ones, and new keys.
 
     ``updated`` holds this epoch's winner per key; ``previous`` the winners
-    already written for those years with their ``epoch`` (``None`` when there are none).
-    A key's latest epoch holds its winner so far, so only the tonnes are read and shuffled.
+    already written for those years (``None`` when there are none).
+    All rows of an installation-year are brought together once.
     """
-    tonnes = F.col("_best._row.verified_tonnes")
-    new = updated.select(*KEY, tonnes.alias("_new"))
-    if previous is None:
-        joined = new.withColumn("_old", F.lit(None).cast("double"))
-    else:
-        old = previous.groupBy(*KEY).agg(F.max_by(tonnes, "epoch").alias("_old"))
-        joined = new.join(old, [new[k].eqNullSafe(old[k]) for k in KEY], "left").select(
-            *[new[k] for k in KEY], "_new", "_old")
-    return joined.groupBy("installation_id", "year").agg(
-        F.sum(F.col("_new") - F.coalesce(F.col("_old"), F.lit(0.0))).alias("tonnes_delta"),
-        F.count_if(F.col("_old").isNull()).alias("keys_delta"),
+    rows = updated.select(*WINNER_COLUMNS, F.lit(True).alias("_new"))
+    if previous is not None:
+        rows = rows.unionByName(previous.select(*WINNER_COLUMNS, F.lit(False).alias("_new")))
+    order = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(report_date_order())], *LANDING_ORDER, "verified_tonnes")
+    ranked = rows.select(*KEY, "_new", order.alias("_rank")).repartition("installation_id", "year")
+    keys = ranked.groupBy(*KEY).agg(
+        F.max("_rank").getField("verified_tonnes").alias("_now"),
+        F.max(F.when(~F.col("_new"), F.col("_rank"))).getField("verified_tonnes").alias("_before"),
+        F.bool_or("_new").alias("_updated"))
+    return keys.where("_updated").groupBy("installation_id", "year").agg(
+        F.sum(F.col("_now") - F.coalesce(F.col("_before"), F.lit(0.0))).alias("tonnes_delta"),
+        F.count_if(F.col("_before").isNull()).alias("keys_delta"),
     )
 
 
@@ -177,8 +153,8 @@ def read_current_reports(spark: SparkSession, state_dir: str) -> DataFrame:
     if written is None:
         return spark.createDataFrame([], "installation_id string, year int, activity_type string, "
                                          "verified_tonnes double, reporting_date date, _source_file string")
-    best = written.groupBy(*KEY).agg(F.max("_best").alias("_best"))
-    return best.select(*KEY, *[F.col(f"_best._row.{c}").alias(c) for c in REPORT_COLUMNS[3:]])
+    return latest_emissions(written).select(*KEY, "verified_tonnes", report_date("reporting_date").alias("reporting_date"),
+                                            F.col("source_file").alias("_source_file"))
 
 
 def compact_current_reports(spark: SparkSession, state_dir: str) -> int:
@@ -191,8 +167,7 @@ def compact_current_reports(spark: SparkSession, state_dir: str) -> int:
     written = _winner_rows(spark, state_dir)
     if written is None or not epochs:
         return 0
-    best = written.groupBy(*KEY).agg(F.max("_best").alias("_best"))
-    path, _ = write_once(best.sortWithinPartitions("year"), os.path.join(state_dir, "winners_base"),
+    path, _ = write_once(latest_emissions(written).sortWithinPartitions("year"), os.path.join(state_dir, "winners_base"),
                          f"upto={max(epochs)}")
     return spark.read.parquet(path).count()
 
