@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from carbonlake.plans import landing_checks, marts, quality, reports
+from carbonlake.plans.ledger import Ledger
 
 
 def _plan(df) -> str:
@@ -37,3 +38,9 @@ def test_emission_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(marts.run_country_emissions(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "activity_type" in line][0]
     assert "report_ref" not in scan and "unit" not in scan.split("ReadSchema")[0]
+
+
+def test_emission_lines_are_sorted_only_after_they_meet_by_key(spark, sf001):
+    above, below = _plan(Ledger(spark, sf001).emissions).split("Exchange", 1)
+    assert "Aggregate" in above
+    assert "Aggregate" not in below
