@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from carbonlake.operators.validation import FLAGGERS, failing_lines, passing_lines
 from carbonlake.plans import landing_checks, marts, quality, reports
 from carbonlake.plans.ledger import Ledger
 
@@ -44,3 +45,11 @@ def test_emission_lines_are_sorted_only_after_they_meet_by_key(spark, sf001):
     above, below = _plan(Ledger(spark, sf001).emissions).split("Exchange", 1)
     assert "Aggregate" in above
     assert "Aggregate" not in below
+
+
+@pytest.mark.parametrize("table, patterns", [("installations", 3), ("emissions", 4), ("allowances", 4)])
+def test_contract_filters_match_every_value_once(spark, sf001, table, patterns):
+    flagged = FLAGGERS[table](Ledger(spark, sf001).lines(table))
+    for lines in (failing_lines(flagged), passing_lines(flagged)):
+        conditions = [line for line in _plan(lines).splitlines() if "Filter " in line and "concat_ws" in line]
+        assert [line.count("RLIKE") for line in conditions] == [patterns]
